@@ -26,7 +26,7 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 def numbered_pool(pool: DataFrame, order_by: Sequence[str | Column], slot_col: str = "_slot") -> tuple[DataFrame, int]:
     """Number a pool 1..n in a total order and return it with its size n."""
-    numbered = materialize(number_rows(pool, order_by, slot_col), "pool")
+    numbered = number_rows(pool, order_by, slot_col)
     return numbered, numbered.count()
 
 

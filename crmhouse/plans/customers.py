@@ -88,7 +88,7 @@ def build_customers(
     src_key; birthday and region are drawn per src_key.
     """
     flagged = materialize(flagged_contacts(crm_contact, region_count, seed, as_of), "contacts")
-    customers = materialize(key_customers(accepted_rows(flagged)), "customers")
+    customers = key_customers(accepted_rows(flagged))
     return Built(
         customers.select(*CUSTOMER_COLUMNS),
         rejected_rows(flagged, "sales.customers", F.col("src_key")),

@@ -114,7 +114,7 @@ def build_deal(
     """
     linked = draw_deal_links(current_deals(crm_deal), lead, service_count, employee, seed)
     flagged = materialize(split_by_rules(linked, deal_rules()), "deal")
-    numbered = materialize(deal_table(accepted_rows(flagged)), "deal_numbered")
+    numbered = deal_table(accepted_rows(flagged))
     return Built(
         numbered.select(*DEAL_COLUMNS),
         rejected_rows(flagged, "sales.deal", F.col("deal_id")),

@@ -10,7 +10,6 @@ from crmhouse.functions.draws import draw_offset, draw_slot
 from crmhouse.functions.text import text_length
 from crmhouse.operators.numbering import number_rows
 from crmhouse.plans.common import Built, accepted_rows, rejected_rows, split_by_rules
-from crmhouse.session import materialize
 
 
 def build_name_list(rows: DataFrame, table_name: str, max_length: int) -> Built:
@@ -20,12 +19,10 @@ def build_name_list(rows: DataFrame, table_name: str, max_length: int) -> Built:
     repeats and case or space variants included (equal rows are interchangeable).
     """
     name = F.col("name")
-    flagged = materialize(
-        split_by_rules(
-            rows.select("name"),
-            [("missing", name.isNull()), ("too_long", text_length(name) > max_length)],
-        ),
-        "names",
+    # A scan and a projection: cheaper to read twice than to write and read back.
+    flagged = split_by_rules(
+        rows.select("name"),
+        [("missing", name.isNull()), ("too_long", text_length(name) > max_length)],
     )
     table = number_rows(accepted_rows(flagged), ["name"], "id").select("id", "name")
     return Built(table, rejected_rows(flagged, table_name, name))
@@ -49,19 +46,15 @@ def build_email(crm_email: DataFrame) -> Built:
     ``keys`` maps the new id to the staging ``email_id`` that links an address to its employee.
     """
     name = F.col("name")
-    flagged = materialize(
-        split_by_rules(
-            crm_email.select("email_id", "name"),
-            [
-                ("missing", name.isNull()),
-                ("no_at", ~name.contains("@")),
-                ("too_long", text_length(name) > config.TEXT_MAX),
-            ],
-        ),
-        "email",
+    flagged = split_by_rules(
+        crm_email.select("email_id", "name"),
+        [
+            ("missing", name.isNull()),
+            ("no_at", ~name.contains("@")),
+            ("too_long", text_length(name) > config.TEXT_MAX),
+        ],
     )
     numbered = number_rows(accepted_rows(flagged), ["email_id"], "id")
-    numbered = materialize(numbered, "email_numbered")
     return Built(
         numbered.select("id", "name"),
         rejected_rows(flagged, "prod.email", F.col("email_id")),
@@ -93,12 +86,9 @@ def build_service_type(crm_product_type: DataFrame, price_count: int, seed: int)
     """Products with a non-null name of at most 50 code points, keyed by staging id, each
     with a price id drawn uniformly from the price list."""
     name = F.col("name")
-    flagged = materialize(
-        split_by_rules(
-            crm_product_type.select("id", "name"),
-            [("missing", name.isNull()), ("too_long", text_length(name) > config.TEXT_MAX)],
-        ),
-        "service_type",
+    flagged = split_by_rules(
+        crm_product_type.select("id", "name"),
+        [("missing", name.isNull()), ("too_long", text_length(name) > config.TEXT_MAX)],
     )
     accepted = accepted_rows(flagged).withColumnRenamed("id", "_src_id")
     accepted = accepted.withColumn(

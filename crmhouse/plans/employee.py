@@ -78,7 +78,7 @@ def build_employee(crm_employee: DataFrame, email_keys: DataFrame, job_count: in
         "second_name",
         draw_date(seed, "employee.birthday", key, base, lo, hi).alias("birthday"),
     )
-    numbered = materialize(number_rows(drawn, ["_src_id"], "id"), "employee_numbered")
+    numbered = number_rows(drawn, ["_src_id"], "id")
     return Built(
         numbered.select(*EMPLOYEE_COLUMNS),
         rejected_rows(flagged, "prod.employee", F.col("id")),

@@ -52,7 +52,7 @@ def build_lead(crm_lead: DataFrame, customer_count: int, source_count: int, seed
     rows = split_by_rules(
         rows, [("missing", F.col("customer_id").isNull() | F.col("source_id").isNull())]
     )
-    numbered = materialize(number_rows(accepted_rows(rows), ["_src_id"], "lead_id"), "lead_numbered")
+    numbered = number_rows(accepted_rows(rows), ["_src_id"], "lead_id")
     rejected = rejected_rows(flagged, "sales.lead", F.col("lead_id")).unionByName(
         rejected_rows(rows, "sales.lead", F.col("_src_id"))
     )

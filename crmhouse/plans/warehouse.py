@@ -14,7 +14,9 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import hashlib
+import logging
 import os
+import time
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +63,11 @@ def code_version() -> str:
     return digest.hexdigest()
 
 
+# Builds known to be finished and published in this process: (root, build_id).
+_PUBLISHED: set[tuple[str, str]] = set()
+log = logging.getLogger(__name__)
+
+
 class WarehouseBuild:
     """One reproducible build of the warehouse from a folder of extracts."""
 
@@ -165,12 +172,17 @@ class WarehouseBuild:
         Returns one row per table: table_name, accepted, rejected.
         """
         wanted = set(only) if only is not None else set(WAREHOUSE_TABLES)
+        if (self.store.root, self.build_id) in _PUBLISHED:
+            return self.counts()
         steps = self._steps()
         for qualified in WAREHOUSE_TABLES:
             if qualified in wanted and not self.is_finished(qualified):
+                started = time.monotonic()
                 self._save(qualified, steps[qualified]())
+                log.info("built %s in %.1fs", qualified, time.monotonic() - started)
         if publish and all(self.is_finished(t) for t in WAREHOUSE_TABLES):
             self.store.publish(self.build_id)
+            _PUBLISHED.add((self.store.root, self.build_id))
         return self.counts()
 
     def counts(self) -> DataFrame:

@@ -28,10 +28,14 @@ def new_scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
-    """Write ``df`` to a fresh scratch path and read it back, cutting its lineage."""
-    path = new_scratch_path(df.sparkSession, label)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The rows go to the shared ``spark.checkpoint.dir`` (one job, no re-listing of files), so
+    a lost executor never forces the whole upstream plan to run again, and every later
+    reader sees the same rows. ``label`` names the stage in logs.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def scalar(df: DataFrame):
