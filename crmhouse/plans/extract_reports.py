@@ -84,15 +84,23 @@ def resequence_employee_keys(crm_employee: DataFrame) -> DataFrame:
     return numbered.select("old_id", "new_id", "date_start", "date_end", "last_name", "second_name")
 
 
+# Largest sample taken as a top-n; Spark's top-n keeps an n-slot buffer in every task.
+TOP_N_SAMPLE_MAX = 100_000
+
+
 def random_deal_sample(crm_deal: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly min(n, m) of the m current deals, every subset equally likely.
 
     The keyed hash of (seed, deal_id) is a random permutation of the deals that does not
-    depend on partitioning; the n smallest form the sample (a top-n, merged per partition).
+    depend on partitioning; the n smallest form the sample. Small samples are a top-n merged
+    across partitions; larger ones number the permutation and keep positions up to n.
     """
     current = latest_per_key(crm_deal.select(*DEAL_STATE_COLUMNS), "deal_id", "extracted_at")
-    order = draw_hash(seed, "deal.sample", F.col("deal_id"))
-    return current.orderBy(order, F.col("deal_id")).limit(n).select(*DEAL_STATE_COLUMNS)
+    ranked = current.withColumn("_rank", draw_hash(seed, "deal.sample", F.col("deal_id")))
+    if n <= TOP_N_SAMPLE_MAX:
+        return ranked.orderBy("_rank", "deal_id").limit(n).select(*DEAL_STATE_COLUMNS)
+    numbered = number_rows(ranked, ["_rank", "deal_id"], "_position")
+    return numbered.where(F.col("_position") <= n).select(*DEAL_STATE_COLUMNS)
 
 
 def approx_distinct_deals_by_month(crm_deal: DataFrame, rsd: float = 0.01) -> DataFrame:
