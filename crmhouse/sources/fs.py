@@ -28,3 +28,17 @@ def file_fingerprint(spark: SparkSession, path: str) -> str:
         st = it.next()
         parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
     return "\n".join(sorted(parts))
+
+
+def finished_children(spark: SparkSession, path: str) -> list[str]:
+    """Sub-folders of ``path`` whose Spark job committed (they hold ``_SUCCESS``), sorted by name."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for st in fs.listStatus(hpath):
+        if st.isDirectory():
+            child = st.getPath().toString()
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child + "/_SUCCESS")):
+                out.append(child)
+    return sorted(out)
