@@ -142,3 +142,59 @@ def deals_without_active_employee(crm_deal: DataFrame, employee: DataFrame) -> D
     return per_day_deals.join(staffed, "created_day", "left_anti").select(
         F.col("created_day").alias("created_on"), F.col("deals").cast("bigint")
     )
+
+
+def _sql_parse(column: str) -> str:
+    from crmhouse.plans.staging_reports import parse_sql
+
+    return parse_sql(column)
+
+
+def _sql_marker(column: str) -> str:
+    from crmhouse.plans.staging_reports import marker_sql
+
+    return marker_sql(column)
+
+
+LATEST_DEAL_STATE_SQL = """
+SELECT deal_id, date_create, date_close, extracted_at,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM crm_deal x WHERE x.deal_id = l.deal_id)) AS versions
+FROM crm_deal l QUALIFY row_number() OVER (PARTITION BY deal_id ORDER BY extracted_at DESC) = 1
+"""
+
+LATEST_LEAD_STATE_SQL = """
+SELECT lead_id, uid, date_create, extracted_at,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM crm_lead x WHERE x.lead_id = l.lead_id)) AS versions
+FROM crm_lead l QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY extracted_at DESC) = 1
+"""
+
+LEADS_IN_KEY_ORDER_SQL = """
+SELECT lead_id, uid, date_create FROM crm_lead
+QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY extracted_at DESC) = 1 ORDER BY lead_id
+"""
+
+NUMBER_DEALS_BY_CREATION_SQL = f"""
+WITH cur AS (SELECT deal_id, {_sql_parse('date_create')} AS created_at FROM crm_deal
+             QUALIFY row_number() OVER (PARTITION BY deal_id ORDER BY extracted_at DESC) = 1)
+SELECT deal_id, created_at, row_number() OVER (ORDER BY created_at, deal_id) AS position
+FROM cur WHERE created_at IS NOT NULL
+"""
+
+RESEQUENCE_DEAL_KEYS_SQL = f"""
+WITH cur AS (SELECT *, {_sql_parse('date_create')} AS created_ts FROM crm_deal
+             QUALIFY row_number() OVER (PARTITION BY deal_id ORDER BY extracted_at DESC) = 1)
+SELECT deal_id AS old_id, row_number() OVER (ORDER BY created_ts NULLS FIRST, deal_id) AS new_id,
+       date_create, date_close, extracted_at FROM cur
+"""
+
+RESEQUENCE_LEAD_KEYS_SQL = """
+WITH cur AS (SELECT * FROM crm_lead QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY extracted_at DESC) = 1)
+SELECT lead_id AS old_id, row_number() OVER (ORDER BY date_create NULLS FIRST, lead_id) AS new_id,
+       uid, date_create, extracted_at FROM cur
+"""
+
+RESEQUENCE_EMPLOYEE_KEYS_SQL = f"""
+WITH p AS (SELECT *, CASE WHEN NOT (date_start IS NULL OR {_sql_marker('date_start')}) THEN {_sql_parse('date_start')} END AS s
+           FROM crm_employee)
+SELECT id AS old_id, row_number() OVER (ORDER BY s NULLS FIRST, id) AS new_id, date_start, date_end, last_name, second_name FROM p
+"""

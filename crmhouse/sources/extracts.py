@@ -33,8 +33,16 @@ class SchemaMismatchError(ValueError):
     """An extract file does not have its declared columns and types."""
 
 
+_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "timestamp_ntz": T.TimestampNTZType()}
+
+
+def declared_fields(name: str) -> list[tuple[str, str]]:
+    """(column, Spark SQL type name) of an extract, in declared order."""
+    return [tuple(part.strip().split()) for part in EXTRACT_SCHEMAS[name].split(",")]
+
+
 def declared_schema(name: str) -> T.StructType:
-    return T._parse_datatype_string(EXTRACT_SCHEMAS[name])
+    return T.StructType([T.StructField(c, _TYPES[t], True) for c, t in declared_fields(name)])
 
 
 def extract_path(extracts_dir: str, name: str) -> str:

@@ -1,7 +1,7 @@
 import pytest
 
 from crmhouse.jobs import staging
-from crmhouse.plans import staging_reports
+from crmhouse.plans import extract_reports, staging_reports
 from crmhouse.sources.extracts import EXTRACT_SCHEMAS
 from tests.conftest import data_dir
 from tests.oracle import duckdb_rows, same_rows
@@ -81,3 +81,35 @@ def test_approx_distinct_within_five_percent(spark):
     assert approx.keys() == exact.keys()
     for m, n in exact.items():
         assert abs(approx[m] - n) <= 0.05 * n
+
+
+
+
+MORE_CASES = [
+    (staging.name_length_violations, staging_reports.NAME_LENGTH_VIOLATIONS_SQL),
+    (staging.employee_period_check, staging_reports.EMPLOYEE_PERIOD_CHECK_SQL),
+    (staging.staging_column_profile, staging_reports.staging_column_profile_sql()),
+    (staging.latest_deal_state, extract_reports.LATEST_DEAL_STATE_SQL),
+    (staging.latest_lead_state, extract_reports.LATEST_LEAD_STATE_SQL),
+    (staging.leads_in_key_order, extract_reports.LEADS_IN_KEY_ORDER_SQL),
+    (staging.number_deals_by_creation, extract_reports.NUMBER_DEALS_BY_CREATION_SQL),
+    (staging.resequence_deal_keys, extract_reports.RESEQUENCE_DEAL_KEYS_SQL),
+    (staging.resequence_lead_keys, extract_reports.RESEQUENCE_LEAD_KEYS_SQL),
+    (staging.resequence_employee_keys, extract_reports.RESEQUENCE_EMPLOYEE_KEYS_SQL),
+    (staging.load_staging, staging_reports.LOAD_STAGING_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+def test_extract_job_equals_its_sql(spark, tmp_root, job, sql):
+    folder = data_dir("sf0.001")
+    kwargs = {"root": tmp_root} if "root" in job.__code__.co_varnames else {}
+    got = job(spark, folder, **kwargs).collect()
+    want = duckdb_rows(folder, sql)
+    assert len(got) == len(want)
+    assert same_rows(got, want)
+
+
+def test_leads_come_in_key_order(spark):
+    ids = [r.lead_id for r in staging.leads_in_key_order(spark, data_dir("sf0.001")).collect()]
+    assert ids == sorted(ids)
