@@ -189,3 +189,31 @@ def rejected_rows_report(spark: SparkSession, extracts_dir: str, root=None, seed
         r = b.rejected(t)
         out = r if out is None else out.unionByName(r)
     return out
+
+
+def _propensity_features(b, as_of):
+    from crmhouse.plans import propensity
+
+    return propensity.deal_features(
+        b.table("sales.deal"), b.table("sales.lead"), b.table("sales.service_type"),
+        b.table("sales.price"), b.table("prod.employee"), as_of,
+    )
+
+
+def deal_close_propensity(spark: SparkSession, extracts_dir: str, root=None, seed=SEED, as_of=AS_OF) -> DataFrame:
+    """Score every open stored deal with a learned probability of closing (logistic regression)."""
+    from crmhouse.plans import propensity
+    from crmhouse.session import materialize
+
+    b = _wh(spark, extracts_dir, root, seed, as_of)
+    features = materialize(_propensity_features(b, as_of), "propensity_features")
+    model, _ = propensity.fit(features, seed)
+    return propensity.score_open_deals(model, features)
+
+
+def deal_close_propensity_quality(spark: SparkSession, extracts_dir: str, root=None, seed=SEED, as_of=AS_OF) -> float:
+    """Held-out area under the ROC curve of the close-propensity model."""
+    from crmhouse.plans import propensity
+
+    b = _wh(spark, extracts_dir, root, seed, as_of)
+    return propensity.fit(_propensity_features(b, as_of), seed)[1]

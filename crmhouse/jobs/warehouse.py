@@ -41,7 +41,7 @@ def ensure_warehouse(
 ) -> WarehouseBuild:
     """The finished, published build for these inputs, building what is missing."""
     build = open_build(spark, extracts_dir, root, seed, as_of, **params)
-    build.run()
+    build.ensure()
     return build
 
 

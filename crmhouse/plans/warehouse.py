@@ -88,9 +88,16 @@ class WarehouseBuild:
         self.as_of = as_of
         self.month_labels = tuple(month_labels)
         self.status_labels = dict(status_labels or config.STATUS_LABELS)
-        self.extracts = read_extracts(spark, extracts_dir)
+        self._extracts = None
         self.build_id = self._build_id()
 
+    @property
+    def extracts(self) -> dict[str, DataFrame]:
+        """The nine extracts, read (and schema-checked) on first use."""
+        if self._extracts is None:
+            self._extracts = read_extracts(self.spark, self.extracts_dir)
+        return self._extracts
+
     def _build_id(self) -> str:
         digest = hashlib.sha1()
         for name in EXTRACT_SCHEMAS:
@@ -171,9 +178,14 @@ class WarehouseBuild:
 
         Returns one row per table: table_name, accepted, rejected.
         """
+        self.ensure(only, publish)
+        return self.counts()
+
+    def ensure(self, only: Iterable[str] | None = None, publish: bool = True) -> None:
+        """Build every unfinished table (or only those in ``only``); publish when all are done."""
         wanted = set(only) if only is not None else set(WAREHOUSE_TABLES)
         if (self.store.root, self.build_id) in _PUBLISHED:
-            return self.counts()
+            return
         steps = self._steps()
         for qualified in WAREHOUSE_TABLES:
             if qualified in wanted and not self.is_finished(qualified):
@@ -183,7 +195,6 @@ class WarehouseBuild:
         if publish and all(self.is_finished(t) for t in WAREHOUSE_TABLES):
             self.store.publish(self.build_id)
             _PUBLISHED.add((self.store.root, self.build_id))
-        return self.counts()
 
     def counts(self) -> DataFrame:
         """Accepted and rejected rows per finished table, in load order."""
