@@ -1,7 +1,6 @@
 """Default parameters of the warehouse load.
 
-The defaults reproduce the behaviour of the original load script; every one of them can be
-overridden by the caller.
+These are the warehouse's standard values; every one of them can be overridden by the caller.
 """
 
 from __future__ import annotations

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from crmhouse import config
 from crmhouse.jobs.warehouse import default_root, ensure_warehouse
 from crmhouse.plans import extract_reports, staging_reports
-from crmhouse.sources import fs
-from crmhouse.sources.extracts import EXTRACT_SCHEMAS, read_extract, read_extracts
+from crmhouse.sources.extracts import read_extract, read_extracts
 from crmhouse.sources.store import WarehouseStore
 from crmhouse.session import materialize
 

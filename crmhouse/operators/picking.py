@@ -1,7 +1,7 @@
 """Random picks of one eligible row of another table, without a cross product.
 
-The original load picks, for every row, ``TOP 1 ... ORDER BY NEWID()`` from a pool, which
-sorts the whole pool once per row. Here the pool is numbered once (1..n, or 1..n per
+Picking "the first row of the pool in random order" separately for every row sorts the whole
+pool once per row. Here the pool is numbered once (1..n, or 1..n per
 eligibility class), every row draws a slot from a keyed hash, and one equi-join on the slot
 fetches the pick. The distribution is the same (uniform over the eligible rows, drawn with
 replacement) and the work is one join.
