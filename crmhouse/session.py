@@ -28,14 +28,15 @@ def new_scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once into the shared scratch folder and read it back, cutting its lineage.
 
-    The rows go to the shared ``spark.checkpoint.dir`` (one job, no re-listing of files), so
-    a lost executor never forces the whole upstream plan to run again, and every later
-    reader sees the same rows. ``label`` names the stage in logs.
+    The rows are written as Parquet under ``spark.checkpoint.dir``: compressed, readable with
+    column pruning, and with exact sizes for the optimizer's join choices. A lost executor
+    never forces the upstream plan to run again, and every later reader sees the same rows.
     """
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_scratch_path(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def scalar(df: DataFrame):
