@@ -5,15 +5,15 @@ Instead the rows are range-partitioned on the full sort key (which ends in a uni
 tie-breaker, so even a value shared by a third of the rows is split across partitions),
 sorted within partitions and tagged with their partition index and position. The tagged
 table is written to the scratch folder so that the partitioning is fixed, the rows per
-partition are counted (one small row per partition) and a running sum of those counts gives
-each partition's offset. The final number is ``start + offset + position``.
+partition are counted (one small row per partition, collected once) and a running sum of
+those counts gives each partition's offset. The final number is ``start + offset + position``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmhouse.session import materialize
@@ -38,14 +38,19 @@ def number_rows(
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = materialize(ordered.withColumn(_TAG, F.monotonically_increasing_id()), "numbering")
     part = F.shiftright(F.col(_TAG), _PART_BITS)
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: the table is bounded by the partition count, so it is broadcast.
-    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    # One row per partition (bounded by the partition count, never by the data): the running
+    # offsets are computed once here and joined as a small local table to every consumer.
+    counts = sorted(tuple(r) for r in tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1))).collect())
+    offsets, running = [], 0
+    for p, n in counts:
+        offsets.append((p, running))
+        running += n
+    spark = df.sparkSession
+    offsets_df = spark.createDataFrame(offsets, "_part bigint, _offset bigint")
     within = F.col(_TAG) - F.shiftleft(F.shiftright(F.col(_TAG), _PART_BITS), _PART_BITS)
     numbered = (
         tagged.withColumn("_part", part)
-        .join(F.broadcast(offsets), "_part")
+        .join(F.broadcast(offsets_df), "_part")
         .withColumn(out_col, (F.lit(start) + F.col("_offset") + within).cast("bigint"))
     )
     return numbered.drop(_TAG, "_part", "_offset")
