@@ -112,7 +112,10 @@ def build_deal(
     status 2 (no_qualified_lead), nobody on staff on the creation day (no_active_employee).
     A close before creation is kept. Accepted deals are keyed 1..n by staging deal_id.
     """
-    linked = draw_deal_links(current_deals(crm_deal), lead, service_count, employee, seed)
+    # The current deals feed both the distinct creation days and the pick joins: cut once so
+    # the latest-row aggregation over the whole extract runs a single time.
+    current = materialize(current_deals(crm_deal), "current_deals")
+    linked = draw_deal_links(current, lead, service_count, employee, seed)
     flagged = materialize(split_by_rules(linked, deal_rules()), "deal")
     numbered = deal_table(accepted_rows(flagged))
     return Built(
