@@ -159,3 +159,8 @@ def deals_without_active_employee(spark: SparkSession, extracts_dir: str, root=N
     """Creation days with deals while nobody was on staff."""
     b = ensure_warehouse(spark, extracts_dir, root, seed, as_of)
     return extract_reports.deals_without_active_employee(read_extract(spark, extracts_dir, "crm_deal"), b.table("prod.employee"))
+
+
+def deal_status_history(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Validity history of each deal's extracted versions: open or closed, from when to when."""
+    return extract_reports.deal_status_history(read_extract(spark, extracts_dir, "crm_deal"))

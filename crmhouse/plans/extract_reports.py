@@ -198,3 +198,34 @@ WITH p AS (SELECT *, CASE WHEN NOT (date_start IS NULL OR {_sql_marker('date_sta
            FROM crm_employee)
 SELECT id AS old_id, row_number() OVER (ORDER BY s NULLS FIRST, id) AS new_id, date_start, date_end, last_name, second_name FROM p
 """
+
+
+def deal_status_history(crm_deal: DataFrame) -> DataFrame:
+    """Validity history of every deal's extracted versions (exact repeats counted once).
+
+    One row per distinct (deal_id, extracted_at): the close text then, whether the deal was
+    open (close text null or a marker), ``valid_from`` = that extraction time and ``valid_to``
+    = the next version's extraction time (null for the current version). The window sorts each
+    deal's own versions only; nothing is collected into one row.
+    """
+    from pyspark.sql import Window
+
+    versions = crm_deal.select("deal_id", "date_close", "extracted_at").distinct()
+    per_deal = Window.partitionBy("deal_id").orderBy("extracted_at")
+    return versions.select(
+        "deal_id",
+        "date_close",
+        is_missing_or_marker("date_close").alias("is_open"),
+        F.col("extracted_at").alias("valid_from"),
+        F.lead("extracted_at").over(per_deal).alias("valid_to"),
+    ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+DEAL_STATUS_HISTORY_SQL = f"""
+WITH v AS (SELECT DISTINCT deal_id, date_close, extracted_at FROM crm_deal)
+SELECT deal_id, date_close, (date_close IS NULL OR {_sql_marker('date_close')}) AS is_open,
+       extracted_at AS valid_from,
+       lead(extracted_at) OVER (PARTITION BY deal_id ORDER BY extracted_at) AS valid_to,
+       lead(extracted_at) OVER (PARTITION BY deal_id ORDER BY extracted_at) IS NULL AS is_current
+FROM v
+"""

@@ -97,6 +97,7 @@ MORE_CASES = [
     (staging.resequence_lead_keys, extract_reports.RESEQUENCE_LEAD_KEYS_SQL),
     (staging.resequence_employee_keys, extract_reports.RESEQUENCE_EMPLOYEE_KEYS_SQL),
     (staging.load_staging, staging_reports.LOAD_STAGING_SQL),
+    (staging.deal_status_history, extract_reports.DEAL_STATUS_HISTORY_SQL),
 ]
 
 
