@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crmhouse.functions.draws import draw_slot
 from crmhouse.operators.numbering import number_rows
@@ -72,7 +73,8 @@ def active_pairs(
     """
     bounds = days.agg(F.min(day_col).alias("lo"), F.max(day_col).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
-        return days.select(day_col).limit(0).crossJoin(periods.select(member_col).limit(0))
+        empty = T.StructType([days.schema[day_col], periods.schema[member_col]])
+        return days.sparkSession.createDataFrame([], empty)
     lo, hi = bounds["lo"], bounds["hi"]
     first_month = F.greatest(_month_index(F.col(start_col)), _month_index(F.lit(lo)))
     last_month = F.least(_month_index(F.coalesce(F.col(end_col), F.lit(hi))), _month_index(F.lit(hi)))
