@@ -61,6 +61,7 @@ def dedupe_contact_stream(stream: DataFrame) -> DataFrame:
 def run_contact_dedup(
     spark: SparkSession, arrivals_dir: str, output_dir: str, max_files_per_trigger: int | None = 1
 ) -> DataFrame:
+    """Deliver each distinct arriving contact row once into a Parquet table (exactly once)."""
     path = f"{output_dir.rstrip('/')}/contact_distinct"
     deduped = dedupe_contact_stream(extract_stream(spark, arrivals_dir, "crm_contact", max_files_per_trigger))
     query = (
