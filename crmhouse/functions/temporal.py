@@ -34,18 +34,19 @@ def parse_timestamp_text(c: str | Column) -> Column:
     return normalised.try_cast("timestamp_ntz")
 
 
-def calendar_weekday(d: Column) -> Column:
-    """Weekday with Sunday = 1 .. Saturday = 7."""
-    return F.dayofweek(d)
+def calendar_weekday(d: Column, week_start: int = 1) -> Column:
+    """Weekday numbered 1..7 from ``week_start`` (1 = Sunday, the default, .. 7 = Saturday)."""
+    return (F.pmod(F.dayofweek(d) - F.lit(week_start), F.lit(7)) + F.lit(1)).cast("int")
 
 
-def calendar_week(d: Column) -> Column:
-    """Week of the year where weeks start on Sunday and 1 January is always in week 1.
+def calendar_week(d: Column, week_start: int = 1) -> Column:
+    """Week of the year where weeks start on ``week_start`` and 1 January is always in week 1.
 
-    ``floor((day_of_year + w - 2) / 7) + 1`` with ``w`` the weekday (Sunday = 1) of
-    1 January; the range is 1 to 54. This is not the ISO week.
+    ``floor((day_of_year + w - 2) / 7) + 1`` with ``w`` the weekday of 1 January counted from
+    the first day of the week; the range is 1 to 54. With Sunday as first day this is not
+    the ISO week.
     """
-    w = F.dayofweek(F.trunc(d, "year"))
+    w = calendar_weekday(F.trunc(d, "year"), week_start)
     return (F.floor((F.dayofyear(d) + w - F.lit(2)) / F.lit(7)) + F.lit(1)).cast("int")
 
 

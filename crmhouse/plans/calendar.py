@@ -28,11 +28,12 @@ def build_calendar(
     as_of: dt.date = config.DEFAULT_AS_OF,
     start: dt.date = config.CALENDAR_START,
     month_labels: Sequence[str] = config.MONTH_LABELS,
+    week_start: int = 1,
 ) -> DataFrame:
     """One row per day from ``start`` to the last day of ``as_of``'s month, both included.
 
-    No rows when that end precedes ``start``. Weeks start on Sunday with 1 January in week 1;
-    weekday is Sunday 1 to Saturday 7.
+    No rows when that end precedes ``start``. Weeks start on ``week_start`` (1 = Sunday, the
+    default) with 1 January in week 1; weekday counts 1 to 7 from that day.
     """
     if len(month_labels) != 12:
         raise ValueError("twelve month labels are required")
@@ -52,6 +53,6 @@ def build_calendar(
         F.element_at(labels, F.month(d)).alias("month_name"),
         F.quarter(d).alias("quarter"),
         F.dayofyear(d).alias("day_of_year"),
-        calendar_week(d).alias("week"),
-        calendar_weekday(d).alias("weekday"),
+        calendar_week(d, week_start).alias("week"),
+        calendar_weekday(d, week_start).alias("weekday"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crmhouse import config
 from crmhouse.functions.draws import draw_slot
 from crmhouse.functions.temporal import parse_timestamp_text
-from crmhouse.functions.text import is_missing_or_marker
+from crmhouse.functions.text import is_marker, is_missing_or_marker
 from crmhouse.operators.dedupe import latest_per_key
 from crmhouse.operators.numbering import number_rows
 from crmhouse.operators.picking import numbered_pool, pick_active, pick_numbered
@@ -18,12 +18,14 @@ from crmhouse.session import materialize
 DEAL_COLUMNS = ["deal_id", "lead_id", "date_create", "date_close", "type_id", "status_id", "employee_id"]
 
 
-def parse_deals(deals: DataFrame) -> DataFrame:
+def parse_deals(deals: DataFrame, null_is_open: bool = True) -> DataFrame:
     """Deal rows with ``created_ts``, ``created_day``, ``close_open`` and ``closed_ts``.
 
-    A null or marker close text means the deal is open; any other close text must parse.
+    A marker close text means the deal is open, and so does a null one unless
+    ``null_is_open`` is false (then the deal counts as closed without a close time); any
+    other close text must parse.
     """
-    close_open = is_missing_or_marker("date_close")
+    close_open = is_missing_or_marker("date_close") if null_is_open else is_marker("date_close")
     created = parse_timestamp_text("date_create")
     return deals.select(
         "*",
@@ -31,7 +33,7 @@ def parse_deals(deals: DataFrame) -> DataFrame:
         created.cast("date").alias("created_day"),
         close_open.alias("close_open"),
         F.when(~close_open, parse_timestamp_text("date_close")).alias("closed_ts"),
-    )
+    ).withColumn("close_open", F.coalesce(F.col("close_open"), F.lit(False)))
 
 
 def current_deals(crm_deal: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def status_by_close(close_open: Column) -> Column:
 
 def deal_rules() -> list[tuple[str, Column]]:
     bad_create = F.col("date_create").isNotNull() & F.col("created_ts").isNull()
-    bad_close = ~F.col("close_open") & F.col("closed_ts").isNull()
+    bad_close = ~F.col("close_open") & F.col("date_close").isNotNull() & F.col("closed_ts").isNull()
     return [
         ("missing", F.col("date_create").isNull() | F.col("_type_id").isNull()),
         ("bad_time", bad_create | bad_close),

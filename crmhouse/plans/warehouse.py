@@ -68,8 +68,16 @@ _PUBLISHED: set[tuple[str, str]] = set()
 log = logging.getLogger(__name__)
 
 
+class RejectedRowsError(ValueError):
+    """A table that must load whole has rejected rows; nothing was published."""
+
+
 class WarehouseBuild:
-    """One reproducible build of the warehouse from a folder of extracts."""
+    """One reproducible build of the warehouse from a folder of extracts.
+
+    ``strict_tables`` names tables that must load whole: if any of them has a rejected row,
+    the build stops before publishing, so no stored table is replaced.
+    """
 
     def __init__(
         self,
@@ -80,6 +88,7 @@ class WarehouseBuild:
         as_of: dt.date = config.DEFAULT_AS_OF,
         month_labels=config.MONTH_LABELS,
         status_labels=None,
+        strict_tables: Iterable[str] = (),
     ):
         self.spark = spark
         self.extracts_dir = extracts_dir
@@ -88,6 +97,7 @@ class WarehouseBuild:
         self.as_of = as_of
         self.month_labels = tuple(month_labels)
         self.status_labels = dict(status_labels or config.STATUS_LABELS)
+        self.strict_tables = tuple(strict_tables)
         self._extracts = None
         self.build_id = self._build_id()
 
@@ -193,6 +203,9 @@ class WarehouseBuild:
                 self._save(qualified, steps[qualified]())
                 log.info("built %s in %.1fs", qualified, time.monotonic() - started)
         if publish and all(self.is_finished(t) for t in WAREHOUSE_TABLES):
+            refused = [t for t in self.strict_tables if self.rejected(t).limit(1).count()]
+            if refused:
+                raise RejectedRowsError(f"rejected rows in {', '.join(refused)}; nothing was published")
             self.store.publish(self.build_id)
             _PUBLISHED.add((self.store.root, self.build_id))
 

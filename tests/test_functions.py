@@ -86,3 +86,10 @@ def test_keyed_draws_are_reproducible_bounded_and_spread(spark):
     assert min(counts) > 1800 and max(counts) < 2200
     same = (F.pmod(draw_hash(42, "t.other", F.col("id")), F.lit(10)) + 1) == draw_slot(42, "t.slot", F.col("id"), 10)
     assert df.where(same).count() < 2400
+
+
+def test_week_start_can_move_to_monday(spark):
+    df = spark.createDataFrame([(dt.date(2021, 1, 3),), (dt.date(2021, 1, 4),), (dt.date(2020, 12, 31),)], "d date")
+    got = [(r[0], r[1]) for r in df.select(calendar_week(F.col("d"), 2), calendar_weekday(F.col("d"), 2)).collect()]
+    # 2021-01-01 is a Friday: with Monday first, Sunday 3 January closes week 1 and Monday 4 opens week 2.
+    assert got == [(1, 7), (2, 1), (53, 4)]

@@ -102,3 +102,15 @@ def test_reports_obey_their_laws(spark, tmp_root, small_build):
     for r in top:
         assert r.rank == 1 + sum(1 for o in load if o.closed_deals > r.closed_deals)
     assert reports.warehouse_integrity_check(spark, folder, root=root).where("violations != 0").count() == 0
+
+
+def test_strict_tables_stop_publication(spark, tmp_root, small_build):
+    import pytest
+
+    from crmhouse.plans.warehouse import RejectedRowsError
+
+    root = os.path.join(tmp_root, "strict")
+    build = open_build(spark, data_dir("sf0.001"), root=root, strict_tables=["sales.region"])
+    with pytest.raises(RejectedRowsError):
+        build.ensure()
+    assert build.store.published_build() is None
