@@ -34,6 +34,16 @@ def number_rows(
     reproducible; rows equal in every sort column get consecutive numbers in any order.
     The result does not depend on how the input is split.
     """
+    return number_rows_counted(df, order_by, out_col, start)[0]
+
+
+def number_rows_counted(
+    df: DataFrame,
+    order_by: Sequence[str | Column],
+    out_col: str,
+    start: int = 1,
+) -> tuple[DataFrame, int]:
+    """``number_rows`` and the number of rows numbered (known from the partition counts)."""
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = materialize(ordered.withColumn(_TAG, F.monotonically_increasing_id()), "numbering")
@@ -53,4 +63,4 @@ def number_rows(
         .join(F.broadcast(offsets_df), "_part")
         .withColumn(out_col, (F.lit(start) + F.col("_offset") + within).cast("bigint"))
     )
-    return numbered.drop(_TAG, "_part", "_offset")
+    return numbered.drop(_TAG, "_part", "_offset"), running

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crmhouse.functions.draws import draw_slot
-from crmhouse.operators.numbering import number_rows
+from crmhouse.operators.numbering import number_rows_counted
 from crmhouse.session import materialize
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -27,8 +27,7 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 def numbered_pool(pool: DataFrame, order_by: Sequence[str | Column], slot_col: str = "_slot") -> tuple[DataFrame, int]:
     """Number a pool 1..n in a total order and return it with its size n."""
-    numbered = number_rows(pool, order_by, slot_col)
-    return numbered, numbered.count()
+    return number_rows_counted(pool, order_by, slot_col)
 
 
 def pick_numbered(
