@@ -327,3 +327,33 @@ TOP_EMPLOYEES_BY_CLOSED_DEALS_SQL = WAREHOUSE_CTES + """
 , ranked AS (SELECT employee_id, closed_deals, CAST(rank() OVER (ORDER BY closed_deals DESC) AS INTEGER) AS rank FROM per)
 SELECT * FROM ranked WHERE rank <= 10
 """
+
+REJECTED_ROWS_REPORT_SQL = WAREHOUSE_CTES + """
+SELECT 'sales.region' AS table_name, name AS source_key,
+       concat_ws(',', CASE WHEN name IS NULL THEN 'missing' END, CASE WHEN length(name) > 100 THEN 'too_long' END) AS reasons
+FROM crm_region WHERE name IS NULL OR length(name) > 100
+UNION ALL SELECT 'sales.customers', CAST(src_key AS VARCHAR), reasons FROM c_flag WHERE reasons <> ''
+UNION ALL SELECT 'prod.email', CAST(email_id AS VARCHAR), reasons FROM e_flag WHERE reasons <> ''
+UNION ALL SELECT 'prod.job', name,
+       concat_ws(',', CASE WHEN name IS NULL THEN 'missing' END, CASE WHEN length(name) > 50 THEN 'too_long' END)
+FROM crm_work_position WHERE name IS NULL OR length(name) > 50
+UNION ALL SELECT 'sales.service_type', CAST(id AS VARCHAR),
+       concat_ws(',', CASE WHEN name IS NULL THEN 'missing' END, CASE WHEN length(name) > 50 THEN 'too_long' END)
+FROM crm_product_type WHERE name IS NULL OR length(name) > 50
+UNION ALL SELECT 'sales.source', name,
+       concat_ws(',', CASE WHEN name IS NULL THEN 'missing' END, CASE WHEN length(name) > 100 THEN 'too_long' END)
+FROM crm_source WHERE name IS NULL OR length(name) > 100
+UNION ALL SELECT 'prod.employee', CAST(src_id AS VARCHAR), reasons FROM emp_f WHERE reasons <> ''
+UNION ALL SELECT 'sales.lead', CAST(lead_id AS VARCHAR), 'missing' FROM l_latest WHERE date_create IS NULL
+UNION ALL SELECT 'sales.deal', CAST(deal_id AS VARCHAR), reasons FROM d_f WHERE reasons <> ''
+"""
+
+INDEX_COLUMN_LISTS_SQL = """
+SELECT * FROM (VALUES
+  ('sales.customers', 'date_create ASC, first_name ASC, last_name ASC, second_name ASC, birthday ASC, region_id'),
+  ('prod.employee', 'date_start ASC, date_end ASC, job_id ASC, email_id ASC, first_name ASC, last_name ASC, second_name ASC, birthday'),
+  ('sales.lead', 'date_create ASC, customer_id ASC, status_id ASC, source_id'),
+  ('sales.deal', 'lead_id ASC, date_create ASC, date_close ASC, type_id ASC, status_id ASC, employee_id'),
+  ('prod.calendar_day', 'start_month ASC, end_month ASC, year ASC, month ASC, day')
+) t(table_name, column_list)
+"""
