@@ -65,6 +65,8 @@ def code_version() -> str:
 
 # Builds known to be finished and published in this process: (root, build_id).
 _PUBLISHED: set[tuple[str, str]] = set()
+# The build whose tables the session catalog currently names as sales.* and prod.*.
+_REGISTERED: list[tuple[str, str] | None] = [None]
 log = logging.getLogger(__name__)
 
 
@@ -194,7 +196,11 @@ class WarehouseBuild:
     def ensure(self, only: Iterable[str] | None = None, publish: bool = True) -> None:
         """Build every unfinished table (or only those in ``only``); publish when all are done."""
         wanted = set(only) if only is not None else set(WAREHOUSE_TABLES)
-        if (self.store.root, self.build_id) in _PUBLISHED:
+        key = (self.store.root, self.build_id)
+        if key in _PUBLISHED:
+            if publish and _REGISTERED[0] != key:
+                self.store.register(self.build_id)
+                _REGISTERED[0] = key
             return
         steps = self._steps()
         for qualified in WAREHOUSE_TABLES:
@@ -207,7 +213,8 @@ class WarehouseBuild:
             if refused:
                 raise RejectedRowsError(f"rejected rows in {', '.join(refused)}; nothing was published")
             self.store.publish(self.build_id)
-            _PUBLISHED.add((self.store.root, self.build_id))
+            _PUBLISHED.add(key)
+            _REGISTERED[0] = key
 
     def counts(self) -> DataFrame:
         """Accepted and rejected rows per finished table, in load order."""

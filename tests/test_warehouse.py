@@ -114,3 +114,26 @@ def test_strict_tables_stop_publication(spark, tmp_root, small_build):
     with pytest.raises(RejectedRowsError):
         build.ensure()
     assert build.store.published_build() is None
+
+
+def test_preview_keeps_every_column_in_declared_order(spark, tmp_root, small_build):
+    import json
+
+    rows = reports.preview_tables(spark, data_dir("sf0.001"), root=os.path.join(tmp_root, "small")).collect()
+    by_table = {}
+    for r in rows:
+        by_table.setdefault(r.table_name, []).append(r)
+    assert set(by_table) == set(WAREHOUSE_TABLES)
+    for table, previews in by_table.items():
+        assert sorted(p.position for p in previews) == list(range(1, len(previews) + 1)) and len(previews) <= 5
+        for p in previews:
+            assert list(json.loads(p.row_json)) == small_build.table(table).columns
+
+
+def test_catalog_follows_the_build_in_use(spark, tmp_root, small_build):
+    from crmhouse.jobs.warehouse import ensure_warehouse
+
+    medium = ensure_warehouse(spark, data_dir("sf0.01"), root=os.path.join(tmp_root, "medium"))
+    assert spark.table("sales.deal").count() == medium.table("sales.deal").count()
+    ensure_warehouse(spark, data_dir("sf0.001"), root=os.path.join(tmp_root, "small"))
+    assert spark.table("sales.deal").count() == small_build.table("sales.deal").count()
