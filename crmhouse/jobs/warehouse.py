@@ -71,76 +71,66 @@ def resume_warehouse_build(
     return open_build(spark, extracts_dir, root, seed, as_of).run()
 
 
-def _stored(qualified: str):
-    def job(
-        spark: SparkSession,
-        extracts_dir: str,
-        root: str | None = None,
-        seed: int = config.DEFAULT_SEED,
-        as_of: dt.date = config.DEFAULT_AS_OF,
-    ) -> DataFrame:
-        return ensure_warehouse(spark, extracts_dir, root, seed, as_of).table(qualified)
-
-    job.__name__ = "build_" + qualified.split(".")[1]
-    job.__doc__ = f"Load ``{qualified}`` (with its parents) into the warehouse and return its stored rows."
-    return job
+def _stored(qualified, spark, extracts_dir, root, seed, as_of) -> DataFrame:
+    """Load ``qualified`` (with its parents) into the warehouse and return its stored rows."""
+    return ensure_warehouse(spark, extracts_dir, root, seed, as_of).table(qualified)
 
 
 def build_region(spark, extracts_dir, root=None, seed=config.DEFAULT_SEED, as_of=config.DEFAULT_AS_OF):
     """Region names copied with gap-free keys in code-point order of the name."""
-    return _stored("sales.region")(spark, extracts_dir, root, seed, as_of)
+    return _stored("sales.region", spark, extracts_dir, root, seed, as_of)
 
 
 def build_customers(spark, extracts_dir, root=None, seed=config.DEFAULT_SEED, as_of=config.DEFAULT_AS_OF):
     """Customers from contacts with complete names, keyed by creation text, with drawn birthday and region."""
-    return _stored("sales.customers")(spark, extracts_dir, root, seed, as_of)
+    return _stored("sales.customers", spark, extracts_dir, root, seed, as_of)
 
 
 def build_email(spark, extracts_dir, root=None, seed=config.DEFAULT_SEED, as_of=config.DEFAULT_AS_OF):
     """Staff addresses passing the at-sign rule, keyed by staging email_id."""
-    return _stored("prod.email")(spark, extracts_dir, root, seed, as_of)
+    return _stored("prod.email", spark, extracts_dir, root, seed, as_of)
 
 
 def build_job(spark, extracts_dir, root=None, seed=config.DEFAULT_SEED, as_of=config.DEFAULT_AS_OF):
     """Job titles keyed in code-point order of the title."""
-    return _stored("prod.job")(spark, extracts_dir, root, seed, as_of)
+    return _stored("prod.job", spark, extracts_dir, root, seed, as_of)
 
 
 def build_price(spark, extracts_dir, root=None, seed=config.DEFAULT_SEED, as_of=config.DEFAULT_AS_OF):
     """Ten drawn whole prices from 1000 to 49999."""
-    return _stored("sales.price")(spark, extracts_dir, root, seed, as_of)
+    return _stored("sales.price", spark, extracts_dir, root, seed, as_of)
 
 
 def build_service_type(spark, extracts_dir, root=None, seed=config.DEFAULT_SEED, as_of=config.DEFAULT_AS_OF):
     """Product types as services keyed by staging id, each with a drawn price id."""
-    return _stored("sales.service_type")(spark, extracts_dir, root, seed, as_of)
+    return _stored("sales.service_type", spark, extracts_dir, root, seed, as_of)
 
 
 def build_source(spark, extracts_dir, root=None, seed=config.DEFAULT_SEED, as_of=config.DEFAULT_AS_OF):
     """Lead sources keyed in code-point order of the name."""
-    return _stored("sales.source")(spark, extracts_dir, root, seed, as_of)
+    return _stored("sales.source", spark, extracts_dir, root, seed, as_of)
 
 
 def build_status(spark, extracts_dir, root=None, seed=config.DEFAULT_SEED, as_of=config.DEFAULT_AS_OF):
     """The four fixed lead and deal statuses."""
-    return _stored("prod.status")(spark, extracts_dir, root, seed, as_of)
+    return _stored("prod.status", spark, extracts_dir, root, seed, as_of)
 
 
 def build_employee(spark, extracts_dir, root=None, seed=config.DEFAULT_SEED, as_of=config.DEFAULT_AS_OF):
     """Staff with parsed periods, own e-mail, drawn job, same-gender first name and birthday."""
-    return _stored("prod.employee")(spark, extracts_dir, root, seed, as_of)
+    return _stored("prod.employee", spark, extracts_dir, root, seed, as_of)
 
 
 def build_lead(spark, extracts_dir, root=None, seed=config.DEFAULT_SEED, as_of=config.DEFAULT_AS_OF):
     """Latest lead extracts with parity status and drawn customer and source."""
-    return _stored("sales.lead")(spark, extracts_dir, root, seed, as_of)
+    return _stored("sales.lead", spark, extracts_dir, root, seed, as_of)
 
 
 def build_deal(spark, extracts_dir, root=None, seed=config.DEFAULT_SEED, as_of=config.DEFAULT_AS_OF):
     """Latest deal extracts with parsed times, status, and drawn qualified lead, service and on-duty employee."""
-    return _stored("sales.deal")(spark, extracts_dir, root, seed, as_of)
+    return _stored("sales.deal", spark, extracts_dir, root, seed, as_of)
 
 
 def build_calendar(spark, extracts_dir, root=None, seed=config.DEFAULT_SEED, as_of=config.DEFAULT_AS_OF):
     """The daily calendar from 2020-01-01 to the end of as_of's month."""
-    return _stored("prod.calendar_day")(spark, extracts_dir, root, seed, as_of)
+    return _stored("prod.calendar_day", spark, extracts_dir, root, seed, as_of)
