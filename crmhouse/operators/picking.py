@@ -132,7 +132,8 @@ def pick_active(
     The eligibility test depends only on the day, so the range join runs on the distinct
     days of ``left`` (bounded by the calendar, however many rows share a day). Every left
     row is kept once; ``out_col`` is null when nobody is active (or the day is null).
-    With ``eligible_col`` the size of the day's pool is added too (0 when empty).
+    ``left`` is read twice (its distinct days, then the join), so cut an expensive plan with
+    ``materialize`` first, as the deal load does. With ``eligible_col`` the size of the day's pool is added too (0 when empty).
     """
     days = left.where(F.col(day_col).isNotNull()).select(F.col(day_col).alias("_day")).distinct()
     pool = materialize(eligible_pool(days, periods, "_day", member_col, start_col, end_col), "active_pool")
