@@ -137,3 +137,16 @@ def test_catalog_follows_the_build_in_use(spark, tmp_root, small_build):
     assert spark.table("sales.deal").count() == medium.table("sales.deal").count()
     ensure_warehouse(spark, data_dir("sf0.001"), root=os.path.join(tmp_root, "small"))
     assert spark.table("sales.deal").count() == small_build.table("sales.deal").count()
+
+
+def test_profile_columns_respect_declared_lengths(spark, tmp_root, small_build):
+    rows = reports.profile_columns(spark, data_dir("sf0.001"), root=os.path.join(tmp_root, "small")).collect()
+    assert len(rows) == sum(len(small_build.table(t).columns) for t in WAREHOUSE_TABLES)
+    for r in rows:
+        if r.data_type == "string":
+            assert r.declared_length in (10, 50, 100) and (r.max_length or 0) <= r.declared_length
+        else:
+            assert r.declared_length is None and r.max_length is None
+    types = {(r.table_name, r.column_name): r.data_type for r in rows}
+    assert types[("sales.price", "price")] == "decimal(18,0)"
+    assert types[("sales.deal", "date_close")] == "timestamp_ntz"
