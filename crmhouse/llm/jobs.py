@@ -11,7 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmhouse.llm import near_duplicates, packing, quality_classifier, quality_rules, tokens, toxicity
+from crmhouse.llm import (
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    tokens,
+    toxicity,
+    url_filter,
+)
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -68,3 +77,13 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens."""
     return packing.pack_documents(read(spark, tables, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Host, path, rule and verdict of every page's url."""
+    return url_filter.filter_urls(read(spark, tables, "pages"))
+
+
+def repeated_document_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every passage that occurs in several documents, by document and place."""
+    return repeated_passages.repeated_passages(read(spark, tables, "documents"))
