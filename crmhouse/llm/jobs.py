@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmhouse.llm import (
+    decontamination,
     near_duplicates,
     packing,
     quality_classifier,
@@ -87,3 +88,8 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Every passage that occurs in several documents, by document and place."""
     return repeated_passages.repeated_passages(read(spark, tables, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every benchmark passage found in a document."""
+    return decontamination.find_leaks(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
