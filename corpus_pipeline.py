@@ -7,8 +7,9 @@ next stage's documents. ``tables`` is the folder that also holds the benchmark p
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crmhouse.llm import jobs, near_duplicates, packing, quality_rules
+from crmhouse.llm import decontamination, jobs, near_duplicates, packing, quality_rules, surrogates
 from crmhouse.session import materialize
 
 
@@ -23,6 +24,18 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Documents that hold no benchmark passage."""
+    leaks = decontamination.find_leaks(docs, jobs.read(spark, tables, "benchmark"))
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+
+
+def hide_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """The documents with surrogates for personal data, and their new lengths."""
+    hidden = surrogates.replace_personal_data(docs, jobs.SURROGATE_KEY).select("row.*")
+    return hidden.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else hidden
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents packed into training sequences of 4096 tokens."""
     return packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"))
@@ -31,6 +44,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 STAGES = [
     ("quality rules", keep_good_texts),
     ("near duplicates", keep_one_of_each),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("personal data", hide_personal_data),
     ("packing", pack_sequences),
 ]
 

@@ -18,11 +18,15 @@ from crmhouse.llm import (
     quality_classifier,
     quality_rules,
     repeated_passages,
+    surrogates,
     tokens,
     toxicity,
     url_filter,
 )
 
+#: Set CORPUS_SURROGATE_KEY to a secret of your own, so that nobody else can repeat the draws.
+SURROGATE_KEY = os.environ.get("CORPUS_SURROGATE_KEY", "corpus")
+
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
@@ -93,3 +97,8 @@ def repeated_document_passages(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Every benchmark passage found in a document."""
     return decontamination.find_leaks(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
+
+
+def texts_without_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's text with surrogates for personal data, and how many it holds."""
+    return surrogates.replace_personal_data(read(spark, tables, "documents"), SURROGATE_KEY).select("row.doc_id", "row.text", "n_replaced")
