@@ -103,12 +103,12 @@ def judge_quality(docs: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLD
         "n_symbols",
         "n_dup_lines",
         _repeated_words("windows", "ranked").alias("n_repeat_words"),
-        (F.col("word_chars") / n).alias("chars_per_word"),
-        (F.col("n_symbols") / n).alias("symbols_per_word"),
-        (F.col("n_exclamations") / n).alias("exclamations_per_word"),
-        (F.col("n_stop_words") / n).alias("stop_word_share"),
-        (F.col("n_dup_lines") / F.col("n_lines")).alias("repeated_line_share"),
-        (F.col("n_stuttered") / n).alias("stuttered_word_share"),
+        F.try_divide("word_chars", n).alias("chars_per_word"),
+        F.try_divide("n_symbols", n).alias("symbols_per_word"),
+        F.try_divide("n_exclamations", n).alias("exclamations_per_word"),
+        F.try_divide("n_stop_words", n).alias("stop_word_share"),
+        F.try_divide("n_dup_lines", "n_lines").alias("repeated_line_share"),
+        F.try_divide("n_stuttered", n).alias("stuttered_word_share"),
     )
     return measured.withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
@@ -118,7 +118,7 @@ def judge_quality(docs: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLD
 
 
 def failed_rules(thresholds: tuple[Threshold, ...]) -> Column:
-    """The names of the measures outside their thresholds, as one array expression."""
+    """The names of the measures outside their thresholds, as one array expression; null passes."""
     outside = []
     for measure, lowest, highest in thresholds:
         value, fails = F.col(measure), F.lit(False)

@@ -59,7 +59,7 @@ class Segmenter:
         self.known: dict[str, list[str]] = {}
 
     def words(self, name: str) -> list[str]:
-        """A stretch that holds no known word stays whole, at a cost that grows with its length."""
+        """A stretch without known words stays one word, at a cost that grows with its length."""
         best: list[tuple[float, int]] = [(0.0, 0)]
         for end in range(1, len(name) + 1):
             ways = [(best[end - 1][0] + self.total + 3, end - 1)]
@@ -67,10 +67,14 @@ class Segmenter:
                 if (cost := self.cost.get(name[start:end])) is not None:
                     ways.append((best[start][0] + cost, start))
             best.append(min(ways))
-        words, end = [], len(name)
+        words, end, unknown = [], len(name), False
         while end:
-            words.append(name[best[end][1] : end])
-            end = best[end][1]
+            word = name[best[end][1] : end]
+            if unknown and word not in self.cost:
+                words[-1] = word + words[-1]
+            else:
+                words.append(word)
+            unknown, end = word not in self.cost, best[end][1]
         return words[::-1]
 
     def of_url(self, host: str, path: str) -> list[str]:
@@ -85,16 +89,17 @@ class Segmenter:
 def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, unwanted: tuple[str, ...] = UNWANTED) -> DataFrame:
     """page_id, host, path, rule and verdict (allow or block) of every page, one row per input row.
 
-    Word counts for the segmentation come from all hosts and paths; the VOCABULARY most frequent
-    words are used, which bounds what is broadcast. Naive Bayes learns from all pages, those with
+    Word counts for the segmentation come from all paths and all hyphenated host names, which show
+    where words end; the VOCABULARY most frequent are used, which bounds what is broadcast. Naive Bayes learns from all pages, those with
     an unwanted word in the url being its examples to block. A url without words is as likely to
     be blocked as pages are on the whole; null and malformed urls have none. Ties are allowed.
     """
     spark = pages.sparkSession
     urls = with_host_and_path(pages)
-    names = F.explode(F.split(F.concat("host", F.lit(" "), F.lower("path")), "[^a-z]+")).alias("word")
+    hyphenated = F.array_join(F.filter(F.split("host", "[.]"), lambda name: name.contains("-")), " ")
+    names = F.explode(F.split(F.concat(hyphenated, F.lit(" "), F.lower("path")), "[^a-z]+")).alias("word")
     frequent = (
-        urls.select(names).filter(f"length(word) between 2 and {LONGEST_WORD}").groupBy("word").count()
+        urls.select(names).filter(f"length(word) between 3 and {LONGEST_WORD}").groupBy("word").count()
         .orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()
     )
     counts = {row["word"]: row["count"] for row in frequent} | {w: 1 for w in unwanted if w not in {r["word"] for r in frequent}}
