@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmhouse import config
-from crmhouse.jobs.warehouse import default_root, ensure_warehouse
+from crmhouse.jobs.warehouse import default_root, ensure_table
 from crmhouse.plans import extract_reports, staging_reports
 from crmhouse.sources.extracts import read_extract, read_extracts
 from crmhouse.sources.store import WarehouseStore
@@ -151,14 +151,14 @@ def approx_distinct_deals_by_month(spark: SparkSession, extracts_dir: str) -> Da
 
 def eligible_staff_per_deal(spark: SparkSession, extracts_dir: str, root=None, seed=SEED, as_of=AS_OF) -> DataFrame:
     """Staff on duty on each current deal's creation day (staff as the load accepts them)."""
-    b = ensure_warehouse(spark, extracts_dir, root, seed, as_of)
-    return extract_reports.eligible_staff_per_deal(read_extract(spark, extracts_dir, "crm_deal"), b.table("prod.employee"))
+    employee = ensure_table(spark, extracts_dir, "prod.employee", root, seed, as_of)
+    return extract_reports.eligible_staff_per_deal(read_extract(spark, extracts_dir, "crm_deal"), employee)
 
 
 def deals_without_active_employee(spark: SparkSession, extracts_dir: str, root=None, seed=SEED, as_of=AS_OF) -> DataFrame:
     """Creation days with deals while nobody was on staff."""
-    b = ensure_warehouse(spark, extracts_dir, root, seed, as_of)
-    return extract_reports.deals_without_active_employee(read_extract(spark, extracts_dir, "crm_deal"), b.table("prod.employee"))
+    employee = ensure_table(spark, extracts_dir, "prod.employee", root, seed, as_of)
+    return extract_reports.deals_without_active_employee(read_extract(spark, extracts_dir, "crm_deal"), employee)
 
 
 def deal_status_history(spark: SparkSession, extracts_dir: str) -> DataFrame:

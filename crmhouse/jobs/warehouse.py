@@ -8,7 +8,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from crmhouse import config
-from crmhouse.plans.warehouse import WarehouseBuild
+from crmhouse.plans.warehouse import WarehouseBuild, with_parents
 from crmhouse.sources.store import WarehouseStore
 
 
@@ -45,6 +45,20 @@ def ensure_warehouse(
     return build
 
 
+def ensure_table(
+    spark: SparkSession,
+    extracts_dir: str,
+    table: str,
+    root: str | None = None,
+    seed: int = config.DEFAULT_SEED,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
+    """The stored rows of one table, building it and the tables it needs if they are missing."""
+    build = open_build(spark, extracts_dir, root, seed, as_of)
+    build.ensure(only=with_parents(table))
+    return build.table(table)
+
+
 def build_warehouse(
     spark: SparkSession,
     extracts_dir: str,
@@ -65,15 +79,14 @@ def resume_warehouse_build(
 ) -> DataFrame:
     """Finish a build that stopped part-way: finished tables are kept, the rest rebuilt.
 
-    Unfinished parts (no commit marker) are overwritten; the result equals one
-    uninterrupted run, and running it again after success changes nothing.
+    Unfinished parts (no commit marker) are ignored; the result equals one uninterrupted run, and running it again after success changes nothing.
     """
     return open_build(spark, extracts_dir, root, seed, as_of).run()
 
 
 def _stored(qualified, spark, extracts_dir, root, seed, as_of) -> DataFrame:
     """Load ``qualified`` (with its parents) into the warehouse and return its stored rows."""
-    return ensure_warehouse(spark, extracts_dir, root, seed, as_of).table(qualified)
+    return ensure_table(spark, extracts_dir, qualified, root, seed, as_of)
 
 
 def build_region(spark, extracts_dir, root=None, seed=config.DEFAULT_SEED, as_of=config.DEFAULT_AS_OF):

@@ -6,12 +6,12 @@ eligibility class), every row draws a slot from a keyed hash, and one equi-join
 fetches the pick. The distribution is the same (uniform over the eligible rows, drawn with
 replacement) and the work is one join.
 
-Broadcasts are used only for sides whose row count has been measured and is under
-``broadcast_rows``; otherwise the join shuffles and adaptive execution splits skewed keys.
+Only a table with one row per calendar day is broadcast by force; other joins are Spark's choice.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,10 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crmhouse.functions.draws import draw_slot
-from crmhouse.operators.numbering import number_rows_counted
-from crmhouse.session import materialize
-
-DEFAULT_BROADCAST_ROWS = 2_000_000
+from crmhouse.operators.numbering import number_rows, number_rows_counted
 
 
 def numbered_pool(pool: DataFrame, order_by: Sequence[str | Column], slot_col: str = "_slot") -> tuple[DataFrame, int]:
@@ -36,8 +33,6 @@ def pick_numbered(
     pool: DataFrame,
     pool_slot_col: str,
     columns: dict[str, str],
-    pool_rows: int,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left-join each row of ``left`` to the pool row whose number equals ``slot``.
 
@@ -45,8 +40,6 @@ def pick_numbered(
     null slot (empty pool) gives nulls.
     """
     right = pool.select(F.col(pool_slot_col).alias("_pick_slot"), *[F.col(v).alias(k) for k, v in columns.items()])
-    if pool_rows <= broadcast_rows:
-        right = F.broadcast(right)
     return left.withColumn("_pick_slot", slot).join(right, "_pick_slot", "left").drop("_pick_slot")
 
 
@@ -90,27 +83,54 @@ def active_pairs(
     return joined.select(day_col, member_col)
 
 
-def eligible_pool(
-    days: DataFrame,
-    periods: DataFrame,
-    day_col: str = "day",
-    member_col: str = "member",
-    start_col: str = "start_day",
-    end_col: str = "end_day",
-) -> DataFrame:
-    """Eligible members per day, numbered 1..n per day in member order, with n.
+def _days_between(day: Column, first: dt.date) -> Column:
+    return F.datediff(day, F.lit(first))
+
+
+def duty_blocks(periods: DataFrame, first: dt.date, last: dt.date, member_col: str, start_col: str, end_col: str) -> DataFrame:
+    """Each member's period within first..last as whole calendar blocks of 1, 2, 4, 8... days.
 
-    Columns: day_col, member_col, ``_slot``, ``_eligible``. A day's pool is bounded by the
-    number of members, never by the number of rows of the left table.
+    Columns: member_col, _level (block length 2^_level) and _index (block number from ``first``).
+    A period takes two blocks of each length at most, and each of its days lies in exactly one.
     """
-    pairs = active_pairs(days, periods, day_col, member_col, start_col, end_col)
-    per_day = Window.partitionBy(day_col)
-    return pairs.select(
-        day_col,
-        member_col,
-        F.row_number().over(per_day.orderBy(member_col)).cast("bigint").alias("_slot"),
-        F.count(F.lit(1)).over(per_day).alias("_eligible"),
+    days = (last - first).days + 1
+    start = F.greatest(_days_between(F.col(start_col), first), F.lit(0))
+    end = F.least(F.coalesce(_days_between(F.col(end_col), first) + 1, F.lit(days)), F.lit(days))
+
+    def of_level(level: Column) -> Column:
+        low = F.ceil(F.col("_from") / F.pow(F.lit(2), level)).cast("int")
+        high = F.floor(F.col("_to") / F.pow(F.lit(2), level)).cast("int")
+        block = lambda index: F.struct(level.alias("_level"), index.alias("_index"))
+        ends = F.array(F.when(low % 2 == 1, block(low)), F.when(high % 2 == 1, block(high - 1)))
+        return F.when(low < high, F.array_compact(ends)).otherwise(F.array())
+
+    levels = F.sequence(F.lit(0), F.lit(days.bit_length()))
+    cut = periods.where(F.col(start_col).isNotNull()).select(member_col, start.alias("_from"), end.alias("_to")).where("_from < _to")
+    return cut.select(member_col, F.explode(F.flatten(F.transform(levels, of_level))).alias("_block")).select(member_col, "_block.*")
+
+
+def duty_pool(days: DataFrame, periods: DataFrame, member_col: str, start_col: str, end_col: str) -> tuple[DataFrame, DataFrame]:
+    """(pool, per_day): members numbered block by block, and where each day's members lie in it.
+
+    ``days`` has distinct days in ``_day``. ``pool`` has member_col and ``_place``. ``per_day`` has
+    ``_day``, ``_eligible`` (members on duty) and ``_runs``: for each block that holds the day, the
+    first place, the size, and the members in the day's earlier blocks. Days without staff are absent.
+    """
+    bounds = days.agg(F.min("_day").alias("first"), F.max("_day").alias("last")).first()
+    first, last = bounds["first"] or dt.date(2000, 1, 1), bounds["last"] or dt.date(2000, 1, 1)
+    blocks = duty_blocks(periods, first, last, member_col, start_col, end_col)
+    pool = number_rows(blocks, ["_level", "_index", member_col], "_place")
+    sizes = pool.groupBy("_level", "_index").agg(F.min("_place").alias("start"), F.count("*").alias("size"))
+    levels = F.explode(F.sequence(F.lit(0), F.lit((last - first).days.bit_length() + 1))).alias("_level")
+    within = days.select("_day", levels).withColumn(
+        "_index", F.floor(_days_between(F.col("_day"), first) / F.pow(F.lit(2), F.col("_level"))).cast("int")
+    )
+    earlier = Window.partitionBy("_day").orderBy("_level").rowsBetween(Window.unboundedPreceding, -1)
+    held = within.join(sizes, ["_level", "_index"]).withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+    per_day = held.groupBy("_day").agg(
+        F.sum("size").alias("_eligible"), F.sort_array(F.collect_list(F.struct("before", "size", "start"))).alias("_runs")
     )
+    return pool.select(member_col, "_place"), per_day
 
 
 def pick_active(
@@ -125,36 +145,24 @@ def pick_active(
     start_col: str = "start_day",
     end_col: str = "end_day",
     eligible_col: str | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Give each left row one member drawn uniformly from those active on its day.
 
-    The eligibility test depends only on the day, so the range join runs on the distinct
-    days of ``left`` (bounded by the calendar, however many rows share a day). Every left
-    row is kept once; ``out_col`` is null when nobody is active (or the day is null).
-    ``left`` is read twice (its distinct days, then the join), so cut an expensive plan with
-    ``materialize`` first, as the deal load does. With ``eligible_col`` the size of the day's pool is added too (0 when empty).
+    The pool holds a few rows per member, however long their periods (see ``duty_pool``): a slot
+    drawn among the day's members gives a place in it, fetched by one join. Every left row is kept
+    once; ``out_col`` is null when nobody is active (or the day is null). ``left`` is read twice,
+    so cut an expensive plan with ``materialize`` first. With ``eligible_col`` the number of active
+    members is added too (0 when nobody is).
     """
     days = left.where(F.col(day_col).isNotNull()).select(F.col(day_col).alias("_day")).distinct()
-    pool = materialize(eligible_pool(days, periods, "_day", member_col, start_col, end_col), "active_pool")
-    pool_rows = pool.count()
-    sizes = pool.groupBy("_day").agg(F.max("_eligible").alias("_eligible"))
-    # At most one row per distinct day that has staff, and no more rows than the pool.
-    if pool_rows <= broadcast_rows:
-        sizes = F.broadcast(sizes)
-    with_size = left.join(sizes, left[day_col] == sizes["_day"], "left").drop("_day")
-    slot = draw_slot(seed, salt, key_col, F.col("_eligible"))
-    right = pool.select(
-        F.col("_day").alias("_pick_day"), F.col("_slot").alias("_pool_slot"), F.col(member_col).alias(out_col)
-    )
-    if pool_rows <= broadcast_rows:
-        right = F.broadcast(right)
-    cond = (F.col(day_col) == F.col("_pick_day")) & (F.col("_pick_slot") == F.col("_pool_slot"))
-    picked = (
-        with_size.withColumn("_pick_slot", slot)
-        .join(right, cond, "left")
-        .drop("_pick_slot", "_pool_slot", "_pick_day")
-    )
+    pool, per_day = duty_pool(days, periods, member_col, start_col, end_col)
+    # One row per day, which the calendar bounds.
+    sized = left.join(F.broadcast(per_day), left[day_col] == per_day["_day"], "left").drop("_day")
+    sized = sized.withColumn("_slot", draw_slot(seed, salt, key_col, F.col("_eligible")))
+    run = F.get(F.filter("_runs", lambda r: F.col("_slot") <= r["before"] + r["size"]), F.lit(0))
+    placed = sized.withColumn("_run", F.when(F.col("_slot").isNotNull(), run))
+    placed = placed.withColumn("_place", F.col("_run.start") + F.col("_slot") - F.col("_run.before") - 1)
+    picked = placed.join(pool.withColumnRenamed(member_col, out_col), "_place", "left")
     if eligible_col:
         picked = picked.withColumn(eligible_col, F.coalesce(F.col("_eligible"), F.lit(0)).cast("bigint"))
-    return picked.drop("_eligible")
+    return picked.drop("_place", "_slot", "_run", "_runs", "_eligible")

@@ -83,7 +83,6 @@ def draw_deal_links(
         pool,
         "_slot",
         {"_lead_id": "lead_id"},
-        qualified_count,
     )
     with_type = with_lead.withColumn("_type_id", draw_slot(seed, "deal.type_id", key, service_count))
     return pick_active(

@@ -10,7 +10,7 @@ from crmhouse.functions.temporal import parse_timestamp_text
 from crmhouse.functions.text import is_missing_or_marker
 from crmhouse.operators.dedupe import latest_per_key
 from crmhouse.operators.numbering import number_rows
-from crmhouse.operators.picking import eligible_pool
+from crmhouse.operators.picking import duty_pool
 from crmhouse.plans.deal import current_deals, staff_periods
 from crmhouse.session import materialize
 
@@ -84,23 +84,30 @@ def resequence_employee_keys(crm_employee: DataFrame) -> DataFrame:
     return numbered.select("old_id", "new_id", "date_start", "date_end", "last_name", "second_name")
 
 
-# Largest sample taken as a top-n; Spark's top-n keeps an n-slot buffer in every task.
-TOP_N_SAMPLE_MAX = 100_000
+# Hashes are 60 bits long; deals are counted by the first 16.
+_SAMPLE_SHIFT = 44
 
 
 def random_deal_sample(crm_deal: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly min(n, m) of the m current deals, every subset equally likely.
 
     The keyed hash of (seed, deal_id) is a random permutation of the deals that does not
-    depend on partitioning; the n smallest form the sample. Small samples are a top-n merged
-    across partitions; larger ones number the permutation and keep positions up to n.
+    depend on partitioning; the n smallest form the sample. Deals are counted by the leading bits
+    of the hash, groups below the cut are kept whole, and only the group at the cut is ranked.
     """
     current = latest_per_key(crm_deal.select(*DEAL_STATE_COLUMNS), "deal_id", "extracted_at")
-    ranked = current.withColumn("_rank", draw_hash(seed, "deal.sample", F.col("deal_id")))
-    if n <= TOP_N_SAMPLE_MAX:
-        return ranked.orderBy("_rank", "deal_id").limit(n).select(*DEAL_STATE_COLUMNS)
-    numbered = number_rows(ranked, ["_rank", "deal_id"], "_position")
-    return numbered.where(F.col("_position") <= n).select(*DEAL_STATE_COLUMNS)
+    ranked = materialize(current.withColumn("_rank", draw_hash(seed, "deal.sample", F.col("deal_id"))), "ranked_deals")
+    group = F.shiftright("_rank", _SAMPLE_SHIFT)
+    taken, cut, rest = 0, -1, 0
+    for cut, size in sorted(tuple(row) for row in ranked.groupBy(group.alias("_group")).count().collect()):
+        if taken + size > n:
+            rest = n - taken
+            break
+        taken += size
+    else:
+        cut += 1
+    at_cut = ranked.where(group == cut).orderBy("_rank", "deal_id").limit(rest)
+    return ranked.where(group < cut).unionByName(at_cut).select(*DEAL_STATE_COLUMNS)
 
 
 def approx_distinct_deals_by_month(crm_deal: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -120,8 +127,8 @@ def _deal_days(crm_deal: DataFrame) -> DataFrame:
 
 def _staff_per_day(deal_days: DataFrame, employee: DataFrame) -> DataFrame:
     days = deal_days.select(F.col("created_day").alias("_day")).distinct()
-    pool = eligible_pool(days, staff_periods(employee), "_day")
-    return pool.groupBy(F.col("_day").alias("created_day")).agg(F.max("_eligible").alias("eligible"))
+    _, per_day = duty_pool(days, staff_periods(employee), "member", "start_day", "end_day")
+    return per_day.select(F.col("_day").alias("created_day"), F.col("_eligible").alias("eligible"))
 
 
 def eligible_staff_per_deal(crm_deal: DataFrame, employee: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from crmhouse.plans import employee as employee_plan
 from crmhouse.plans import lead as lead_plan
 from crmhouse.plans.common import Built
 from crmhouse.sources import fs
-from crmhouse.sources.extracts import EXTRACT_SCHEMAS, extract_path, read_extracts
+from crmhouse.sources.extracts import EXTRACT_SCHEMAS, extract_path, read_extract
 from crmhouse.sources.store import WAREHOUSE_TABLES, WarehouseStore
 
 # Tables stored in a sort order, for selective reads (Parquet min/max skipping): the non-key
@@ -63,6 +63,21 @@ def code_version() -> str:
     return digest.hexdigest()
 
 
+# The stored tables that each table is built from.
+PARENTS: dict[str, tuple[str, ...]] = {
+    "sales.customers": ("sales.region",),
+    "sales.service_type": ("sales.price",),
+    "prod.employee": ("prod.email", "prod.job"),
+    "sales.lead": ("sales.customers", "sales.source"),
+    "sales.deal": ("sales.lead", "sales.service_type", "prod.employee"),
+}
+
+
+def with_parents(table: str) -> set[str]:
+    """The table and all tables that its load needs."""
+    return {table}.union(*(with_parents(parent) for parent in PARENTS.get(table, ())))
+
+
 # Builds known to be finished and published in this process: (root, build_id).
 _PUBLISHED: set[tuple[str, str]] = set()
 # The build whose tables the session catalog currently names as sales.* and prod.*.
@@ -100,15 +115,11 @@ class WarehouseBuild:
         self.month_labels = tuple(month_labels)
         self.status_labels = dict(status_labels or config.STATUS_LABELS)
         self.strict_tables = tuple(strict_tables)
-        self._extracts = None
         self.build_id = self._build_id()
 
-    @property
-    def extracts(self) -> dict[str, DataFrame]:
-        """The nine extracts, read (and schema-checked) on first use."""
-        if self._extracts is None:
-            self._extracts = read_extracts(self.spark, self.extracts_dir)
-        return self._extracts
+    def extract(self, name: str) -> DataFrame:
+        """An extract, schema-checked; only the tables that need it read it."""
+        return read_extract(self.spark, self.extracts_dir, name)
 
     def _build_id(self) -> str:
         digest = hashlib.sha1()
@@ -152,28 +163,28 @@ class WarehouseBuild:
 
     # -- the twelve steps ---------------------------------------------------------------------
     def _steps(self) -> dict[str, Callable[[], Built]]:
-        x, seed = self.extracts, self.seed
+        x, seed = self.extract, self.seed
         return {
-            "sales.region": lambda: dimensions.build_region(x["crm_region"]),
+            "sales.region": lambda: dimensions.build_region(x("crm_region")),
             "sales.customers": lambda: customers_plan.build_customers(
-                x["crm_contact"], self._count("sales.region"), seed, self.as_of
+                x("crm_contact"), self._count("sales.region"), seed, self.as_of
             ),
-            "prod.email": lambda: dimensions.build_email(x["crm_email"]),
-            "prod.job": lambda: dimensions.build_job(x["crm_work_position"]),
+            "prod.email": lambda: dimensions.build_email(x("crm_email")),
+            "prod.job": lambda: dimensions.build_job(x("crm_work_position")),
             "sales.price": lambda: dimensions.build_price(self.spark, seed),
             "sales.service_type": lambda: dimensions.build_service_type(
-                x["crm_product_type"], self._count("sales.price"), seed
+                x("crm_product_type"), self._count("sales.price"), seed
             ),
-            "sales.source": lambda: dimensions.build_source(x["crm_source"]),
+            "sales.source": lambda: dimensions.build_source(x("crm_source")),
             "prod.status": lambda: dimensions.build_status(self.spark, self.status_labels),
             "prod.employee": lambda: employee_plan.build_employee(
-                x["crm_employee"], self.keys("prod.email"), self._count("prod.job"), seed
+                x("crm_employee"), self.keys("prod.email"), self._count("prod.job"), seed
             ),
             "sales.lead": lambda: lead_plan.build_lead(
-                x["crm_lead"], self._count("sales.customers"), self._count("sales.source"), seed
+                x("crm_lead"), self._count("sales.customers"), self._count("sales.source"), seed
             ),
             "sales.deal": lambda: deal_plan.build_deal(
-                x["crm_deal"],
+                x("crm_deal"),
                 self.table("sales.lead"),
                 self._count("sales.service_type"),
                 self.table("prod.employee"),
@@ -198,6 +209,7 @@ class WarehouseBuild:
         wanted = set(only) if only is not None else set(WAREHOUSE_TABLES)
         key = (self.store.root, self.build_id)
         if key in _PUBLISHED:
+            self._check_strict(publish)
             if publish and _REGISTERED[0] != key:
                 self.store.register(self.build_id)
                 _REGISTERED[0] = key
@@ -209,13 +221,16 @@ class WarehouseBuild:
                 self._save(qualified, steps[qualified]())
                 log.info("built %s in %.1fs", qualified, time.monotonic() - started)
         if publish and all(self.is_finished(t) for t in WAREHOUSE_TABLES):
-            refused = [t for t in self.strict_tables if self.rejected(t).limit(1).count()]
-            if refused:
-                raise RejectedRowsError(f"rejected rows in {', '.join(refused)}; nothing was published")
+            self._check_strict(publish)
             self.store.publish(self.build_id)
             _PUBLISHED.add(key)
             _REGISTERED[0] = key
 
+    def _check_strict(self, publish: bool) -> None:
+        refused = [t for t in self.strict_tables if publish and self.rejected(t).limit(1).count()]
+        if refused:
+            raise RejectedRowsError(f"rejected rows in {', '.join(refused)}; nothing was published")
+
     def counts(self) -> DataFrame:
         """Accepted and rejected rows per finished table, in load order."""
         parts = []

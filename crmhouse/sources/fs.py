@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -42,3 +44,30 @@ def finished_children(spark: SparkSession, path: str) -> list[str]:
             if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child + "/_SUCCESS")):
                 out.append(child)
     return sorted(out)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return stream.readUTF()
+    finally:
+        stream.close()
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file and move it into place in one step, over any earlier one."""
+    fs, target = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    fresh = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}")
+    stream = fs.create(fresh, False)
+    stream.writeUTF(text)
+    stream.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(fs.makeQualified(fresh), fs.makeQualified(target), options)

@@ -5,18 +5,22 @@ Layout under a warehouse root::
     builds/<build_id>/tables/<namespace>.<table>     Parquet, the stored rows
     builds/<build_id>/rejected/<namespace>.<table>   rejected candidates with rule names
     builds/<build_id>/keys/<namespace>.<table>       warehouse key -> staging key, where kept
-    current/                                         one JSON row naming the published build
+    current.txt                                      the id of the published build
     staging/<extract>                                raw extracts as delivered
 
-A build writes every table of a build directory first; a part is finished once Spark's job
-commit has written its ``_SUCCESS`` marker, so a build that stops part-way leaves nothing that
-looks finished. Only when every table of the build is finished does the ``current`` pointer
-move, which replaces all tables at once for readers. The session catalog gets external
-tables ``sales.*`` and ``prod.*`` over the published build.
+Every write makes a new version folder inside the table's folder, and readers take the newest one
+that Spark's job commit has marked ``_SUCCESS``. Nothing is overwritten, so jobs may write one
+table at once or read while another writes; equal builds write equal rows. Old versions stay until
+someone deletes them. Only when every table of a build is finished is the pointer file replaced, in
+one step. The session catalog gets external tables ``sales.*`` and ``prod.*`` over that build.
 """
 
 from __future__ import annotations
 
+import threading
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crmhouse.sources import fs
@@ -37,6 +41,9 @@ WAREHOUSE_TABLES: tuple[str, ...] = (
     "prod.calendar_day",
 )
 
+# The session catalog is shared by all threads of the process.
+_CATALOG = threading.Lock()
+
 
 class WarehouseStore:
     """Paths, completion markers and publication of warehouse builds under one root."""
@@ -54,37 +61,39 @@ class WarehouseStore:
 
     # -- parts ---------------------------------------------------------------------------
     def is_finished(self, path: str) -> bool:
-        return fs.exists(self.spark, f"{path}/_SUCCESS")
+        return bool(fs.finished_children(self.spark, path))
 
     def write(self, df: DataFrame, path: str) -> None:
-        df.write.mode("overwrite").parquet(path)
+        """Store ``df`` as the newest version of the table at ``path``."""
+        df.write.parquet(f"{path}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+    def newest(self, path: str) -> str:
+        versions = fs.finished_children(self.spark, path)
+        if not versions:
+            raise FileNotFoundError(f"no finished table under {path}")
+        return versions[-1]
 
     def read(self, path: str) -> DataFrame:
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(self.newest(path))
 
     # -- publication ---------------------------------------------------------------------
     def published_build(self) -> str | None:
-        path = f"{self.root}/current"
-        if not self.is_finished(path):
-            return None
-        row = self.spark.read.json(path).first()
-        return None if row is None else row["build_id"]
+        return fs.read_text(self.spark, f"{self.root}/current.txt")
 
     def publish(self, build_id: str) -> None:
         """Point readers at ``build_id`` and register its tables in the session catalog."""
         if self.published_build() != build_id:
-            pointer = self.spark.createDataFrame([(build_id,)], "build_id string")
-            pointer.coalesce(1).write.mode("overwrite").json(f"{self.root}/current")
+            fs.replace_text(self.spark, f"{self.root}/current.txt", build_id)
         self.register(build_id)
 
     def register(self, build_id: str) -> None:
-        for qualified in WAREHOUSE_TABLES:
-            namespace = qualified.split(".")[0]
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
-            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-            self.spark.catalog.createTable(
-                qualified, path=self.part_path(build_id, "tables", qualified), source="parquet"
-            )
+        with _CATALOG:
+            for qualified in WAREHOUSE_TABLES:
+                namespace = qualified.split(".")[0]
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+                self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+                path = self.newest(self.part_path(build_id, "tables", qualified))
+                self.spark.catalog.createTable(qualified, path=path, source="parquet")
 
     def table(self, qualified: str, build_id: str | None = None) -> DataFrame:
         """A stored table of the published build (or of ``build_id``)."""
