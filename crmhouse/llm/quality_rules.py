@@ -110,11 +110,14 @@ def judge_quality(docs: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLD
         F.try_divide("n_dup_lines", "n_lines").alias("repeated_line_share"),
         F.try_divide("n_stuttered", n).alias("stuttered_word_share"),
     )
-    return measured.withColumn(
-        "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    ).withColumn("failed_rules", failed_rules(thresholds)).withColumn(
-        "kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)
+    judged = (
+        measured.withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
+        .withColumn("failed_rules", failed_rules(thresholds))
+        .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
     )
+    # Besides its use, an observed metric keeps a later filter on the verdict above these projections.
+    # Pushed below them, it would repeat every expression inside every other.
+    return judged.observe("quality_rules", F.count("*").alias("judged"), F.count_if("kept").alias("kept"))
 
 
 def failed_rules(thresholds: tuple[Threshold, ...]) -> Column:

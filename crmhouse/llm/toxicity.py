@@ -117,6 +117,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 5000) -> tupl
 
     If there are more than ``most`` labels, those with the lowest hash of their doc_id are used;
     this bounds what the driver trains on. Null labels and labels without a text are left out.
+    Toxic texts should be the smaller part, as in a corpus: the many clean ones show which words
+    are harmless.
     """
     chosen = labels.filter("label is not null and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     rows = (

@@ -40,6 +40,7 @@ def test_quality_measures_equal_a_plain_count(spark):
     rows = judge_quality(_frame(spark)).select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "kept").collect()
     assert {r[0]: tuple(r[1:6]) for r in rows} == {i: _measures(text) for i, text in enumerate(TEXTS)}
     assert {r[0] for r in rows if r.kept} == {7}
+    assert [r.doc_id for r in judge_quality(_frame(spark)).filter("kept").select("row.doc_id").collect()] == [7]
     assert judge_quality(_frame(spark, [])).count() == 0
 
 
@@ -56,10 +57,10 @@ def test_token_counts_and_ids_equal_the_library(spark):
     assert {r.doc_id: r.n_bytes for r in rows} == {i: len((text or "").encode()) for i, text in enumerate(TEXTS)}
 
 
-def _drawn(seed, extra):
+def _drawn(seed, extra, count=300, every=2):
     draw = np.random.default_rng(seed)
     words = ["".join(draw.choice(list("aeioulmnrst"), 5)) for _ in range(60)]
-    return [" ".join(draw.choice(words, 40).tolist() + [str(draw.choice(extra))] * (i % 2)) for i in range(300)]
+    return [" ".join(draw.choice(words, 40).tolist() + [str(draw.choice(extra))] * (i % every == 1)) for i in range(count)]
 
 
 def test_quality_classifier_on_held_out_texts(spark):
@@ -74,14 +75,14 @@ def test_quality_classifier_on_held_out_texts(spark):
 
 def test_toxicity_finds_unseen_spellings(spark):
     # Mild made-up insults; the held-out spellings occur in no training text.
-    texts = _drawn(2, ["stupidhead", "stupidface"])
-    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, label int")
+    texts = _drawn(2, ["stupidhead", "stupidface"], 1500, 8)
+    labels = spark.createDataFrame([(i, int(i % 8 == 1)) for i in range(1500)], "doc_id long, label int")
     docs = _frame(spark, texts)
     model = toxicity.learn_toxicity(docs, labels)
     unseen = toxicity.score(["stupidheads " + texts[0], "so stupidfaced " + texts[2]], *model)
     clean = toxicity.score([*texts[0:300:2], None, "", "12 !"], *model)
     assert unseen.min() > clean.max() and (clean < 0.5).all()
-    assert toxicity.score_toxicity(docs, model).count() == 300
+    assert toxicity.score_toxicity(docs, model).count() == 1500
 
 
 def test_url_filter(spark):
@@ -90,10 +91,11 @@ def test_url_filter(spark):
         1: "http://www.Example.com/en/1?x", 2: "https://blog.example.com/en/", 3: "http://a.net/es/", 4: "http://a.com", 5: None,
         6: "no url", 7: "http://casinowin.org/x#y", 8: "http://garden.org/", 9: "http://garden.org/", 10: "http://casino-win.org/",
     }
+    urls |= {k: "http://casino-win.org/" for k in range(20, 26)}
     pages = spark.createDataFrame([(k, v, "html") for k, v in [*urls.items(), (8, urls[8])]], "page_id long, url string, host string")
     rows = {r.page_id: r for r in filter_urls(pages).collect()}
     assert (rows[1].host, rows[1].path, rows[1].rule, rows[1].verdict) == ("www.example.com", "/en/1", "www.example.com/en/", "allow")
     assert (rows[2].rule, rows[2].verdict, rows[3].rule, rows[4].rule) == ("example.com/en/", "block", "net/es/", None)
     assert (rows[5].host, rows[5].path, rows[6].host) == ("", "", "") and rows[7].path == "/x"
     assert [rows[k].verdict for k in (7, 10, 8)] == ["block", "block", "allow"]
-    assert filter_urls(pages).count() == 11 and filter_urls(pages.limit(0)).count() == 0
+    assert filter_urls(pages).count() == 17 and filter_urls(pages.limit(0)).count() == 0
