@@ -7,6 +7,7 @@ from crmhouse.jobs import reports
 from crmhouse.jobs.warehouse import build_warehouse, open_build
 from crmhouse.plans.calendar import build_calendar
 from crmhouse.plans.inspection import integrity_check
+from crmhouse.sources.extracts import read_extracts
 from crmhouse.sources.store import WAREHOUSE_TABLES
 from tests.conftest import data_dir
 
@@ -28,7 +29,7 @@ def test_keys_are_gap_free_and_rules_hold(small_build):
 
 def test_counts_cover_every_candidate(spark, small_build):
     counts = {r.table_name: (r.accepted, r.rejected) for r in small_build.counts().collect()}
-    x = small_build.extracts
+    x = read_extracts(spark, small_build.extracts_dir)
     assert sum(counts["sales.region"]) == x["crm_region"].count()
     assert sum(counts["sales.customers"]) == x["crm_contact"].distinct().count()
     assert sum(counts["prod.employee"]) == x["crm_employee"].count()
