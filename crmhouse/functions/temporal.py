@@ -53,3 +53,14 @@ def calendar_week(d: Column, week_start: int = 1) -> Column:
 def to_day(c: str | Column) -> Column:
     """Date part of a timestamp."""
     return (F.col(c) if isinstance(c, str) else c).cast("date")
+
+
+def utc_instant(clock: Column) -> Column:
+    """The instant (to the second) at which a clock in UTC shows ``clock``, a time without zone."""
+    seconds = F.hour(clock) * 3600 + F.minute(clock) * 60 + F.second(clock)
+    return F.timestamp_seconds(F.unix_date(clock.cast("date")).cast("long") * 86400 + seconds)
+
+
+def utc_date(instant: Column) -> Column:
+    """The date in UTC at an instant."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))

@@ -27,8 +27,7 @@ def load_staging(spark: SparkSession, extracts_dir: str, root: str | None = None
     store = WarehouseStore(spark, root or default_root(spark, extracts_dir))
     parts = []
     for name, df in extracts.items():
-        store.write(df, store.staging_path(name))
-        staged = store.read(store.staging_path(name))
+        staged = store.write(df, store.staging_path(name))
         parts.append(staged.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
     return functools.reduce(DataFrame.unionByName, parts)
 
@@ -115,28 +114,27 @@ def number_deals_by_creation(spark: SparkSession, extracts_dir: str) -> DataFram
 
 
 def _rewrite_staging(spark, extracts_dir, root, name: str, df: DataFrame) -> DataFrame:
+    """Replace the staging table ``name`` with ``df``."""
     store = WarehouseStore(spark, root or default_root(spark, extracts_dir))
-    path = store.staging_path(name)
-    store.write(df, path)
-    return store.read(path)
+    return store.write(df, store.staging_path(name))
 
 
 def resequence_deal_keys(spark: SparkSession, extracts_dir: str, root: str | None = None) -> DataFrame:
-    """Deal keys renumbered 1..n by creation time; the rekeyed staging table is written."""
+    """Deal keys renumbered 1..n by creation time; the staging table is rewritten with the new keys."""
     out = extract_reports.resequence_deal_keys(read_extract(spark, extracts_dir, "crm_deal"))
-    return _rewrite_staging(spark, extracts_dir, root, "crm_deal_rekeyed", out)
+    return _rewrite_staging(spark, extracts_dir, root, "crm_deal", out)
 
 
 def resequence_lead_keys(spark: SparkSession, extracts_dir: str, root: str | None = None) -> DataFrame:
-    """Lead keys renumbered 1..n by creation time; the rekeyed staging table is written."""
+    """Lead keys renumbered 1..n by creation time; the staging table is rewritten with the new keys."""
     out = extract_reports.resequence_lead_keys(read_extract(spark, extracts_dir, "crm_lead"))
-    return _rewrite_staging(spark, extracts_dir, root, "crm_lead_rekeyed", out)
+    return _rewrite_staging(spark, extracts_dir, root, "crm_lead", out)
 
 
 def resequence_employee_keys(spark: SparkSession, extracts_dir: str, root: str | None = None) -> DataFrame:
-    """Staff keys renumbered 1..n by employment start; the rekeyed staging table is written."""
+    """Staff keys renumbered 1..n by employment start; the staging table is rewritten with the new keys."""
     out = extract_reports.resequence_employee_keys(read_extract(spark, extracts_dir, "crm_employee"))
-    return _rewrite_staging(spark, extracts_dir, root, "crm_employee_rekeyed", out)
+    return _rewrite_staging(spark, extracts_dir, root, "crm_employee", out)
 
 
 def random_deal_sample(spark: SparkSession, extracts_dir: str, n: int = 1000, seed: int = SEED) -> DataFrame:

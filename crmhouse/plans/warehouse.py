@@ -85,6 +85,12 @@ _REGISTERED: list[tuple[str, str] | None] = [None]
 log = logging.getLogger(__name__)
 
 
+def name_maintained_table(store: WarehouseStore, qualified: str, columns: list[str] | None = None) -> None:
+    """Let the catalog name a maintained table; the next job on a published build names the build's again."""
+    store.register_maintained(qualified, columns)
+    _REGISTERED[0] = None
+
+
 class RejectedRowsError(ValueError):
     """A table that must load whole has rejected rows; nothing was published."""
 

@@ -46,6 +46,12 @@ def finished_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """All sub-folders of ``path``, sorted by name."""
+    fs, hpath = _fs_and_path(spark, path)
+    return sorted(st.getPath().toString() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or None if there is none."""
     fs, hpath = _fs_and_path(spark, path)

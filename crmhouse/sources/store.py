@@ -7,12 +7,15 @@ Layout under a warehouse root::
     builds/<build_id>/keys/<namespace>.<table>       warehouse key -> staging key, where kept
     current.txt                                      the id of the published build
     staging/<extract>                                raw extracts as delivered
+    maintained/<namespace>.<table>                   tables that maintenance jobs append to, merge into or reload
 
 Every write makes a new version folder inside the table's folder, and readers take the newest one
 that Spark's job commit has marked ``_SUCCESS``. Nothing is overwritten, so jobs may write one
 table at once or read while another writes; equal builds write equal rows. Old versions stay until
 someone deletes them. Only when every table of a build is finished is the pointer file replaced, in
-one step. The session catalog gets external tables ``sales.*`` and ``prod.*`` over that build.
+one step. The session catalog gets external tables ``sales.*`` and ``prod.*`` over that build; a
+maintenance job points the name of its table at the maintained rows, until a build is published or
+used again.
 """
 
 from __future__ import annotations
@@ -59,13 +62,18 @@ class WarehouseStore:
     def staging_path(self, name: str) -> str:
         return f"{self.root}/staging/{name}"
 
+    def maintained_path(self, table: str) -> str:
+        return f"{self.root}/maintained/{table}"
+
     # -- parts ---------------------------------------------------------------------------
     def is_finished(self, path: str) -> bool:
         return bool(fs.finished_children(self.spark, path))
 
-    def write(self, df: DataFrame, path: str) -> None:
-        """Store ``df`` as the newest version of the table at ``path``."""
-        df.write.parquet(f"{path}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    def write(self, df: DataFrame, path: str) -> DataFrame:
+        """Store ``df`` as the newest version of the table at ``path``, and return the stored rows."""
+        version = f"{path}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(version)
+        return self.spark.read.parquet(version)
 
     def newest(self, path: str) -> str:
         versions = fs.finished_children(self.spark, path)
@@ -76,6 +84,10 @@ class WarehouseStore:
     def read(self, path: str) -> DataFrame:
         return self.spark.read.parquet(self.newest(path))
 
+    def read_appended(self, path: str) -> DataFrame:
+        """The rows of all finished versions, for a table whose every write adds rows."""
+        return self.spark.read.parquet(*fs.finished_children(self.spark, path))
+
     # -- publication ---------------------------------------------------------------------
     def published_build(self) -> str | None:
         return fs.read_text(self.spark, f"{self.root}/current.txt")
@@ -95,6 +107,18 @@ class WarehouseStore:
                 path = self.newest(self.part_path(build_id, "tables", qualified))
                 self.spark.catalog.createTable(qualified, path=path, source="parquet")
 
+    def register_maintained(self, qualified: str, columns: list[str] | None = None) -> None:
+        """Point the catalog's name at the maintained table: its newest version, or with ``columns`` all versions."""
+        path = self.maintained_path(qualified)
+        with _CATALOG:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified.split('.')[0]}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            if columns:
+                schema = self.read_appended(path).select(*columns).schema
+                self.spark.catalog.createTable(qualified, path=path, source="parquet", schema=schema, recursiveFileLookup="true")
+            else:
+                self.spark.catalog.createTable(qualified, path=self.newest(path), source="parquet")
+
     def table(self, qualified: str, build_id: str | None = None) -> DataFrame:
         """A stored table of the published build (or of ``build_id``)."""
         build_id = build_id or self.published_build()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmhouse.functions.temporal import parse_timestamp_text
+from crmhouse.functions.temporal import parse_timestamp_text, utc_date, utc_instant
 from crmhouse.streaming.sources import extract_stream, run_until_caught_up
 
 CONTACT_COLUMNS = ["src_key", "date_create", "first_name", "last_name", "second_name"]
@@ -16,17 +16,18 @@ def deal_counts_with_watermark(stream: DataFrame, delay: str = "7 days") -> Data
 
     Event time is the parsed creation time. Rows whose creation lies more than ``delay``
     behind the latest creation seen are dropped by the watermark, and a day's count is emitted
-    once the watermark passes the day, so state stays bounded.
+    once the watermark passes the day, so state stays bounded. Days within ``delay`` of the newest
+    creation are therefore not delivered yet. Days don't depend on the session's time zone.
     """
     created = stream.select("deal_id", parse_timestamp_text("date_create").alias("created_ts"))
     return (
         created.where(F.col("created_ts").isNotNull())
-        .withColumn("created_ts", F.col("created_ts").cast("timestamp"))
+        .withColumn("created_ts", utc_instant(F.col("created_ts")))
         .withWatermark("created_ts", delay)
         .dropDuplicatesWithinWatermark(["deal_id"])
         .groupBy(F.window("created_ts", "1 day"))
         .agg(F.count(F.lit(1)).alias("deals"))
-        .select(F.col("window.start").cast("date").alias("created_on"), "deals")
+        .select(utc_date(F.col("window.start")).alias("created_on"), "deals")
     )
 
 

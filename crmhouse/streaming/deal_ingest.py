@@ -2,15 +2,14 @@
 
 Per micro-batch the newest row of every arriving deal is merged into the current-state table,
 newer extraction wins, so late and out-of-order arrivals update their deal and older arrivals
-never overwrite newer state. The state table is partitioned into hash buckets of deal_id and a
-micro-batch rewrites only the buckets it touches (dynamic partition overwrite), so the cost of
-a micro-batch follows its size, not the table's.
+never overwrite newer state. The state table is partitioned into hash buckets of deal_id. A
+micro-batch writes new versions of the buckets it touches beside the old ones, and readers take
+each bucket's newest finished version.
 
 The daily counts table (one row per creation day, so bounded by the calendar) is updated from
 the change of each touched deal: -1 on the day of its old state, +1 on the day of its new one.
-Counts are versioned by micro-batch id and computed against the state before the batch; a
-replayed batch reuses a finished count version, and the state merge is idempotent, so a
-restart at any point gives the same tables.
+A micro-batch reads only what earlier ones finished and overwrites nothing, so one that is cut off
+at any point and repeated gives the same tables. Old versions stay until someone deletes them.
 """
 
 from __future__ import annotations
@@ -22,9 +21,10 @@ from crmhouse.functions.temporal import parse_timestamp_text
 from crmhouse.operators.dedupe import latest_per_key
 from crmhouse.session import materialize
 from crmhouse.sources import fs
-from crmhouse.streaming.sources import extract_stream, run_until_caught_up
+from crmhouse.streaming.sources import batch_folders, extract_stream, new_batch_folder, run_until_caught_up
 
 STATE_COLUMNS = ["deal_id", "date_create", "date_close", "extracted_at"]
+STATE_SCHEMA = "deal_id bigint, date_create string, date_close string, extracted_at timestamp_ntz"
 DEFAULT_BUCKETS = 64
 
 
@@ -42,74 +42,62 @@ class DealIngest:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("deal_id"), F.lit(self.buckets)).cast("int")
 
+    def _state(self, below: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """Current deals before micro-batch ``below``: of each bucket, the newest version."""
+        newest: dict[int, str] = {}
+        for version in reversed(batch_folders(self.spark, self.state_path, below).values()):
+            for folder in fs.folders(self.spark, version):
+                newest.setdefault(int(folder.rsplit("=", 1)[1]), folder)
+            if len(newest) == self.buckets:
+                break
+        paths = [folder for bucket, folder in newest.items() if buckets is None or bucket in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        return self.spark.read.schema(STATE_SCHEMA).parquet(*paths)
+
     def current_state(self) -> DataFrame:
-        if not fs.exists(self.spark, self.state_path):
-            return self.spark.createDataFrame([], "deal_id bigint, date_create string, date_close string, extracted_at timestamp_ntz")
-        return self.spark.read.parquet(self.state_path).select(*STATE_COLUMNS)
-
-    def _count_versions(self) -> list[tuple[int, str]]:
-        out = []
-        for child in fs.finished_children(self.spark, self.counts_path):
-            name = child.rstrip("/").rsplit("/", 1)[-1]
-            if name.startswith("batch="):
-                out.append((int(name.split("=", 1)[1]), child))
-        return sorted(out)
-
-    def daily_counts(self) -> DataFrame:
-        versions = self._count_versions()
+        return self._state()
+
+    def daily_counts(self, below: int | None = None) -> DataFrame:
+        versions = [*batch_folders(self.spark, self.counts_path, below).values()]
         if not versions:
             return self.spark.createDataFrame([], "created_on date, deals bigint")
-        return self.spark.read.parquet(versions[-1][1])
+        return self.spark.read.parquet(versions[-1])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id in batch_folders(self.spark, self.state_path):
+            return  # finished before a restart
         incoming = latest_per_key(batch.select(*STATE_COLUMNS), "deal_id", "extracted_at").withColumn("bucket", self._bucket())
         incoming = materialize(incoming, "deal_batch")
         touched = [r[0] for r in incoming.select("bucket").distinct().collect()]  # at most `buckets` values
         if not touched:
             return
-        has_state = fs.exists(self.spark, self.state_path)
-        existing = (
-            self.spark.read.parquet(self.state_path).where(F.col("bucket").isin(touched))
-            if has_state
-            else incoming.limit(0)
-        )
-        self._update_counts(existing, incoming, batch_id)
+        existing = self._state(batch_id, touched).withColumn("bucket", self._bucket())
+        counts = self._new_counts(existing, incoming, batch_id)
+        counts.coalesce(1).write.parquet(new_batch_folder(self.counts_path, batch_id))
         merged = latest_per_key(existing.unionByName(incoming), "deal_id", "extracted_at")
-        merged = materialize(merged, "deal_state")
-        (
-            merged.write.mode("overwrite" if has_state else "errorifexists")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.state_path)
-        )
+        # The state goes last: a micro-batch is finished only when both are stored.
+        merged.repartition("bucket").write.partitionBy("bucket").parquet(new_batch_folder(self.state_path, batch_id))
 
-    def _update_counts(self, existing: DataFrame, incoming: DataFrame, batch_id: int) -> None:
-        version_path = f"{self.counts_path}/batch={batch_id}"
-        if any(v == batch_id for v, _ in self._count_versions()):
-            return  # counted already before a replay
+    def _new_counts(self, existing: DataFrame, incoming: DataFrame, batch_id: int) -> DataFrame:
         old = existing.select("deal_id", F.col("extracted_at").alias("_old_at"), F.col("date_create").alias("_old_create"))
         changed = incoming.join(old, "deal_id", "left").where(
             F.col("_old_at").isNull() | (F.col("extracted_at") > F.col("_old_at"))
         )
+
         def day(c: str) -> F.Column:
             return parse_timestamp_text(c).cast("date")
 
         deltas = changed.where(F.col("_old_at").isNotNull()).select(day("_old_create").alias("created_on"), F.lit(-1).alias("d")).unionByName(
             changed.select(day("date_create").alias("created_on"), F.lit(1).alias("d"))
         ).where(F.col("created_on").isNotNull())
-        earlier = [p for v, p in self._count_versions() if v < batch_id]
-        base = (
-            self.spark.read.parquet(earlier[-1]).select("created_on", F.col("deals").alias("d"))
-            if earlier
-            else deltas.limit(0)
-        )
-        counts = (
+        base = self.daily_counts(batch_id).select("created_on", F.col("deals").alias("d"))
+        return (
             base.unionByName(deltas)
             .groupBy("created_on")
             .agg(F.sum("d").cast("bigint").alias("deals"))
             .where(F.col("deals") > 0)
         )
-        counts.coalesce(1).write.mode("overwrite").parquet(version_path)
 
 
 def run_deal_ingest(

@@ -5,24 +5,19 @@ same lead change nothing. New leads take keys continuing from the largest stored
 of extraction time, then staging key. Customer and source are drawn as in the batch lead load,
 from the stored customers and sources.
 
-Every micro-batch writes its rows to its own folder ``batch=<id>`` (keys and rows); the table
-is the union of committed batch folders and the staging keys in them are the record of what is
-loaded. A replayed micro-batch overwrites its own folder after looking only at earlier batches,
-so restarts neither skip nor repeat a lead.
+Every micro-batch writes its rows and their staging keys to a folder of its own; the table is made
+of the finished ones, and the staging keys in them are the record of what is loaded. A repeated
+micro-batch looks only at earlier ones, so restarts neither skip nor repeat a lead.
 """
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmhouse.operators.numbering import number_rows
 from crmhouse.plans.lead import LEAD_COLUMNS, lead_rows
-from crmhouse.session import materialize
-from crmhouse.sources import fs
-from crmhouse.streaming.sources import extract_stream, run_until_caught_up
+from crmhouse.streaming.sources import batch_folders, extract_stream, new_batch_folder, run_until_caught_up
 
 EMPTY_SCHEMA = (
     "lead_id bigint, date_create timestamp_ntz, customer_id bigint, status_id bigint, source_id bigint, src_lead_id bigint"
@@ -37,25 +32,19 @@ class LeadIngest:
         self.checkpoint = f"{self.output_dir}/_checkpoint"
         self.customer_count, self.source_count, self.seed = customer_count, source_count, seed
 
-    def _batches(self, below: int | None = None) -> list[str]:
-        out = []
-        for child in fs.finished_children(self.spark, self.table_path):
-            bid = int(child.rstrip("/").rsplit("=", 1)[-1])
-            if below is None or bid < below:
-                out.append(child)
-        return out
-
     def stored(self, below: int | None = None) -> DataFrame:
-        """Stored leads with their staging key (committed batches, optionally before ``below``)."""
-        parts = [self.spark.read.parquet(p) for p in self._batches(below)]
-        if not parts:
+        """Stored leads with their staging key (finished batches, optionally before ``below``)."""
+        folders = batch_folders(self.spark, self.table_path, below).values()
+        if not folders:
             return self.spark.createDataFrame([], EMPTY_SCHEMA)
-        return functools.reduce(DataFrame.unionByName, parts)
+        return self.spark.read.schema(EMPTY_SCHEMA).parquet(*folders)
 
     def table(self) -> DataFrame:
         return self.stored().select(*LEAD_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id in batch_folders(self.spark, self.table_path):
+            return  # finished before a restart
         earlier = self.stored(below=batch_id)
         firsts = (
             batch.where(F.col("date_create").isNotNull())
@@ -68,7 +57,7 @@ class LeadIngest:
         top = earlier.agg(F.max("lead_id")).first()[0] or 0
         numbered = number_rows(drawn, ["extracted_at", "_src_id"], "lead_id", start=top + 1)
         out = numbered.select(*LEAD_COLUMNS, F.col("_src_id").alias("src_lead_id"))
-        materialize(out, "lead_batch").write.mode("overwrite").parquet(f"{self.table_path}/batch={batch_id}")
+        out.write.parquet(new_batch_folder(self.table_path, batch_id))
 
 
 def run_lead_ingest(

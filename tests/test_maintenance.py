@@ -8,16 +8,32 @@ from crmhouse.plans.calendar import build_calendar
 from tests.conftest import data_dir
 
 
-def test_append_new_contacts_continues_keys_and_is_rerunnable(spark, tmp_root, small_build):
-    folder, root = data_dir("sf0.001"), os.path.join(tmp_root, "small")
-    appended = maintenance.append_new_contacts(spark, folder, root=root, cutoff="2024-01-01").collect()
-    assert appended and all(r.date_create >= "2024-01-01" for r in appended)
-    ids = sorted(r.id for r in appended)
-    assert ids == list(range(ids[0], ids[0] + len(ids)))
-    again = maintenance.append_new_contacts(spark, folder, root=root, cutoff="2024-01-01").collect()
-    assert sorted(again) == sorted(appended)
-    ordered = sorted(appended, key=lambda r: r.id)
-    assert [r.date_create for r in ordered] == sorted(r.date_create for r in ordered)
+def test_append_new_contacts_continues_the_stored_table(spark, tmp_root):
+    folder, root = data_dir("sf0.001"), os.path.join(tmp_root, "appended")
+    earlier = maintenance.append_new_contacts(spark, folder, root=root, cutoff="2025-01-01").collect()
+    stored = spark.table("sales.customers").collect()
+    assert earlier and all(r.date_create >= "2025-01-01" for r in earlier)
+    ids = sorted(r.id for r in stored)
+    assert ids == list(range(1, len(ids) + 1))
+    assert min(r.id for r in earlier) == len(stored) - len(earlier) + 1
+    assert [r.date_create for r in sorted(earlier, key=lambda r: r.id)] == sorted(r.date_create for r in earlier)
+    again = maintenance.append_new_contacts(spark, folder, root=root, cutoff="2025-01-01").collect()
+    assert sorted(again) == sorted(earlier)
+    assert sorted(spark.table("sales.customers").collect()) == sorted(stored)
+
+
+def test_append_takes_only_new_contacts_of_a_later_extract(spark, tmp_root, tmp_path):
+    root = os.path.join(tmp_root, "later")
+    contacts = spark.read.parquet(f"{data_dir('sf0.001')}/crm_contact.parquet")
+    os.symlink(f"{data_dir('sf0.001')}/crm_region.parquet", tmp_path / "crm_region.parquet")
+    contacts.where("date_create < '2025-01-01'").write.parquet(str(tmp_path / "crm_contact.parquet"))
+    maintenance.append_new_contacts(spark, str(tmp_path), root=root)
+    before = spark.table("sales.customers").collect()
+    contacts.write.mode("overwrite").parquet(str(tmp_path / "crm_contact.parquet"))
+    maintenance.append_new_contacts(spark, str(tmp_path), root=root)
+    after = spark.table("sales.customers").collect()
+    assert set(before) < set(after)
+    assert all(r.date_create >= "2025-01-01" and r.id > len(before) for r in set(after) - set(before))
 
 
 def test_merge_deal_updates_is_idempotent_and_keeps_links(spark, tmp_root, small_build):
@@ -30,6 +46,9 @@ def test_merge_deal_updates_is_idempotent_and_keeps_links(spark, tmp_root, small
     assert all((r.status_id == 4) == (r.date_close is None) for r in rows)
     second = maintenance.merge_deal_updates(spark, folder, root=root, cutoff=dt.datetime(2025, 1, 1)).collect()
     assert sorted(second) == sorted(rows)
+    assert spark.table("sales.deal").count() == len(rows)
+    before = spark.read.parquet(f"{folder}/crm_deal.parquet").where("extracted_at < timestamp_ntz'2025-01-01'")
+    assert before.select("deal_id").distinct().count() < len(rows)
 
 
 def test_reload_price_and_services_restarts_keys(spark, tmp_root, small_build):
@@ -38,6 +57,8 @@ def test_reload_price_and_services_restarts_keys(spark, tmp_root, small_build):
     reloaded = maintenance.reload_price_and_services(spark, folder, root=root, seed=42)
     assert reloaded.exceptAll(small_build.table("sales.service_type")).count() == 0
     assert small_build.table("sales.service_type").exceptAll(reloaded).count() == 0
+    assert spark.table("sales.service_type").exceptAll(reloaded).count() == 0
+    assert spark.table("sales.price").count() == 10
     assert reloaded.agg(F.max("price_id")).first()[0] <= 10
 
 
@@ -46,5 +67,6 @@ def test_refresh_calendar_replaces_every_row(spark, tmp_root):
     maintenance.refresh_calendar(spark, folder, root=root, as_of=dt.date(2023, 3, 5))
     later = maintenance.refresh_calendar(spark, folder, root=root, as_of=dt.date(2026, 8, 15))
     want = build_calendar(spark, dt.date(2026, 8, 15))
+    assert spark.table("prod.calendar_day").count() == 2435
     assert later.count() == 2435
     assert later.exceptAll(want).count() == 0 and want.exceptAll(later).count() == 0
