@@ -18,8 +18,8 @@ def latest_per_key(
 
     Rows equal in key and ``order_col`` must be equal in full (they are copies), so the
     choice is unique. With ``versions_col`` the number of distinct rows of the key is added,
-    exact repeats counted once. Both steps aggregate partially before the shuffle, so a key holding a large share of the rows does not land
-    whole in one task.
+    exact repeats counted once. Both steps aggregate partially before the shuffle, so a key
+    holding a large share of the rows does not land whole in one task.
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = df.columns
