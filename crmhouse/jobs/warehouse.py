@@ -52,9 +52,10 @@ def ensure_table(
     root: str | None = None,
     seed: int = config.DEFAULT_SEED,
     as_of: dt.date = config.DEFAULT_AS_OF,
+    **params,
 ) -> DataFrame:
     """The stored rows of one table, building it and the tables it needs if they are missing."""
-    build = open_build(spark, extracts_dir, root, seed, as_of)
+    build = open_build(spark, extracts_dir, root, seed, as_of, **params)
     build.ensure(only=with_parents(table))
     return build.table(table)
 
@@ -65,9 +66,13 @@ def build_warehouse(
     root: str | None = None,
     seed: int = config.DEFAULT_SEED,
     as_of: dt.date = config.DEFAULT_AS_OF,
+    **params,
 ) -> DataFrame:
-    """Build all twelve tables, parents first, and report accepted and rejected rows per table."""
-    return open_build(spark, extracts_dir, root, seed, as_of).run()
+    """Build all twelve tables, parents first, and report accepted and rejected rows per table.
+
+    ``params`` are the options of ``WarehouseBuild``, such as ``week_start`` or ``strict_tables``.
+    """
+    return open_build(spark, extracts_dir, root, seed, as_of, **params).run()
 
 
 def resume_warehouse_build(
@@ -76,12 +81,13 @@ def resume_warehouse_build(
     root: str | None = None,
     seed: int = config.DEFAULT_SEED,
     as_of: dt.date = config.DEFAULT_AS_OF,
+    **params,
 ) -> DataFrame:
     """Finish a build that stopped part-way: finished tables are kept, the rest rebuilt.
 
     Unfinished parts (no commit marker) are ignored; the result equals one uninterrupted run, and running it again after success changes nothing.
     """
-    return open_build(spark, extracts_dir, root, seed, as_of).run()
+    return open_build(spark, extracts_dir, root, seed, as_of, **params).run()
 
 
 def _stored(qualified, spark, extracts_dir, root, seed, as_of) -> DataFrame:

@@ -36,9 +36,9 @@ def parse_deals(deals: DataFrame, null_is_open: bool = True) -> DataFrame:
     ).withColumn("close_open", F.coalesce(F.col("close_open"), F.lit(False)))
 
 
-def current_deals(crm_deal: DataFrame) -> DataFrame:
+def current_deals(crm_deal: DataFrame, null_is_open: bool = True) -> DataFrame:
     """The latest row per staging deal_id (greatest extracted_at), parsed."""
-    return parse_deals(latest_per_key(crm_deal, "deal_id", "extracted_at"))
+    return parse_deals(latest_per_key(crm_deal, "deal_id", "extracted_at"), null_is_open)
 
 
 def staff_periods(employee: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def deal_table(accepted: DataFrame, start: int = 1) -> DataFrame:
 
 
 def build_deal(
-    crm_deal: DataFrame, lead: DataFrame, service_count: int, employee: DataFrame, seed: int
+    crm_deal: DataFrame, lead: DataFrame, service_count: int, employee: DataFrame, seed: int, null_is_open: bool = True
 ) -> Built:
     """Deals: latest row per staging deal_id, parsed, with drawn lead, service and employee.
 
@@ -115,7 +115,7 @@ def build_deal(
     """
     # The current deals feed both the distinct creation days and the pick joins: cut once so
     # the latest-row aggregation over the whole extract runs a single time.
-    current = materialize(current_deals(crm_deal), "current_deals")
+    current = materialize(current_deals(crm_deal, null_is_open), "current_deals")
     linked = draw_deal_links(current, lead, service_count, employee, seed)
     flagged = materialize(split_by_rules(linked, deal_rules()), "deal")
     numbered = deal_table(accepted_rows(flagged))

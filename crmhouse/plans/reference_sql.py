@@ -106,13 +106,21 @@ d_p AS (
          CASE WHEN NOT {missing('date_close')} THEN {parse_sql('date_close')} END AS closed_ts
   FROM d_latest),
 q_pool AS (SELECT row_number() OVER (ORDER BY lead_id) AS slot, lead_id FROM w_lead WHERE status_id = 2),
-on_duty AS (
-  SELECT x.day, e.id AS member,
-         row_number() OVER (PARTITION BY x.day ORDER BY e.id) AS slot,
-         count(*) OVER (PARTITION BY x.day) AS n
-  FROM (SELECT DISTINCT CAST(created_ts AS DATE) AS day FROM d_p WHERE created_ts IS NOT NULL) x
-  JOIN w_employee e
+deal_days AS (SELECT DISTINCT CAST(created_ts AS DATE) AS day FROM d_p WHERE created_ts IS NOT NULL),
+span AS (SELECT min(day) AS first, max(day) - min(day) + 1 AS days FROM deal_days),
+-- Places of a day, and of an employment's start and end, counted in days from the first deal.
+employed AS (
+  SELECT x.day, e.id AS member, x.day - s.first AS place,
+         greatest(CAST(e.date_start AS DATE) - s.first, 0) AS begin_at,
+         least(coalesce(CAST(e.date_end AS DATE) - s.first + 1, s.days), s.days) AS end_at
+  FROM deal_days x CROSS JOIN span s JOIN w_employee e
     ON CAST(e.date_start AS DATE) <= x.day AND (e.date_end IS NULL OR x.day <= CAST(e.date_end AS DATE))),
+-- A day's staff stand in order of the longest calendar block (1, 2, 4... days) around the day that they worked in full.
+on_duty AS (
+  SELECT day, member, count(*) OVER (PARTITION BY day) AS n,
+         row_number() OVER (PARTITION BY day ORDER BY list_max(list_filter([1 << i for i in range(0, 20)],
+           lambda size: place - place % size >= begin_at AND place - place % size + size <= end_at)), member) AS slot
+  FROM employed),
 d_links AS (
   SELECT d.*, q.lead_id AS pick_lead,
          {h('deal.type_id', 'd.deal_id')} % (SELECT count(*) FROM w_service) + 1 AS pick_type,

@@ -30,6 +30,7 @@ from crmhouse.plans import dimensions
 from crmhouse.plans import employee as employee_plan
 from crmhouse.plans import lead as lead_plan
 from crmhouse.plans.common import Built
+from crmhouse.session import scratch_until_stored
 from crmhouse.sources import fs
 from crmhouse.sources.extracts import EXTRACT_SCHEMAS, extract_path, read_extract
 from crmhouse.sources.store import WAREHOUSE_TABLES, WarehouseStore
@@ -99,7 +100,10 @@ class WarehouseBuild:
     """One reproducible build of the warehouse from a folder of extracts.
 
     ``strict_tables`` names tables that must load whole: if any of them has a rejected row,
-    the build stops before publishing, so no stored table is replaced.
+    the build stops before publishing, so no stored table is replaced. ``week_start`` is the first
+    day of the calendar's weeks (1 = Sunday); ``null_is_open`` says whether a deal without a close
+    text is open; ``skip_last`` never draws the last region, price, job, customer or source,
+    unless it is the only one.
     """
 
     def __init__(
@@ -112,6 +116,9 @@ class WarehouseBuild:
         month_labels=config.MONTH_LABELS,
         status_labels=None,
         strict_tables: Iterable[str] = (),
+        week_start: int = 1,
+        null_is_open: bool = True,
+        skip_last: bool = False,
     ):
         self.spark = spark
         self.extracts_dir = extracts_dir
@@ -121,6 +128,7 @@ class WarehouseBuild:
         self.month_labels = tuple(month_labels)
         self.status_labels = dict(status_labels or config.STATUS_LABELS)
         self.strict_tables = tuple(strict_tables)
+        self.week_start, self.null_is_open, self.skip_last = week_start, null_is_open, skip_last
         self.build_id = self._build_id()
 
     def extract(self, name: str) -> DataFrame:
@@ -132,7 +140,7 @@ class WarehouseBuild:
         for name in EXTRACT_SCHEMAS:
             digest.update(fs.file_fingerprint(self.spark, extract_path(self.extracts_dir, name)).encode())
         params = (self.seed, self.as_of.isoformat(), self.month_labels, sorted(self.status_labels.items()))
-        digest.update(repr(params).encode())
+        digest.update(repr((*params, self.week_start, self.null_is_open, self.skip_last)).encode())
         digest.update(code_version().encode())
         return digest.hexdigest()[:20]
 
@@ -156,6 +164,11 @@ class WarehouseBuild:
     def _count(self, qualified: str) -> int:
         return self.table(qualified).count()
 
+    def _drawable(self, qualified: str) -> int:
+        """How many rows of a parent table the loads draw from."""
+        count = self._count(qualified)
+        return count - 1 if self.skip_last and count > 1 else count
+
     def _save(self, qualified: str, built: Built) -> None:
         table = built.table
         sort = SORTED_TABLES.get(qualified)
@@ -173,21 +186,21 @@ class WarehouseBuild:
         return {
             "sales.region": lambda: dimensions.build_region(x("crm_region")),
             "sales.customers": lambda: customers_plan.build_customers(
-                x("crm_contact"), self._count("sales.region"), seed, self.as_of
+                x("crm_contact"), self._drawable("sales.region"), seed, self.as_of
             ),
             "prod.email": lambda: dimensions.build_email(x("crm_email")),
             "prod.job": lambda: dimensions.build_job(x("crm_work_position")),
             "sales.price": lambda: dimensions.build_price(self.spark, seed),
             "sales.service_type": lambda: dimensions.build_service_type(
-                x("crm_product_type"), self._count("sales.price"), seed
+                x("crm_product_type"), self._drawable("sales.price"), seed
             ),
             "sales.source": lambda: dimensions.build_source(x("crm_source")),
             "prod.status": lambda: dimensions.build_status(self.spark, self.status_labels),
             "prod.employee": lambda: employee_plan.build_employee(
-                x("crm_employee"), self.keys("prod.email"), self._count("prod.job"), seed
+                x("crm_employee"), self.keys("prod.email"), self._drawable("prod.job"), seed
             ),
             "sales.lead": lambda: lead_plan.build_lead(
-                x("crm_lead"), self._count("sales.customers"), self._count("sales.source"), seed
+                x("crm_lead"), self._drawable("sales.customers"), self._drawable("sales.source"), seed
             ),
             "sales.deal": lambda: deal_plan.build_deal(
                 x("crm_deal"),
@@ -195,9 +208,10 @@ class WarehouseBuild:
                 self._count("sales.service_type"),
                 self.table("prod.employee"),
                 seed,
+                self.null_is_open,
             ),
             "prod.calendar_day": lambda: Built(
-                calendar_plan.build_calendar(self.spark, self.as_of, month_labels=self.month_labels),
+                calendar_plan.build_calendar(self.spark, self.as_of, month_labels=self.month_labels, week_start=self.week_start),
                 self.spark.createDataFrame([], "table_name string, source_key string, reasons string"),
             ),
         }
@@ -224,7 +238,8 @@ class WarehouseBuild:
         for qualified in WAREHOUSE_TABLES:
             if qualified in wanted and not self.is_finished(qualified):
                 started = time.monotonic()
-                self._save(qualified, steps[qualified]())
+                with scratch_until_stored(self.spark):
+                    self._save(qualified, steps[qualified]())
                 log.info("built %s in %.1fs", qualified, time.monotonic() - started)
         if publish and all(self.is_finished(t) for t in WAREHOUSE_TABLES):
             self._check_strict(publish)

@@ -8,9 +8,17 @@ executors (unlike cached blocks) and lets later stages read it back with exact s
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crmhouse.sources import fs
+
+# Scratch tables written since the innermost ``scratch_until_stored`` block began.
+_WRITTEN: ContextVar[list[str] | None] = ContextVar("written_scratch", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for the session."""
@@ -35,10 +43,28 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     never forces the upstream plan to run again, and every later reader sees the same rows.
     """
     path = new_scratch_path(df.sparkSession, label)
+    if (written := _WRITTEN.get()) is not None:
+        written.append(path)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def scratch_until_stored(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialize`` writes in this block when it ends.
+
+    Results that build on them must be stored, not just planned, inside the block.
+    """
+    written: list[str] = []
+    outer = _WRITTEN.set(written)
+    try:
+        yield
+    finally:
+        _WRITTEN.reset(outer)
+        for path in written:
+            fs.delete_folder(spark, path)
+
+
 def scalar(df: DataFrame):
     """The single value of a one-row, one-column aggregate result."""
     row = df.first()

@@ -32,6 +32,12 @@ def file_fingerprint(spark: SparkSession, path: str) -> str:
     return "\n".join(sorted(parts))
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with its files; for folders that the caller made itself."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def finished_children(spark: SparkSession, path: str) -> list[str]:
     """Sub-folders of ``path`` whose Spark job committed (they hold ``_SUCCESS``), sorted by name."""
     fs, hpath = _fs_and_path(spark, path)

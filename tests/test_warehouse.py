@@ -151,3 +151,46 @@ def test_profile_columns_respect_declared_lengths(spark, tmp_root, small_build):
     types = {(r.table_name, r.column_name): r.data_type for r in rows}
     assert types[("sales.price", "price")] == "decimal(18,0)"
     assert types[("sales.deal", "date_close")] == "timestamp_ntz"
+
+
+def test_options_reach_the_build(spark, tmp_root, small_build):
+    from crmhouse.jobs.warehouse import ensure_warehouse
+
+    root = os.path.join(tmp_root, "options")
+    build = ensure_warehouse(spark, data_dir("sf0.001"), root=root, week_start=2, null_is_open=False, skip_last=True)
+    monday = build.table("prod.calendar_day").where("created_date = date'2024-01-01'").first()
+    assert (monday.weekday, monday.week) == (1, 1)
+    for table, column, parent in (
+        ("sales.customers", "region_id", "sales.region"),
+        ("sales.service_type", "price_id", "sales.price"),
+        ("prod.employee", "job_id", "prod.job"),
+        ("sales.lead", "source_id", "sales.source"),
+    ):
+        assert build.table(table).agg(F.max(column)).first()[0] < build.table(parent).count(), table
+    assert small_build.table("sales.lead").agg(F.max("source_id")).first()[0] == small_build.table("sales.source").count()
+
+
+def test_null_close_text_counts_as_open_unless_told_otherwise(spark):
+    from crmhouse.plans.deal import parse_deals
+
+    deals = spark.createDataFrame([("2024-01-01T00:00:00", None)], "date_create string, date_close string")
+    assert parse_deals(deals).first().close_open
+    assert not parse_deals(deals, null_is_open=False).first().close_open
+
+
+def test_integrity_check_counts_every_orphan_row(spark, small_build):
+    tables = {t: small_build.table(t) for t in WAREHOUSE_TABLES}
+    deals = tables["sales.deal"]
+    lost = deals.where("deal_id <= 3").withColumn("type_id", F.lit(-1).cast("bigint"))
+    tables["sales.deal"] = deals.where("deal_id > 3").unionByName(lost)
+    found = integrity_check(tables).where("violations != 0").collect()
+    assert [(r.table_name, r.rule, r.column_name, r.violations) for r in found] == [("sales.deal", "foreign_key", "type_id", 3)]
+
+
+def test_finished_build_leaves_no_scratch(spark, tmp_root):
+    from crmhouse.session import scratch_root
+
+    scratch = os.path.join(scratch_root(spark).removeprefix("file:"), "crmhouse")
+    before = set(os.listdir(scratch)) if os.path.isdir(scratch) else set()
+    open_build(spark, data_dir("sf0.001"), root=os.path.join(tmp_root, "tidy")).ensure(only={"sales.region", "sales.customers"})
+    assert set(os.listdir(scratch)) <= before
