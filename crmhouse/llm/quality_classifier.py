@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmhouse.llm.texts import byte_kinds, byte_values, grams, hashed_words, mix, slices, text_bytes
+from crmhouse.llm.texts import byte_kinds, byte_values, grams, hashed_words, mix, number_lists, slices, text_bytes
 
 BITS = 20
 REPEATS = 2**BITS
@@ -104,9 +104,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = 6000) -> np.nd
         .join(F.broadcast(chosen.select("doc_id", F.col("label").cast("int").alias("label"))), "doc_id")
         .select("label", "text")
         .mapInArrow(_examples, "label int, at array<int>, value array<float>")
-        .toPandas()
+        .toArrow()
     )
-    return train(list(zip(rows["at"], rows["value"], strict=True)), rows["label"].to_numpy(float))
+    return train(list(zip(number_lists(rows["at"]), number_lists(rows["value"]), strict=True)), rows["label"].to_numpy().astype(float))
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:

@@ -71,6 +71,15 @@ def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch
         at = to
 
 
+def number_lists(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """Each row of a column of number lists, as a view of the column's memory."""
+    rows = []
+    for chunk in column.chunks:
+        numbers, ends = chunk.values.to_numpy(), chunk.offsets.to_numpy()
+        rows += [numbers[start:end] for start, end in zip(ends[:-1], ends[1:], strict=True)]
+    return rows
+
+
 def hashed_words(
     data: np.ndarray, bounds: np.ndarray, kinds: np.ndarray, values: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

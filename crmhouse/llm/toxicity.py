@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmhouse.llm.texts import mix, slices
+from crmhouse.llm.texts import mix, number_lists, slices
 
 BITS = 19
 SIZES = (3, 5, 7)
@@ -126,9 +126,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 5000) -> tupl
         .join(F.broadcast(chosen.select("doc_id", F.col("label").cast("int").alias("label"))), "doc_id")
         .select("label", "text")
         .mapInArrow(_examples, "label int, at array<int>, size array<int>")
-        .toPandas()
+        .toArrow()
     )
-    return train(list(zip(rows["at"], rows["size"], strict=True)), rows["label"].to_numpy(float))
+    return train(list(zip(number_lists(rows["at"]), number_lists(rows["size"]), strict=True)), rows["label"].to_numpy().astype(float))
 
 
 def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
