@@ -3,7 +3,8 @@
 Everything here is a Spark expression. One pattern finds the entities of a text. Each consists of
 parts (a first name, a family name, or an e-mail address, phone, card, IP address or secret as a
 whole), and a part always gets the same surrogate, so mentions of one person still belong
-together. The distinct parts of all texts are checked for surrogates that coincide with each
+together. Names found with a title are also replaced where they stand without one in the same text.
+The distinct parts of all texts are checked for surrogates that coincide with each
 other or with real values; those few are drawn anew until all differ.
 """
 
@@ -16,16 +17,36 @@ from crmhouse.session import materialize
 
 MALE = "Mr Herr Monsieur Señor Sr Господин".split()
 FEMALE = "Mrs Ms Miss Frau Madame Mme Señora Sra Госпожа".split()
-NAME = r"\p{Lu}[\p{L}'-]+"
-TITLED_NAME = rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE)})\.? {NAME}(?: {NAME})?"
+TITLE = rf"(?:{'|'.join(MALE + FEMALE)})\.? "
+#: Hyphens and apostrophes belong to a name only within it, and a genitive 's never does.
+NAME = r"\p{Lu}(?:\p{L}|(?!'s(?!\p{L}))['-](?=\p{L}))+"
+TITLED_NAME = rf"(?<!\p{{L}}){TITLE}{NAME}(?: {NAME})?"
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]+(?:\.[\w-]+)*\.\p{L}{2,}"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\w)"
+GROUPED_PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\w)"
+#: A plus or 00, the country code, and as many digits as the country's numbers have, grouped in any way.
+DIGIT = r"[ ./()-]{0,2}\d"
+WORLD_PHONE = (
+    r"(?<![\w+])(?:\+|00(?=[1-9]\d{0,2}[ ./(-]|3[34]\d{9}(?!\d)|49\d{9,11}(?!\d)))"
+    rf"(?:1(?:{DIGIT}){{10}}|3[34](?: ?\(0\))?(?:{DIGIT}){{9}}|49(?: ?\(0\))?(?:{DIGIT}){{7,11}}|[2-9](?:{DIGIT}){{7,13}})(?!\w)"
+)
+#: Numbers as written within a country; a further group before or after them marks a list or a large number.
+NATIONAL_PHONE = "|".join([
+    r"[2-9]\d\d [2-9]\d\d[ -]\d{4}", r"[2-9]\d\d[2-9]\d{6}",  # North America
+    r"0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})",  # France
+    r"[6-9]\d\d[ -]\d{3}[ -](?!000)\d{3}", r"[6-9]\d\d(?: \d\d){3}", r"9\d \d{3} \d\d \d\d", r"[6-9]\d{8}",  # Spain
+    r"(?:0[1-9]\d{1,3}[ /-]|\(0[1-9]\d{1,3}\) ?)(?:\d{5,8}|\d{3,4}(?:[ -]\d{2,4}){1,2})", r"0[1-9]\d{7,10}",  # Germany
+])
+PHONE = rf"{GROUPED_PHONE}|{WORLD_PHONE}|(?<![\w+]|\d[ .,/-])(?:{NATIONAL_PHONE})(?!\w|[.,]\d| \d{{3}})"
+#: What a surrogate keeps of a phone number: country code, trunk zero and the first digit, which tells the kind of number.
+PHONE_START = (
+    r"^(?:(?:\+|00)(?:\d{1,3}(?=[ ./(-])|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}))?\D*0?\D*\d"
+)
 CARD = r"(?<![\w.-])(?:4\d{3}|5[1-5]\d\d|2[2-7]\d\d|6(?:011|5\d\d))(?:[ -]?\d{4}){3}(?![\w-])"
 IP = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 SECRET = r"(?<![\w])(?=\p{L}*\d)[0-9a-fA-F]{32,}(?!\w)"
 ENTITY = "|".join([EMAIL, PHONE, CARD, IP, SECRET, TITLED_NAME])
 #: A text without any of these has no entity, and the slower patterns are not tried.
-HINT = rf"@|\d{{3}}|\.\d+\.|(?:{'|'.join(MALE + FEMALE)})\.? \p{{Lu}}"
+HINT = rf"@|\d{{3}}|\+\d|\d\d[ .-]\d\d|\.\d+\.|[0-9a-fA-F]{{32}}|{TITLE}\p{{Lu}}"
 
 #: First names by script and gender, and syllables that make up family names.
 FIRST_NAMES = {
@@ -44,8 +65,26 @@ def _part(kind: str | Column, value: Column) -> Column:
     return F.struct((F.lit(kind) if isinstance(kind, str) else kind).alias("kind"), value.alias("value"))
 
 
-def parts_of(entity: Column) -> Column:
-    """The parts of an entity that get surrogates; none for a number that only looks like one."""
+def with_mentions(names: Column) -> Column:
+    """The pattern of all entities and of the given names (kind, value) where they have no title."""
+    name = F.concat(F.lit("(?:"), F.array_join(F.transform(names, lambda n: n["value"]), "|"), F.lit(r")(?!\p{L}|(?!'s(?!\p{L}))['-]\p{L})"))
+    return F.concat(F.lit(rf"{ENTITY}|(?<![\p{{L}}\p{{N}}]|\p{{L}}['-])"), name, F.lit("(?: "), name, F.lit(")?"))
+
+
+def _mention(words: Column, names: Column) -> Column:
+    """The parts of a mention without title; a name that is both is a first name only before another."""
+    kinds = lambda word: F.transform(F.filter(names, lambda n: n["value"] == word), lambda n: n["kind"])
+    first, last = F.get(words, F.lit(0)), F.get(words, F.lit(1))
+    return F.when(F.size(words) == 2, F.array(_part(F.array_max(kinds(first)), first), _part(F.array_min(kinds(last)), last))).otherwise(
+        F.array(_part(F.array_min(kinds(first)), first))
+    )
+
+
+def parts_of(entity: Column, names: Column | None = None) -> Column:
+    """The parts of an entity that get surrogates; none for a number that only looks like one.
+
+    ``names`` are those that the text also mentions without a title.
+    """
     words = F.split(entity, " ")
     gender = F.when(F.rtrim(F.get(words, F.lit(0)), F.lit(".")).isin(FEMALE), "female").otherwise("male")
     name = F.when(
@@ -56,7 +95,8 @@ def parts_of(entity: Column) -> Column:
     none = F.array().cast("array<struct<kind:string,value:string>>")
     return (
         F.when(entity.contains("@"), F.array(_part("email", entity)))
-        .when(entity.rlike(r"^\p{Lu}\p{L}+\.? "), name)
+        .when(entity.rlike(f"^{TITLE}"), name)
+        .when(entity.rlike(r"^\p{L}[\p{L}' -]*$"), none if names is None else _mention(words, names))
         .when(entity.rlike("^[0-9a-fA-F]{32,}$"), F.array(_part("secret", entity)))
         .when(entity.rlike(rf"^{IP}$"), F.when(F.forall(numbers, lambda n: n <= 255), F.array(_part("ip", entity))).otherwise(none))
         .when(entity.rlike(rf"^{CARD}$"), F.when(F.call_function("luhn_check", digits), F.array(_part("card", entity))).otherwise(none))
@@ -117,7 +157,7 @@ def surrogate(part: Column, key: str, attempt: Column) -> Column:
     kind, value = part["kind"], part["value"]
     seed = F.sha2(F.concat_ws("\0", F.lit(key), kind, value, attempt.cast("string")), 256)
     local_end = F.length(value) - F.length(F.substring_index(value, ".", -1))
-    phone_start = F.length(F.regexp_extract(value, r"^(\+\d+[ .-]?)?", 0))
+    phone_start = F.length(F.regexp_extract(value, PHONE_START, 0))
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_draw(seed, i, 254) + 1).cast("string")), ".")
     return (
         F.when(kind == "email", F.concat(_redrawn(F.left(value, local_end), seed), F.substring_index(value, ".", -1)))
@@ -159,29 +199,36 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         "row", F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).alias("entities")
     )
     some = F.size(F.coalesce("entities", F.array())) > 0
-    parts = found.filter(some).select(F.explode(F.flatten(F.transform("entities", parts_of))).alias("part")).select("part.*").distinct()
+    parts = found.filter(some).select(F.explode(F.flatten(F.transform("entities", lambda e: parts_of(e)))).alias("part")).select("part.*").distinct()
     redrawn = _settled(parts, key)
     known = F.array().cast("array<struct<kind:string,value:string,new:string>>")
     if redrawn.isEmpty():
         found = found.withColumn("redrawn", known)
     else:
-        own = found.filter(some).select("row.text", F.explode(F.flatten(F.transform("entities", parts_of))).alias("part"))
+        own = found.filter(some).select("row.text", F.explode(F.flatten(F.transform("entities", lambda e: parts_of(e)))).alias("part"))
         own = own.select(F.xxhash64("text").alias("hash"), "part.*").distinct().join(redrawn, ["kind", "value"])
         own = own.groupBy("hash").agg(F.collect_list(F.struct("kind", "value", "new")).alias("redrawn"))
         found = found.withColumn("hash", F.xxhash64(text)).join(own, "hash", "left").withColumn("redrawn", F.coalesce("redrawn", known))
 
+    names = F.filter(F.flatten(F.transform("entities", lambda e: parts_of(e))), lambda p: p["kind"].isin("male", "female", "family"))
+    found = found.withColumn("names", F.when(some, F.array_distinct(names)))
+    named = F.coalesce(F.size("names"), F.lit(0)) > 0
+    pattern = with_mentions(F.col("names"))
+    found = found.withColumn("between", F.when(named, F.split(text, pattern)).when(some, F.split(text, ENTITY))).withColumn(
+        "entities", F.when(named, F.regexp_extract_all(text, pattern, F.lit(0))).otherwise(F.col("entities"))
+    )
+
     def replaced(part: Column) -> Column:
         other = F.filter("redrawn", lambda r: (r["kind"] == part["kind"]) & (r["value"] == part["value"]))
         return F.coalesce(F.get(other, F.lit(0))["new"], surrogate(part, key, F.lit(0)))
 
     def rewritten(entity: Column) -> Column:
-        parts = parts_of(entity)
-        title = F.when(F.get(parts, F.lit(0))["kind"].isin("male", "female", "family"), F.concat(F.substring_index(entity, " ", 1), F.lit(" "))).otherwise("")
+        parts = parts_of(entity, F.col("names"))
+        title = F.when(entity.rlike(f"^{TITLE}"), F.concat(F.substring_index(entity, " ", 1), F.lit(" "))).otherwise("")
         return F.when(F.size(parts) == 0, entity).otherwise(F.concat(title, F.array_join(F.transform(parts, replaced), " ")))
 
-    between = F.split(text, ENTITY)
-    pieces = F.zip_with(between, F.transform("entities", rewritten), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    pieces = F.zip_with("between", F.transform("entities", rewritten), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     return found.select(
         F.col("row").withField("text", F.when(some, F.array_join(pieces, "")).otherwise(text)).alias("row"),
-        F.when(some, F.size(F.filter(F.transform("entities", parts_of), lambda p: F.size(p) > 0))).otherwise(0).alias("n_replaced"),
+        F.when(some, F.size(F.filter(F.transform("entities", lambda e: parts_of(e, F.col("names"))), lambda p: F.size(p) > 0))).otherwise(0).alias("n_replaced"),
     )

@@ -134,3 +134,23 @@ def test_clashing_surrogates_are_drawn_anew(spark):
     docs = _frame(spark, [f"{name}@x.org" for name in names])
     new = [r.text for r in replace_personal_data(docs, "key").select("row.text").collect()]
     assert len(set(new)) == len(names) and not set(new) & {f"{name}@x.org" for name in names}
+
+
+def test_surrogates_cover_national_phones_untitled_names_and_any_secret(spark):
+    # Made-up numbers, people and a made-up key without three digits in a row.
+    phones = [
+        "+49 30 12345678", "+33 1 23 45 67 89", "+34 612 345 678", "212 555 1234", "+12125551234", "030 12345678", "01 23 45 67 89",
+        "612 345 678", "+49 (0)171 1234567", "0049 30 12345678", "0171/1234567", "2125551234",
+    ]
+    kept = ["12 345 678 901 people", "on 01.02.2023 12:30", "700 000 000 stars", "2023-01-15 10:20", "1700000000 s", "3.14159265358"]
+    secret = "ab1c" * 8
+    people = "Mr John Smith's car. John Smith left; Smith, John and Smithers stayed. Miss Ann Lee saw Lee."
+    rows = {r.doc_id: r for r in replace_personal_data(_frame(spark, [*phones, *kept, secret, people]), "key").select("row.*", "n_replaced").collect()}
+    for i, phone in enumerate(phones):
+        new = rows[i].text
+        assert new != phone and [c.isdigit() or c for c in new] == [c.isdigit() or c for c in phone], (phone, new)
+    assert [rows[len(phones) + i].text for i in range(len(kept))] == kept
+    assert rows[len(phones) + len(kept)].text != secret
+    words = rows[len(phones) + len(kept) + 1].text.replace("'s", "").replace(";", "").replace(",", "").replace(".", "").split()
+    first, family = words[1:3]
+    assert not {"John", "Smith", "Lee"} & set(words) and words[4:11] == [first, family, "left", family, first, "and", "Smithers"]
