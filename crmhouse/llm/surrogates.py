@@ -178,10 +178,9 @@ def _settled(parts: DataFrame, key: str) -> DataFrame:
     while True:
         drawn = materialize(drawn.select("kind", "value", "attempt", surrogate(F.struct("kind", "value"), key, F.col("attempt")).alias("new")), "surrogates")
         taken = drawn.select("kind", F.col("value").alias("new"), F.lit("").alias("holder"))
-        # First names are few and shared by many people anyway, so only whole-valued parts must differ.
-        held = drawn.filter("kind not in ('male', 'female')").select("kind", "new", F.col("value").alias("holder")).unionAll(taken)
+        held = drawn.select("kind", "new", F.col("value").alias("holder")).unionAll(taken)
         holders = held.groupBy("kind", "new").agg(F.min("holder").alias("holder"), F.count("*").alias("n")).filter("n > 1")
-        clashes = drawn.filter("kind not in ('male', 'female')").join(holders, ["kind", "new"]).filter("holder != value").select("kind", "value", F.lit(1).alias("more"))
+        clashes = drawn.join(holders, ["kind", "new"]).filter("holder != value").select("kind", "value", F.lit(1).alias("more"))
         if clashes.isEmpty():
             return drawn.filter("attempt > 0").select("kind", "value", "new")
         drawn = drawn.join(clashes, ["kind", "value"], "left").select("kind", "value", (F.col("attempt") + F.coalesce("more", F.lit(0))).alias("attempt"))

@@ -154,3 +154,11 @@ def test_surrogates_cover_national_phones_untitled_names_and_any_secret(spark):
     words = rows[len(phones) + len(kept) + 1].text.replace("'s", "").replace(";", "").replace(",", "").replace(".", "").split()
     first, family = words[1:3]
     assert not {"John", "Smith", "Lee"} & set(words) and words[4:11] == [first, family, "left", family, first, "and", "Smithers"]
+
+
+def test_first_names_stay_distinct(spark):
+    # 40 made-up first names, more than there are surrogates without a further syllable.
+    names = [a + b for a in ("Ba", "Do", "Ke", "Lu") for b in ("ban", "den", "fin", "gor", "lan", "min", "nor", "rik", "sam", "tom")]
+    docs = _frame(spark, [f"Mr {name} Smith" for name in names])
+    new = {r.text for r in replace_personal_data(docs, "key").select("row.text").collect()}
+    assert len(new) == len(names) and not {text.split()[1] for text in new} & set(names)
