@@ -18,16 +18,30 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
     return quality_rules.judge_quality(docs).filter("kept").select("row.*")
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """The documents as ``row``, each with a ``key`` of its own, as doc_id may be null or repeated."""
+    return materialize(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "keyed")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near duplicates (80 % of their five-word shingles shared)."""
-    kept = near_duplicates.near_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates (80 % of their five-word shingles shared).
+
+    Of each group the row with the smallest doc_id stays, one without doc_id only if no row has any.
+    Texts without words have no duplicates and all stay.
+    """
+    keyed = with_keys(docs)
+    groups = near_duplicates.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+    ids = keyed.select("key", F.col("row.doc_id").alias("id"))
+    order = F.struct(F.col("id").isNull(), "id", "key")
+    kept = groups.select(F.col("doc_id").alias("key"), "component_id").join(ids, "key").groupBy("component_id").agg(F.min(order).alias("least"))
+    return keyed.join(kept.select("least.key"), "key", "left_semi").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    leaks = decontamination.find_leaks(docs, jobs.read(spark, tables, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    keyed = with_keys(docs)
+    leaks = decontamination.find_leaks(keyed.select(F.col("key").alias("doc_id"), "row.text"), jobs.read(spark, tables, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

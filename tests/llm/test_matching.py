@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_benchmark_leaks, keep_one_of_each
 from crmhouse.llm.components import connected_components
 from crmhouse.llm.decontamination import common_subsequence, find_leaks
 from crmhouse.llm.near_duplicates import near_duplicates
@@ -162,3 +163,20 @@ def test_first_names_stay_distinct(spark):
     docs = _frame(spark, [f"Mr {name} Smith" for name in names])
     new = {r.text for r in replace_personal_data(docs, "key").select("row.text").collect()}
     assert len(new) == len(names) and not {text.split()[1] for text in new} & set(names)
+
+
+def test_one_of_each_keeps_every_text_without_duplicate(spark):
+    # Made-up texts; some rows have no doc_id, and two different texts share one.
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(30)) for name in ("red", "blue", "green", "grey"))
+    rows = [(None, one), (None, two), (None, two), (7, three), (7, four), (7, four), (3, four), (None, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = keep_one_of_each(spark, docs, "").collect()
+    assert sorted(kept, key=lambda r: r.text) == sorted([(None, one), (None, two), (7, three), (3, four)], key=lambda r: r[1])
+
+
+def test_leaks_are_dropped_row_by_row(spark, tmp_path):
+    # Made-up texts; the leaked one has no doc_id in one row and shares its id with a clean text in another.
+    leaked, clean = (" ".join(f"{name}{i}" for i in range(30)) for name in ("red", "blue"))
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(None, leaked), (5, leaked), (5, clean), (None, clean)], "doc_id long, text string")
+    assert {tuple(r) for r in drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()} == {(5, clean), (None, clean)}
