@@ -1,8 +1,10 @@
-"""Passages that repeat across documents, found by content-defined chunks.
+"""Passages that repeat across documents, found by windows at content-defined places.
 
 A gear hash rolls over the last few words of a text, and a chunk ends where the hash is lowest
 among its neighbours. So cuts depend on nearby words alone, and an insertion moves no cut beyond
-its surroundings. Chunks are matched by digest, and neighbouring matches joined to passages.
+its surroundings. At the start of each chunk a window of words is matched by digest, and matches
+that overlap or touch are joined to passages. So every word of a passage lies in a whole window
+that another document has too; short common phrases from several documents don't add up to one.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from crmhouse.llm.texts import byte_kinds, byte_values, hashed_words, mix, slice
 KINDS, VALUES = byte_kinds(marks=False), byte_values(lower=True)
 GEAR_WORDS = 4
 REACH = 2
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def cut_points(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -36,46 +39,54 @@ def cut_points(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return lowest | np.append(owner[1:] != owner[:-1], True)[: len(words)]
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch):
-            words, first = hashed_words(*text_bytes(part.column("text")), KINDS, VALUES)
-            owner = np.repeat(np.arange(len(part)), np.diff(first))
-            ends = np.flatnonzero(cut_points(words, owner)) + 1
-            starts = np.concatenate([[0], ends[:-1]]).astype(np.int64) if len(ends) else ends
-            place = np.arange(len(words)) - np.repeat(starts, ends - starts)
-            digest = np.add.reduceat(mix(words + mix(place.astype(np.uint64))), starts) if len(ends) else words
-            text = owner[starts]
-            begin = first[text]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("doc_id").cast(pa.int64()).take(pa.array(text)),
-                    pa.array(digest.view(np.int64)),
-                    pa.array((starts - begin).astype(np.int32)),
-                    pa.array((ends - begin).astype(np.int32)),
-                ],
-                ["doc_id", "digest", "start_word", "end_word"],
-            )
+def _windows(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                words, first = hashed_words(*text_bytes(part.column("text")), KINDS, VALUES)
+                owner = np.repeat(np.arange(len(part)), np.diff(first))
+                ends = np.flatnonzero(cut_points(words, owner)) + 1
+                starts = np.concatenate([[0], ends[:-1]]).astype(np.int64) if len(ends) else ends
+                # A chunk longer than a window has further windows, end to end; one more ends with it, and one with each text.
+                place = np.arange(len(words)) - np.repeat(starts, ends - starts)
+                at = np.flatnonzero(place % size == 0)
+                last = np.concatenate([ends[ends - starts > size], first[1:][np.diff(first) >= size]]).astype(np.int64) - size
+                at = np.union1d(at[at + size <= first[owner[at] + 1]], last)
+                digest = np.zeros(len(at), np.uint64)
+                for k in range(size):
+                    digest = mix(digest * MULTIPLIER + words[at + k])
+                begin = (at - first[owner[at]]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("doc_id").cast(pa.int64()).take(pa.array(owner[at])),
+                        pa.array(digest.view(np.int64)),
+                        pa.array(begin),
+                        pa.array(begin + np.int32(size)),
+                    ],
+                    ["doc_id", "digest", "start_word", "end_word"],
+                )
+
+    return run
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     """doc_id, start_word, end_word, n_words, first_doc_id and removed for each repeated passage.
 
-    A passage is a run of at least ``least_words`` words whose chunks all occur in another document
-    too. A few words at either end of the shared text can lie in a chunk with other text, so a
-    repeat of 50 words is found although it has fewer words in whole chunks. first_doc_id is the
-    smallest doc_id with one of its chunks; ``removed`` is false only in the document that held
-    all of them first. Words are counted from 0, A-Z lower-cased. Repeats within one document,
-    repeated rows of one doc_id, null or empty texts and rows without doc_id give no passages. One
-    word over and over holds no cut, so such a stretch matches only at its full length.
+    A passage is a run of words covered by windows of ``least_words`` words that each occur in
+    another document too. Windows start where chunks do, and one ends with the text, so a few words at either end of the shared
+    text can be left out, and a repeat of barely ``least_words`` words can be missed; one of 50 words
+    is found. first_doc_id is the smallest doc_id with one of its windows; ``removed`` is false only
+    in the document that held all of them first. Words are counted from 0, A-Z lower-cased. Repeats
+    within one document, repeated rows of one doc_id, null or empty texts and rows without doc_id
+    give no passages.
     """
-    chunks = docs.select("doc_id", "text").filter("doc_id is not null").mapInArrow(
-        _chunks, "doc_id long, digest long, start_word int, end_word int"
+    windows = docs.select("doc_id", "text").filter("doc_id is not null").mapInArrow(
+        _windows(least_words), "doc_id long, digest long, start_word int, end_word int"
     )
-    shared = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    found = chunks.join(shared.select("digest", "first"), "digest").select("doc_id", "start_word", "end_word", "first").distinct()
+    shared = windows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    found = windows.join(shared.select("digest", "first"), "digest").select("doc_id", "start_word", "end_word", "first").distinct()
     order = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
-    begins = F.coalesce(F.col("start_word") != F.lag("end_word").over(order), F.lit(True))
+    begins = F.coalesce(F.col("start_word") > F.lag("end_word").over(order), F.lit(True))
     runs = found.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(order))
     return (
         runs.groupBy("doc_id", "run")
@@ -86,6 +97,5 @@ def repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
             F.max(F.col("first") != F.col("doc_id")).alias("removed"),
         )
         .withColumn("n_words", F.col("end_word") - F.col("start_word"))
-        .filter(F.col("n_words") >= least_words)
         .select("doc_id", "start_word", "end_word", "n_words", "first_doc_id", "removed")
     )

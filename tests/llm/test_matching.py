@@ -70,6 +70,16 @@ def test_repeated_passages_survive_insertions(spark):
     assert repeated_passages(_frame(spark, [])).count() == 0
 
 
+def test_phrases_from_several_documents_are_no_passage(spark):
+    # Made-up texts: any 19 neighbouring words of the last one stand in some other text, but no 20 do.
+    draw = random.Random(8)
+    whole = _prose(draw, 80)
+    texts = [" ".join(_prose(draw, 20) + whole[i : i + 19] + _prose(draw, 20)) for i in range(62)] + [" ".join(whole)]
+    assert repeated_passages(_frame(spark, texts)).count() == 0
+    same = " ".join(["again"] * 100)
+    assert [(r.start_word, r.end_word) for r in repeated_passages(_frame(spark, [same, same])).collect()] == [(0, 100)] * 2
+
+
 def test_leaks_are_found_when_reworded(spark):
     draw = random.Random(6)
     items = [_prose(draw, size) for size in (15, 30, 60, 20)]
