@@ -11,8 +11,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words that mark a host as unwanted; the model learns from these which other words go with them.
-UNWANTED = ("ads", "adult", "bet", "casino", "pills", "porn", "poker", "spam", "viagra", "warez", "xxx")
+#: Words that mark a host as unwanted, in all their forms; the model learns from these which other words go with them.
+UNWANTED = (
+    "ads", "adult", "adults", "bet", "bets", "betting", "bettor", "bettors", "casino", "casinos", "pill", "pills", "porn", "porno", "porns",
+    "poker", "pokers", "spam", "spammed", "spammer", "spammers", "spamming", "spams", "viagra", "warez", "xxx",
+)
 VOCABULARY = 50_000
 LONGEST_WORD = 24
 

@@ -99,3 +99,9 @@ def test_url_filter(spark):
     assert (rows[5].host, rows[5].path, rows[6].host) == ("", "", "") and rows[7].path == "/x"
     assert [rows[k].verdict for k in (7, 10, 8)] == ["block", "block", "allow"]
     assert filter_urls(pages).count() == 17 and filter_urls(pages.limit(0)).count() == 0
+
+
+def test_url_filter_knows_inflected_words(spark):
+    urls = ["http://free-bets.org/en/"] * 6 + ["http://green-garden.org/en/"] * 6
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert [r.verdict for r in filter_urls(pages).orderBy("page_id").collect()] == ["block"] * 6 + ["allow"] * 6
