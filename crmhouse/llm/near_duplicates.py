@@ -143,12 +143,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 def _links(docs: DataFrame, classes: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar classes."""
     bands = classes.select("id", F.explode("bands").alias("band"))
-    firsts = bands.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    firsts = materialize(bands.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1"), "bands")
     near = bands.join(firsts, "band").filter("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     members = connected_components(near).join(classes.select(F.col("id").alias("node"), "n_shingles", "digest"), "node")
-    sizes = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_CLASSES, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
-    )
+    members = materialize(members, "members")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_CLASSES, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    sizes = materialize(members.groupBy("component").agg(blocks.alias("blocks")), "group_sizes")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     cells = members.join(sizes, "component").select("node", "digest", "component", own.alias("own"), other.alias("other"))

@@ -7,6 +7,9 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_benchmark_leaks, keep_one_of_each
 from crmhouse.llm.components import connected_components
@@ -190,3 +193,10 @@ def test_leaks_are_dropped_row_by_row(spark, tmp_path):
     spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs = spark.createDataFrame([(None, leaked), (5, leaked), (5, clean), (None, clean)], "doc_id long, text string")
     assert {tuple(r) for r in drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()} == {(5, clean), (None, clean)}
+
+
+def test_a_model_still_fits_after_a_search_for_near_duplicates(spark):
+    near_duplicates(_frame(spark, ["a b c d e f", "a b c d e f", "x y"])).count()
+    rows = spark.range(40).select(F.col("id").cast("double").alias("x"), (F.col("id") > 20).cast("double").alias("label"))
+    table = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
+    assert LogisticRegression().fit(table).transform(table).where("prediction = label").count() > 30
