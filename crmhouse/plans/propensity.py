@@ -16,11 +16,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmhouse import config
 from crmhouse.functions.draws import draw_hash
+from crmhouse.session import new_scratch_path
 
 NUMERIC = ["age_days", "price", "tenure_days"]
 CATEGORICAL = ["created_month", "created_weekday", "source_id"]
@@ -67,10 +68,20 @@ def split(features: DataFrame, seed: int, holdout_share: int = 5) -> tuple[DataF
     return features.where(bucket != 0), features.where(bucket == 0)
 
 
+def without_summary(model: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """The model saved and read back, which drops its training summary.
+
+    The summary refers to the session, so Spark would send the whole session along to every task.
+    """
+    path = new_scratch_path(spark, "propensity_model")
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def fit(features: DataFrame, seed: int) -> tuple[PipelineModel, float]:
     """Fit on the training share and return the model with its held-out ROC AUC."""
     train, test = split(features, seed)
-    model = propensity_pipeline().fit(train)
+    model = without_summary(propensity_pipeline().fit(train), features.sparkSession)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
     return model, auc
 
