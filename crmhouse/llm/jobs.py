@@ -1,11 +1,12 @@
 """The corpus operators applied to whole stored tables; each job takes the folder of the tables.
 
-A folder holds ``documents``, ``labels``, ``pages`` and ``benchmark`` as Parquet. Tokenizer
+A folder holds ``documents``, ``labels``, ``pages``, ``benchmark`` and ``embeddings`` as Parquet. Tokenizer
 definitions lie in the folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from crmhouse.llm import (
     decontamination,
     near_duplicates,
+    nearest_vectors,
     packing,
     quality_classifier,
     quality_rules,
@@ -22,7 +24,10 @@ from crmhouse.llm import (
     tokens,
     toxicity,
     url_filter,
+    vector_codes,
+    whitening,
 )
+from crmhouse.session import materialize
 
 #: Set CORPUS_SURROGATE_KEY to a secret of your own, so that nobody else can repeat the draws.
 SURROGATE_KEY = os.environ.get("CORPUS_SURROGATE_KEY", "corpus")
@@ -102,3 +107,26 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def texts_without_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's text with surrogates for personal data, and how many it holds."""
     return surrogates.replace_personal_data(read(spark, tables, "documents"), SURROGATE_KEY).select("row.doc_id", "row.text", "n_replaced")
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest other vectors of every 50th vector, by cosine."""
+    vectors = read(spark, tables, "embeddings")
+    return nearest_vectors.nearest_vectors(vectors.filter("vec_id % 50 = 0"), vectors)
+
+
+def embedding_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector as eight codebook indexes, with its error and that of its label, and the codebooks' digest."""
+    vectors = read(spark, tables, "embeddings")
+    books = vector_codes.learn_codebooks(vectors)
+    digest = hashlib.sha256(",".join(str(x) for x in books.entries.ravel().tolist()).encode()).hexdigest()
+    coded = materialize(vector_codes.encode_vectors(vectors, books, "label"), "vector_codes")
+    errors = materialize(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label_errors")
+    return coded.join(errors, coded["label"].eqNullSafe(errors["label"])).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector on the sixteen strongest components, whitened."""
+    return whitening.whiten(read(spark, tables, "embeddings"))
