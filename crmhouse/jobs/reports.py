@@ -11,16 +11,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from crmhouse import config
-from crmhouse.jobs.warehouse import ensure_warehouse
-from crmhouse.plans import inspection, reports
-from crmhouse.plans.warehouse import SORTED_TABLES
+from crmhouse.jobs.warehouse import open_warehouse
+from crmhouse.plans import inspection, marts, reports
+from crmhouse.plans.warehouse import KEYED_TABLES, SORTED_TABLES
 from crmhouse.sources.store import WAREHOUSE_TABLES
 
 SEED, AS_OF = config.DEFAULT_SEED, config.DEFAULT_AS_OF
 
 
 def _wh(spark, extracts_dir, root, seed, as_of):
-    return ensure_warehouse(spark, extracts_dir, root, seed, as_of)
+    return open_warehouse(spark, extracts_dir, root, seed, as_of)
 
 
 def active_headcount_per_day(spark: SparkSession, extracts_dir: str, root=None, seed=SEED, as_of=AS_OF) -> DataFrame:
@@ -29,6 +29,22 @@ def active_headcount_per_day(spark: SparkSession, extracts_dir: str, root=None,
     return reports.active_headcount_per_day(b.table("prod.employee"), b.table("prod.calendar_day"))
 
 
+def staff_overlap_by_day(spark: SparkSession, extracts_dir: str, root=None, seed=SEED, as_of=AS_OF) -> DataFrame:
+    """Staff on duty per calendar day and job title."""
+    b = _wh(spark, extracts_dir, root, seed, as_of)
+    return reports.staff_overlap_by_day(b.table("prod.employee"), b.table("prod.job"), b.table("prod.calendar_day"))
+
+
+def deal_close_curve(spark: SparkSession, extracts_dir: str, root=None, seed=SEED, as_of=AS_OF) -> DataFrame:
+    """How likely a deal is still open some days after its creation."""
+    return reports.deal_close_curve(_wh(spark, extracts_dir, root, seed, as_of).table("sales.deal"), as_of)
+
+
+def source_key_map(spark: SparkSession, extracts_dir: str, root=None, seed=SEED, as_of=AS_OF) -> DataFrame:
+    """Which stored row each source record became."""
+    return marts.source_key_map(_wh(spark, extracts_dir, root, seed, as_of), KEYED_TABLES)
+
+
 def customers_by_region(spark: SparkSession, extracts_dir: str, root=None, seed=SEED, as_of=AS_OF) -> DataFrame:
     """Customers per stored region, regions without customers included."""
     b = _wh(spark, extracts_dir, root, seed, as_of)
@@ -158,8 +174,7 @@ def warehouse_integrity_check(spark: SparkSession, extracts_dir: str, root=None,
 
 def preview_tables(spark: SparkSession, extracts_dir: str, root=None, seed=SEED, as_of=AS_OF) -> DataFrame:
     """First five rows of every stored table in namespaces sales and prod."""
-    _wh(spark, extracts_dir, root, seed, as_of)
-    return inspection.preview_tables(spark)
+    return inspection.preview_tables(_tables(_wh(spark, extracts_dir, root, seed, as_of)))
 
 
 def profile_columns(spark: SparkSession, extracts_dir: str, root=None, seed=SEED, as_of=AS_OF) -> DataFrame:

@@ -39,12 +39,58 @@ def ensure_warehouse(
     as_of: dt.date = config.DEFAULT_AS_OF,
     **params,
 ) -> WarehouseBuild:
-    """The finished, published build for these inputs, building what is missing."""
+    """The finished, published build for these inputs, building what is missing.
+
+    The session catalog then names the tables of its warehouse.
+    """
     build = open_build(spark, extracts_dir, root, seed, as_of, **params)
     build.ensure()
+    build.store.register(again=False)
     return build
 
 
+def open_warehouse(
+    spark: SparkSession,
+    extracts_dir: str,
+    root: str | None = None,
+    seed: int = config.DEFAULT_SEED,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> WarehouseStore:
+    """The stored warehouse as it stands, with all that later loads and changes did to it.
+
+    With ``root``, whatever warehouse is stored there; if there is none, or without ``root``, the
+    one built from the extracts, which is built first if needed.
+    """
+    store = WarehouseStore(spark, root or default_root(spark, extracts_dir))
+    if root is None or store.published_build() is None:
+        open_build(spark, extracts_dir, root, seed, as_of).ensure()
+    return store
+
+
+def warehouse_to_change(
+    spark: SparkSession,
+    extracts_dir: str,
+    root: str | None,
+    job: str,
+    seed: int = config.DEFAULT_SEED,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+    only: set[str] | None = None,
+    before: dict[str, object] | None = None,
+) -> WarehouseStore:
+    """The warehouse stored at ``root``, or a freshly loaded one if there is none.
+
+    Without ``root`` the job starts a warehouse of its own from the extracts on every run, so the
+    one that reports on these extracts read stays as it was built. The fresh load takes the tables
+    ``only`` (all by default) and cuts growing extracts short as ``before`` says.
+    """
+    store = WarehouseStore(spark, root or f"{default_root(spark, extracts_dir)}/{job}")
+    if root is None or store.published_build() is None:
+        build = open_build(spark, extracts_dir, root, seed, as_of, before=before)
+        build.ensure(only=only, publish=False)
+        store.publish(build.build_id, build.folders(only) if only else build.folders())
+    return store
+
+
 def ensure_table(
     spark: SparkSession,
     extracts_dir: str,
@@ -70,9 +116,10 @@ def build_warehouse(
 ) -> DataFrame:
     """Build all twelve tables, parents first, and report accepted and rejected rows per table.
 
-    ``params`` are the options of ``WarehouseBuild``, such as ``week_start`` or ``strict_tables``.
+    All tables of an earlier warehouse at ``root`` are replaced, with whatever later jobs changed in
+    them. ``params`` are the options of ``WarehouseBuild``, such as ``week_start`` or ``strict_tables``.
     """
-    return open_build(spark, extracts_dir, root, seed, as_of, **params).run()
+    return open_build(spark, extracts_dir, root, seed, as_of, **params).run(anew=True)
 
 
 def resume_warehouse_build(

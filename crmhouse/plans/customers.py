@@ -78,17 +78,17 @@ def key_customers(accepted: DataFrame, start: int = 1) -> DataFrame:
 
 
 def build_customers(
-    crm_contact: DataFrame, region_count: int, seed: int, as_of: dt.date = config.DEFAULT_AS_OF
+    crm_contact: DataFrame, region_count: int, seed: int, as_of: dt.date = config.DEFAULT_AS_OF, start: int = 1
 ) -> Built:
     """Customers from contacts.
 
     Candidates are distinct contact rows. A src_key with differing rows is rejected whole
     (conflicting_key); a null or marker name or a null date_create is missing; any text over
-    50 code points is too_long. Accepted rows are keyed 1..n by date_create text then
+    50 code points is too_long. Accepted rows are keyed ``start``.. by date_create text then
     src_key; birthday and region are drawn per src_key.
     """
     flagged = materialize(flagged_contacts(crm_contact, region_count, seed, as_of), "contacts")
-    customers = key_customers(accepted_rows(flagged))
+    customers = key_customers(accepted_rows(flagged), start)
     return Built(
         customers.select(*CUSTOMER_COLUMNS),
         rejected_rows(flagged, "sales.customers", F.col("src_key")),

@@ -40,8 +40,8 @@ def lead_rows(
     )
 
 
-def build_lead(crm_lead: DataFrame, customer_count: int, source_count: int, seed: int) -> Built:
-    """Leads: the latest extract per staging lead_id, keyed 1..n by staging lead_id.
+def build_lead(crm_lead: DataFrame, customer_count: int, source_count: int, seed: int, start: int = 1) -> Built:
+    """Leads: the latest extract per staging lead_id, keyed ``start``.. by staging lead_id.
 
     A null date_create is rejected. Status comes from the parity of the staging key;
     customer and source are drawn uniformly per staging key.
@@ -52,7 +52,7 @@ def build_lead(crm_lead: DataFrame, customer_count: int, source_count: int, seed
     rows = split_by_rules(
         rows, [("missing", F.col("customer_id").isNull() | F.col("source_id").isNull())]
     )
-    numbered = number_rows(accepted_rows(rows), ["_src_id"], "lead_id")
+    numbered = number_rows(accepted_rows(rows), ["_src_id"], "lead_id", start=start)
     rejected = rejected_rows(flagged, "sales.lead", F.col("lead_id")).unionByName(
         rejected_rows(rows, "sales.lead", F.col("_src_id"))
     )

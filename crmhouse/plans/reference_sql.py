@@ -365,3 +365,122 @@ SELECT * FROM (VALUES
   ('prod.calendar_day', 'start_month ASC, end_month ASC, year ASC, month ASC, day')
 ) t(table_name, column_list)
 """
+
+STAFF_OVERLAP_BY_DAY_SQL = WAREHOUSE_CTES + """
+SELECT c.created_date, t.name AS job_title, count(e.id) AS headcount
+FROM w_calendar c CROSS JOIN (SELECT DISTINCT name FROM w_job) t
+LEFT JOIN (SELECT w_employee.*, w_job.name FROM w_employee JOIN w_job ON w_job.id = job_id) e
+  ON e.name = t.name AND CAST(e.date_start AS DATE) <= c.created_date
+ AND (e.date_end IS NULL OR CAST(e.date_end AS DATE) >= c.created_date)
+GROUP BY ALL
+"""
+
+DEAL_CLOSE_CURVE_SQL = WAREHOUSE_CTES + f"""
+, spans AS (
+  SELECT CAST(date_create AS DATE) AS created, CAST(date_close AS DATE) AS closed FROM w_deal),
+lengths AS (
+  SELECT coalesce(closed <= {AS_OF}, false) AS ended, CASE WHEN closed <= {AS_OF} THEN closed ELSE {AS_OF} END - created AS days
+  FROM spans WHERE created <= {AS_OF} AND (closed IS NULL OR closed >= created)),
+steps AS (
+  SELECT CAST(days AS INTEGER) AS days, (SELECT count(*) FROM lengths o WHERE o.days >= l.days) AS at_risk, count(*) AS closed
+  FROM lengths l WHERE ended GROUP BY days)
+SELECT days, at_risk, closed, product(1 - closed / at_risk) OVER (ORDER BY days) AS share_open FROM steps
+"""
+
+BUILD_SALES_MART_SQL = WAREHOUSE_CTES + """
+SELECT d.deal_id, d.date_create, d.date_close, CASE d.status_id WHEN 3 THEN 'closed' ELSE 'open' END AS status, c.month_report, c.month_name,
+       d.lead_id, s.name AS source_name, l.customer_id, r.name AS region_name, d.type_id, t.name AS service_name, p.price, d.employee_id, j.name AS job_title
+FROM w_deal d JOIN w_lead l ON l.lead_id = d.lead_id JOIN w_source s ON s.id = l.source_id JOIN w_customers u ON u.id = l.customer_id
+JOIN w_region r ON r.id = u.region_id JOIN w_service t ON t.id = d.type_id JOIN w_price p ON p.id = t.price_id
+JOIN w_employee e ON e.id = d.employee_id JOIN w_job j ON j.id = e.job_id LEFT JOIN w_calendar c ON c.created_date = CAST(d.date_create AS DATE)
+"""
+
+BUILD_CUSTOMER_PROFILE_SQL = WAREHOUSE_CTES + """
+, came AS (
+  SELECT customer_id, count(*) AS leads, min(date_create) AS first_lead_at, max(date_create) AS last_lead_at,
+         string_agg(s.name, ' > ' ORDER BY date_create, lead_id) AS source_path
+  FROM w_lead l JOIN w_source s ON s.id = l.source_id GROUP BY customer_id),
+bought AS (
+  SELECT l.customer_id, count(*) FILTER (WHERE d.status_id = 4) AS open_deals, count(*) FILTER (WHERE d.status_id = 3) AS closed_deals,
+         array_to_string(list_sort(list_distinct(list(t.name) FILTER (WHERE d.status_id = 3))), '; ') AS services,
+         sum(p.price) FILTER (WHERE d.status_id = 3) AS revenue
+  FROM w_deal d JOIN w_lead l ON l.lead_id = d.lead_id JOIN w_service t ON t.id = d.type_id JOIN w_price p ON p.id = t.price_id
+  GROUP BY l.customer_id)
+SELECT u.id AS customer_id, first_name, last_name, second_name, r.name AS region_name, coalesce(leads, 0) AS leads, first_lead_at, last_lead_at,
+       source_path, coalesce(open_deals, 0) AS open_deals, coalesce(closed_deals, 0) AS closed_deals, services,
+       CAST(coalesce(revenue, 0) AS DECIMAL(28, 0)) AS revenue
+FROM w_customers u JOIN w_region r ON r.id = u.region_id LEFT JOIN came ON came.customer_id = u.id LEFT JOIN bought ON bought.customer_id = u.id
+"""
+
+REVENUE_BY_REGION_MONTH_SQL = WAREHOUSE_CTES + """
+SELECT strftime(d.date_create, '%Y-%m') AS month_report, r.name AS region_name, count(*) AS closed_deals, CAST(sum(p.price) AS DECIMAL(28, 0)) AS revenue
+FROM w_deal d JOIN w_lead l ON l.lead_id = d.lead_id JOIN w_customers u ON u.id = l.customer_id JOIN w_region r ON r.id = u.region_id
+JOIN w_service t ON t.id = d.type_id JOIN w_price p ON p.id = t.price_id
+WHERE d.status_id = 3 AND year(d.date_create) = 2025 GROUP BY ALL
+"""
+
+SOURCE_KEY_MAP_SQL = WAREHOUSE_CTES + """
+SELECT 'sales.customers' AS table_name, src_key AS source_key, id AS warehouse_id FROM w_customers
+UNION ALL SELECT 'prod.email', email_id, id FROM w_email
+UNION ALL SELECT 'sales.service_type', src_id, row_number() OVER (ORDER BY src_id) FROM p_src
+UNION ALL SELECT 'prod.employee', src_id, row_number() OVER (ORDER BY src_id) FROM emp_f WHERE reasons = ''
+UNION ALL SELECT 'sales.lead', src_lead_id, lead_id FROM w_lead
+UNION ALL SELECT 'sales.deal', src_deal_id, deal_id FROM w_deal
+"""
+
+MERGE_NAME_VARIANTS_SQL = WAREHOUSE_CTES + """
+, listed AS (
+  SELECT 'sales.region' AS table_name, id, name FROM w_region UNION ALL SELECT 'prod.job', id, name FROM w_job
+  UNION ALL SELECT 'sales.source', id, name FROM w_source),
+kept AS (SELECT *, min(id) OVER (PARTITION BY table_name, lower(rtrim(name, ' '))) AS kept_id FROM listed),
+used AS (
+  SELECT 'sales.region' AS table_name, region_id AS id FROM w_customers UNION ALL SELECT 'prod.job', job_id FROM w_employee
+  UNION ALL SELECT 'sales.source', source_id FROM w_lead)
+SELECT table_name, id AS old_id, name, kept_id, (SELECT count(*) FROM used u WHERE u.table_name = k.table_name AND u.id = k.id) AS moved_rows
+FROM kept k WHERE id <> kept_id
+"""
+
+REASSIGN_OPEN_DEALS_SQL = WAREHOUSE_CTES + f"""
+, pool AS (
+  SELECT id, row_number() OVER (ORDER BY id) AS slot, count(*) OVER () AS n FROM w_employee
+  WHERE CAST(date_start AS DATE) <= {AS_OF} AND (date_end IS NULL OR CAST(date_end AS DATE) >= {AS_OF}))
+SELECT d.deal_id, d.employee_id AS old_employee_id, CAST(e.date_end AS DATE) AS left_on, p.id AS new_employee_id
+FROM w_deal d JOIN w_employee e ON e.id = d.employee_id
+LEFT JOIN pool p ON p.slot = {h('deal.reassign.2026-09-30', 'd.deal_id')} % (SELECT count(*) FROM pool) + 1
+WHERE d.status_id = 4 AND CAST(e.date_end AS DATE) < {AS_OF}
+"""
+
+LATER = "'2025-01-01 00:00:00'"
+# The warehouse as it was before the rows that came later.
+EARLIER_CTES = (
+    WAREHOUSE_CTES.replace("FROM crm_contact", f"FROM (SELECT * FROM crm_contact WHERE date_create < {LATER})")
+    .replace("FROM crm_lead", f"FROM (SELECT * FROM crm_lead WHERE extracted_at < {LATER})")
+    .replace("FROM crm_deal", f"FROM (SELECT * FROM crm_deal WHERE extracted_at < {LATER})")
+)
+LOAD_NEXT_EXTRACT_SQL = EARLIER_CTES + f"""
+, later_c AS (
+  SELECT DISTINCT src_key, date_create, first_name, last_name, second_name FROM crm_contact
+  WHERE date_create >= {LATER} AND src_key NOT IN (SELECT src_key FROM w_customers)),
+new_c AS (
+  SELECT src_key FROM later_c GROUP BY src_key
+  HAVING count(*) = 1 AND bool_and(NOT {missing('first_name')} AND NOT {missing('last_name')} AND NOT {missing('second_name')}
+    AND greatest(length(date_create), length(first_name), length(last_name), length(second_name)) <= 50)),
+later_l AS (
+  SELECT * FROM crm_lead WHERE extracted_at >= {LATER} AND lead_id NOT IN (SELECT src_lead_id FROM w_lead)
+  QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY extracted_at DESC) = 1),
+later_d AS (
+  SELECT deal_id, {parse_sql('date_create')} AS created, {missing('date_close')} AS close_open,
+         CASE WHEN NOT {missing('date_close')} THEN {parse_sql('date_close')} END AS closed
+  FROM (SELECT * FROM crm_deal WHERE extracted_at >= {LATER} QUALIFY row_number() OVER (PARTITION BY deal_id ORDER BY extracted_at DESC) = 1)),
+readable AS (SELECT * FROM later_d WHERE created IS NOT NULL AND (close_open OR closed IS NOT NULL)),
+new_d AS (
+  SELECT * FROM readable r WHERE deal_id NOT IN (SELECT src_deal_id FROM w_deal) AND EXISTS (
+    SELECT 1 FROM w_employee e WHERE CAST(e.date_start AS DATE) <= CAST(r.created AS DATE)
+      AND (e.date_end IS NULL OR CAST(e.date_end AS DATE) >= CAST(r.created AS DATE)))),
+moved_d AS (SELECT 1 FROM readable r JOIN w_deal d ON d.src_deal_id = r.deal_id WHERE r.closed IS DISTINCT FROM d.date_close),
+counts AS (
+  SELECT 'sales.customers' AS table_name, (SELECT count(*) FROM w_customers) AS rows_before, (SELECT count(*) FROM new_c) AS inserted, 0 AS updated
+  UNION ALL SELECT 'sales.lead', (SELECT count(*) FROM w_lead), (SELECT count(*) FROM later_l WHERE date_create IS NOT NULL), 0
+  UNION ALL SELECT 'sales.deal', (SELECT count(*) FROM w_deal), (SELECT count(*) FROM new_d), (SELECT count(*) FROM moved_d))
+SELECT *, rows_before + inserted AS rows_after FROM counts
+"""

@@ -73,6 +73,47 @@ def active_headcount_per_day(employee: DataFrame, calendar_day: DataFrame) -> Da
     )
 
 
+def staff_overlap_by_day(employee: DataFrame, job: DataFrame, calendar_day: DataFrame) -> DataFrame:
+    """Employees on duty per calendar day and job title, titles and days without anybody included.
+
+    As in ``active_headcount_per_day``, starts and ends are added up along the days, here within
+    each title; the work grows with staff + days x titles. Jobs with equal titles count together.
+    """
+    bounds = calendar_day.agg(F.min("created_date").alias("first"), F.max("created_date").alias("last")).first()
+    titles = job.select(F.col("name").alias("job_title"))
+    every_day = F.explode(F.sequence(F.lit(bounds["first"]).cast("date"), F.lit(bounds["last"]).cast("date"))).alias("created_date")
+    grid = titles.distinct().select("job_title", every_day)
+    start, end = _day("date_start"), _day("date_end")
+    on_duty = employee.where(start.isNotNull() & (end.isNull() | (end >= start))).select(
+        "job_id", F.greatest(start, F.lit(bounds["first"])).alias("joined"), F.greatest(F.date_add(end, 1), F.lit(bounds["first"])).alias("gone"), end.alias("end")
+    )
+    changes = on_duty.select("job_id", F.col("joined").alias("created_date"), F.lit(1).alias("n")).unionByName(
+        on_duty.where(F.col("end").isNotNull()).select("job_id", F.col("gone").alias("created_date"), F.lit(-1).alias("n"))
+    )
+    titled = changes.join(job.select(F.col("id").alias("job_id"), F.col("name").alias("job_title")), "job_id")
+    per_day = titled.groupBy("job_title", "created_date").agg(F.sum("n").alias("_n"))
+    so_far = Window.partitionBy("job_title").orderBy("created_date").rowsBetween(Window.unboundedPreceding, 0)
+    return grid.join(per_day, ["job_title", "created_date"], "left").select(
+        "created_date", "job_title", F.coalesce(F.sum("_n").over(so_far), F.lit(0)).cast("bigint").alias("headcount")
+    )
+
+
+def deal_close_curve(deal: DataFrame, as_of: dt.date = config.DEFAULT_AS_OF) -> DataFrame:
+    """Share of deals still open after some days (Kaplan-Meier), open deals counted as still running.
+
+    Deals are counted per length in days first, so the windows run over one row per length.
+    """
+    created, closed = _day("date_create"), _day("date_close")
+    ended = closed.isNotNull() & (closed <= F.lit(as_of))
+    known = deal.where((created <= F.lit(as_of)) & (closed.isNull() | (closed >= created)))
+    days = F.datediff(F.when(ended, closed).otherwise(F.lit(as_of)), created)
+    lengths = known.groupBy(days.alias("days")).agg(F.count("*").alias("_n"), F.count_if(ended).alias("closed"))
+    longer = Window.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0)
+    shorter = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = lengths.withColumn("at_risk", F.sum("_n").over(longer)).where(F.col("closed") > 0)
+    return at_risk.select("days", "at_risk", "closed", F.product(1 - F.col("closed") / F.col("at_risk")).over(shorter).alias("share_open"))
+
+
 def customers_by_region(region: DataFrame, customers: DataFrame) -> DataFrame:
     counts = customers.groupBy(F.col("region_id")).agg(F.count(F.lit(1)).alias("customers"))
     return region.join(counts, region["id"] == counts["region_id"], "left").select(

@@ -17,7 +17,7 @@ import hashlib
 import logging
 import os
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from crmhouse.plans import lead as lead_plan
 from crmhouse.plans.common import Built
 from crmhouse.session import scratch_until_stored
 from crmhouse.sources import fs
-from crmhouse.sources.extracts import EXTRACT_SCHEMAS, extract_path, read_extract
+from crmhouse.sources.extracts import extract_path, read_extract
 from crmhouse.sources.store import WAREHOUSE_TABLES, WarehouseStore
 
 # Tables stored in a sort order, for selective reads (Parquet min/max skipping): the non-key
@@ -47,24 +47,35 @@ SORTED_TABLES: dict[str, list[str]] = {
     "prod.calendar_day": calendar_plan.CALENDAR_SORT,
 }
 
-# Tables whose key map (warehouse key -> staging key) is stored with the build.
-KEYED_TABLES = {"sales.customers", "prod.email", "prod.employee", "sales.lead", "sales.deal"}
+# Tables whose key map (warehouse key -> staging key) is stored with the rows.
+KEYED_TABLES = ("sales.customers", "prod.email", "sales.service_type", "prod.employee", "sales.lead", "sales.deal")
 
 
 @functools.lru_cache(maxsize=1)
 def code_version() -> str:
-    """Digest of this package's source, so a changed load never reuses tables of an old one."""
+    """Digest of the source that loads tables, so a changed load never reuses tables of an old one."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
+    for folder in ("functions", "operators", "plans", "sources", "."):
+        for name in sorted(os.listdir(os.path.join(root, folder))):
             if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
+                with open(os.path.join(root, folder, name), "rb") as fh:
                     digest.update(name.encode() + fh.read())
     return digest.hexdigest()
 
 
-# The stored tables that each table is built from.
+# The extract and the stored tables that each table is built from.
+SOURCES: dict[str, str] = {
+    "sales.region": "crm_region",
+    "sales.customers": "crm_contact",
+    "prod.email": "crm_email",
+    "prod.job": "crm_work_position",
+    "sales.service_type": "crm_product_type",
+    "sales.source": "crm_source",
+    "prod.employee": "crm_employee",
+    "sales.lead": "crm_lead",
+    "sales.deal": "crm_deal",
+}
 PARENTS: dict[str, tuple[str, ...]] = {
     "sales.customers": ("sales.region",),
     "sales.service_type": ("sales.price",),
@@ -72,6 +83,8 @@ PARENTS: dict[str, tuple[str, ...]] = {
     "sales.lead": ("sales.customers", "sales.source"),
     "sales.deal": ("sales.lead", "sales.service_type", "prod.employee"),
 }
+# What tells when a row of a growing extract came: later loads take the rows from some point on.
+ARRIVAL: dict[str, str] = {"crm_contact": "date_create", "crm_lead": "extracted_at", "crm_deal": "extracted_at"}
 
 
 def with_parents(table: str) -> set[str]:
@@ -79,19 +92,11 @@ def with_parents(table: str) -> set[str]:
     return {table}.union(*(with_parents(parent) for parent in PARENTS.get(table, ())))
 
 
-# Builds known to be finished and published in this process: (root, build_id).
-_PUBLISHED: set[tuple[str, str]] = set()
-# The build whose tables the session catalog currently names as sales.* and prod.*.
-_REGISTERED: list[tuple[str, str] | None] = [None]
+# Builds known to be finished in this process: (root, build_id).
+_FINISHED: set[tuple[str, str]] = set()
 log = logging.getLogger(__name__)
 
 
-def name_maintained_table(store: WarehouseStore, qualified: str, columns: list[str] | None = None) -> None:
-    """Let the catalog name a maintained table; the next job on a published build names the build's again."""
-    store.register_maintained(qualified, columns)
-    _REGISTERED[0] = None
-
-
 class RejectedRowsError(ValueError):
     """A table that must load whole has rejected rows; nothing was published."""
 
@@ -103,7 +108,9 @@ class WarehouseBuild:
     the build stops before publishing, so no stored table is replaced. ``week_start`` is the first
     day of the calendar's weeks (1 = Sunday); ``null_is_open`` says whether a deal without a close
     text is open; ``skip_last`` never draws the last region, price, job, customer or source,
-    unless it is the only one.
+    unless it is the only one. ``before`` cuts growing extracts short: the build then takes only
+    rows whose ``ARRIVAL`` column is below the extract's value. Builds share every table whose
+    inputs and parameters agree.
     """
 
     def __init__(
@@ -119,6 +126,7 @@ class WarehouseBuild:
         week_start: int = 1,
         null_is_open: bool = True,
         skip_last: bool = False,
+        before: Mapping[str, object] | None = None,
     ):
         self.spark = spark
         self.extracts_dir = extracts_dir
@@ -129,37 +137,51 @@ class WarehouseBuild:
         self.status_labels = dict(status_labels or config.STATUS_LABELS)
         self.strict_tables = tuple(strict_tables)
         self.week_start, self.null_is_open, self.skip_last = week_start, null_is_open, skip_last
-        self.build_id = self._build_id()
+        self.before = dict(before or {})
+        self.table_ids: dict[str, str] = {}
+        for qualified in WAREHOUSE_TABLES:  # parents first
+            self.table_ids[qualified] = self._table_id(qualified)
+        self.build_id = hashlib.sha1(repr(self.table_ids).encode()).hexdigest()[:20]
 
     def extract(self, name: str) -> DataFrame:
         """An extract, schema-checked; only the tables that need it read it."""
-        return read_extract(self.spark, self.extracts_dir, name)
+        rows = read_extract(self.spark, self.extracts_dir, name)
+        return rows.where(F.col(ARRIVAL[name]) < F.lit(self.before[name])) if name in self.before else rows
 
-    def _build_id(self) -> str:
-        digest = hashlib.sha1()
-        for name in EXTRACT_SCHEMAS:
+    def _table_id(self, qualified: str) -> str:
+        """Names the table's content: its extract's files, its parents' content, all parameters and the code."""
+        digest = hashlib.sha1(code_version().encode())
+        if name := SOURCES.get(qualified):
             digest.update(fs.file_fingerprint(self.spark, extract_path(self.extracts_dir, name)).encode())
+            digest.update(repr(self.before.get(name)).encode())
         params = (self.seed, self.as_of.isoformat(), self.month_labels, sorted(self.status_labels.items()))
         digest.update(repr((*params, self.week_start, self.null_is_open, self.skip_last)).encode())
-        digest.update(code_version().encode())
+        digest.update(repr([self.table_ids[parent] for parent in PARENTS.get(qualified, ())]).encode())
         return digest.hexdigest()[:20]
 
     # -- stored parts of this build ---------------------------------------------------------
+    def part_path(self, kind: str, qualified: str) -> str:
+        return self.store.part_path(self.table_ids[qualified], kind, qualified)
+
     def table(self, qualified: str) -> DataFrame:
-        return self.store.read(self.store.part_path(self.build_id, "tables", qualified))
+        """The rows as this build stored them, whatever later jobs changed."""
+        return self.store.read(self.part_path("tables", qualified))
 
     def keys(self, qualified: str) -> DataFrame:
-        return self.store.read(self.store.part_path(self.build_id, "keys", qualified))
+        return self.store.read(self.part_path("keys", qualified))
 
     def rejected(self, qualified: str) -> DataFrame:
-        return self.store.read(self.store.part_path(self.build_id, "rejected", qualified))
+        return self.store.read(self.part_path("rejected", qualified))
+
+    def _kinds(self, qualified: str) -> list[str]:
+        return ["tables", "rejected"] + (["keys"] if qualified in KEYED_TABLES else [])
 
-    def _parts(self, qualified: str) -> list[str]:
-        kinds = ["tables", "rejected"] + (["keys"] if qualified in KEYED_TABLES else [])
-        return [self.store.part_path(self.build_id, k, qualified) for k in kinds]
+    def folders(self, tables: Iterable[str] = WAREHOUSE_TABLES) -> dict[str, str]:
+        """'kind/table' -> folder of everything this build stored for ``tables``."""
+        return {f"{k}/{t}": self.store.newest(self.part_path(k, t)) for t in WAREHOUSE_TABLES if t in tables for k in self._kinds(t)}
 
     def is_finished(self, qualified: str) -> bool:
-        return all(self.store.is_finished(p) for p in self._parts(qualified))
+        return all(self.store.is_finished(self.part_path(kind, qualified)) for kind in self._kinds(qualified))
 
     def _count(self, qualified: str) -> int:
         return self.table(qualified).count()
@@ -174,11 +196,11 @@ class WarehouseBuild:
         sort = SORTED_TABLES.get(qualified)
         if sort:
             table = table.repartitionByRange(*sort).sortWithinPartitions(*sort)
-        self.store.write(built.rejected, self.store.part_path(self.build_id, "rejected", qualified))
+        self.store.write(built.rejected, self.part_path("rejected", qualified))
         if qualified in KEYED_TABLES:
-            self.store.write(built.keys, self.store.part_path(self.build_id, "keys", qualified))
+            self.store.write(built.keys, self.part_path("keys", qualified))
         # The rows go last: a table counts as finished only when all its parts are.
-        self.store.write(table, self.store.part_path(self.build_id, "tables", qualified))
+        self.store.write(table, self.part_path("tables", qualified))
 
     # -- the twelve steps ---------------------------------------------------------------------
     def _steps(self) -> dict[str, Callable[[], Built]]:
@@ -216,39 +238,36 @@ class WarehouseBuild:
             ),
         }
 
-    def run(self, only: Iterable[str] | None = None, publish: bool = True) -> DataFrame:
-        """Build every unfinished table (or only those in ``only``) and publish when all are done.
-
-        Returns one row per table: table_name, accepted, rejected.
-        """
-        self.ensure(only, publish)
+    def run(self, only: Iterable[str] | None = None, publish: bool = True, anew: bool = False) -> DataFrame:
+        """``ensure``, then one row per finished table: table_name, accepted, rejected."""
+        self.ensure(only, publish, anew)
         return self.counts()
 
-    def ensure(self, only: Iterable[str] | None = None, publish: bool = True) -> None:
-        """Build every unfinished table (or only those in ``only``); publish when all are done."""
+    def ensure(self, only: Iterable[str] | None = None, publish: bool = True, anew: bool = False) -> None:
+        """Build every unfinished table (or only those in ``only``); publish when all are done.
+
+        A warehouse that holds this build already keeps what later jobs changed in it, unless it is
+        to be replaced ``anew``.
+        """
         wanted = set(only) if only is not None else set(WAREHOUSE_TABLES)
         key = (self.store.root, self.build_id)
-        if key in _PUBLISHED:
-            self._check_strict(publish)
-            if publish and _REGISTERED[0] != key:
-                self.store.register(self.build_id)
-                _REGISTERED[0] = key
-            return
-        steps = self._steps()
-        for qualified in WAREHOUSE_TABLES:
-            if qualified in wanted and not self.is_finished(qualified):
-                started = time.monotonic()
-                with scratch_until_stored(self.spark):
-                    self._save(qualified, steps[qualified]())
-                log.info("built %s in %.1fs", qualified, time.monotonic() - started)
-        if publish and all(self.is_finished(t) for t in WAREHOUSE_TABLES):
-            self._check_strict(publish)
-            self.store.publish(self.build_id)
-            _PUBLISHED.add(key)
-            _REGISTERED[0] = key
-
-    def _check_strict(self, publish: bool) -> None:
-        refused = [t for t in self.strict_tables if publish and self.rejected(t).limit(1).count()]
+        if key not in _FINISHED:
+            steps = self._steps()
+            for qualified in WAREHOUSE_TABLES:
+                if qualified in wanted and not self.is_finished(qualified):
+                    started = time.monotonic()
+                    with scratch_until_stored(self.spark):
+                        self._save(qualified, steps[qualified]())
+                    log.info("built %s in %.1fs", qualified, time.monotonic() - started)
+            if all(self.is_finished(t) for t in WAREHOUSE_TABLES):
+                _FINISHED.add(key)
+        if publish and key in _FINISHED:
+            self._check_strict()
+            if anew or self.store.published_build() != self.build_id:
+                self.store.publish(self.build_id, self.folders())
+
+    def _check_strict(self) -> None:
+        refused = [t for t in self.strict_tables if self.rejected(t).limit(1).count()]
         if refused:
             raise RejectedRowsError(f"rejected rows in {', '.join(refused)}; nothing was published")
 

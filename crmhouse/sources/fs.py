@@ -58,6 +58,13 @@ def folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().toString() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the data files directly in ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile()]
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or None if there is none."""
     fs, hpath = _fs_and_path(spark, path)
@@ -65,7 +72,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return None
     stream = fs.open(hpath)
     try:
-        return stream.readUTF()
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
 
@@ -76,7 +83,7 @@ def replace_text(spark: SparkSession, path: str, text: str) -> None:
     jvm = spark.sparkContext._jvm
     fresh = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}")
     stream = fs.create(fresh, False)
-    stream.writeUTF(text)
+    stream.write(bytearray(text.encode()))
     stream.close()
     rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)

@@ -1,72 +1,213 @@
+"""Jobs that change a stored warehouse, and that reports, later loads and the catalog see the changes."""
+
 import datetime as dt
 import os
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-from crmhouse.jobs import maintenance
+from crmhouse.jobs import maintenance, marts, reports
+from crmhouse.jobs.warehouse import build_warehouse
+from crmhouse.plans import reference_sql
 from crmhouse.plans.calendar import build_calendar
+from crmhouse.plans.inspection import integrity_check
+from crmhouse.sources.store import WAREHOUSE_TABLES, WarehouseStore
 from tests.conftest import data_dir
+from tests.oracle import duckdb_rows, same_rows
+
+
+@pytest.fixture
+def stored(spark, tmp_root, small_build):
+    """A warehouse of its own for each test, as built from the smallest extracts."""
+    store = WarehouseStore(spark, os.path.join(tmp_root, uuid.uuid4().hex))
+    store.publish(small_build.build_id, small_build.folders())
+    return store
+
+
+def _tables(store):
+    return {t: sorted(map(repr, store.table(t).collect())) for t in WAREHOUSE_TABLES}
+
+
+def _sound(store):
+    return integrity_check({t: store.table(t) for t in WAREHOUSE_TABLES}).where("violations <> 0").isEmpty()
 
 
 def test_append_new_contacts_continues_the_stored_table(spark, tmp_root):
-    folder, root = data_dir("sf0.001"), os.path.join(tmp_root, "appended")
-    earlier = maintenance.append_new_contacts(spark, folder, root=root, cutoff="2025-01-01").collect()
+    folder, root = data_dir(), os.path.join(tmp_root, "appended")
+    added = maintenance.append_new_contacts(spark, folder, root=root, cutoff="2025-01-01").collect()
     stored = spark.table("sales.customers").collect()
-    assert earlier and all(r.date_create >= "2025-01-01" for r in earlier)
+    assert added and all(r.date_create >= "2025-01-01" for r in added)
     ids = sorted(r.id for r in stored)
     assert ids == list(range(1, len(ids) + 1))
-    assert min(r.id for r in earlier) == len(stored) - len(earlier) + 1
-    assert [r.date_create for r in sorted(earlier, key=lambda r: r.id)] == sorted(r.date_create for r in earlier)
-    again = maintenance.append_new_contacts(spark, folder, root=root, cutoff="2025-01-01").collect()
-    assert sorted(again) == sorted(earlier)
+    assert min(r.id for r in added) == len(stored) - len(added) + 1
+    assert [r.date_create for r in sorted(added, key=lambda r: r.id)] == sorted(r.date_create for r in added)
+    assert maintenance.append_new_contacts(spark, folder, root=root, cutoff="2025-01-01").collect() == []
     assert sorted(spark.table("sales.customers").collect()) == sorted(stored)
+    assert sum(r.customers for r in reports.customers_by_region(spark, folder, root=root).collect()) == len(stored)
 
 
 def test_append_takes_only_new_contacts_of_a_later_extract(spark, tmp_root, tmp_path):
     root = os.path.join(tmp_root, "later")
-    contacts = spark.read.parquet(f"{data_dir('sf0.001')}/crm_contact.parquet")
-    os.symlink(f"{data_dir('sf0.001')}/crm_region.parquet", tmp_path / "crm_region.parquet")
-    contacts.where("date_create < '2025-01-01'").write.parquet(str(tmp_path / "crm_contact.parquet"))
-    maintenance.append_new_contacts(spark, str(tmp_path), root=root)
+    contacts = spark.read.parquet(f"{data_dir()}/crm_contact.parquet")
+    for name in ("first", "second"):
+        os.makedirs(tmp_path / name)
+        os.symlink(f"{data_dir()}/crm_region.parquet", tmp_path / name / "crm_region.parquet")
+    contacts.where("date_create < '2025-01-01'").write.parquet(str(tmp_path / "first" / "crm_contact.parquet"))
+    contacts.write.parquet(str(tmp_path / "second" / "crm_contact.parquet"))
+    maintenance.append_new_contacts(spark, str(tmp_path / "first"), root=root)
     before = spark.table("sales.customers").collect()
-    contacts.write.mode("overwrite").parquet(str(tmp_path / "crm_contact.parquet"))
-    maintenance.append_new_contacts(spark, str(tmp_path), root=root)
+    maintenance.append_new_contacts(spark, str(tmp_path / "second"), root=root)
     after = spark.table("sales.customers").collect()
     assert set(before) < set(after)
     assert all(r.date_create >= "2025-01-01" and r.id > len(before) for r in set(after) - set(before))
 
 
-def test_merge_deal_updates_is_idempotent_and_keeps_links(spark, tmp_root, small_build):
-    folder, root = data_dir("sf0.001"), os.path.join(tmp_root, "small")
-    first = maintenance.merge_deal_updates(spark, folder, root=root, cutoff=dt.datetime(2025, 1, 1))
-    rows = first.collect()
-    keys = sorted(r.deal_id for r in rows)
-    assert keys == list(range(1, len(keys) + 1))
+def test_merge_deal_updates_closes_open_deals_and_keeps_links(spark, tmp_path, stored):
+    deals, keys = stored.table("sales.deal"), stored.keys("sales.deal")
+    chosen = deals.where("status_id = 4").orderBy("deal_id").limit(3).join(keys, "deal_id").collect()
+    later, closing = dt.datetime(2027, 1, 1), "2026-12-24 10:00:00"
+    # A later delivery made up for the test: two deals closed, one with an unreadable close time, one older row.
+    rows = [(r.src_deal_id, str(r.date_create), text, later) for r, text in zip(chosen, [closing, closing, "soon"], strict=True)]
+    rows.append((chosen[0].src_deal_id, str(chosen[0].date_create), "NULL", dt.datetime(2026, 12, 31)))
+    schema = "deal_id bigint, date_create string, date_close string, extracted_at timestamp_ntz"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "crm_deal.parquet"))
+    before = {r.deal_id: r for r in deals.collect()}
+    merged = maintenance.merge_deal_updates(spark, str(tmp_path), root=stored.root, cutoff=dt.datetime(2026, 12, 1)).collect()
+    changed = {r.deal_id: r for r in merged if (r.date_close, r.status_id) != (before[r.deal_id].date_close, before[r.deal_id].status_id)}
+    assert set(changed) == {r.deal_id for r in chosen[:2]} and len(merged) == len(before)
+    for r in merged:
+        old = before[r.deal_id]
+        assert (r.lead_id, r.type_id, r.employee_id, r.date_create) == (old.lead_id, old.type_id, old.employee_id, old.date_create)
+    assert all((r.date_close, r.status_id) == (dt.datetime.fromisoformat(closing), 3) for r in changed.values())
+    load = reports.employee_deal_load(spark, data_dir(), root=stored.root).agg(F.sum("closed_deals")).first()[0]
+    assert load == spark.table("sales.deal").where("status_id = 3").count() == sum(r.status_id == 3 for r in before.values()) + 2
+
+
+def test_merge_deal_updates_from_an_early_load(spark, tmp_root):
+    root = os.path.join(tmp_root, "merged")
+    rows = maintenance.merge_deal_updates(spark, data_dir(), root=root).collect()
+    assert sorted(r.deal_id for r in rows) == list(range(1, len(rows) + 1))
     assert len({r.source_deal_id for r in rows}) == len(rows)
     assert all((r.status_id == 4) == (r.date_close is None) for r in rows)
-    second = maintenance.merge_deal_updates(spark, folder, root=root, cutoff=dt.datetime(2025, 1, 1)).collect()
-    assert sorted(second) == sorted(rows)
-    assert spark.table("sales.deal").count() == len(rows)
-    before = spark.read.parquet(f"{folder}/crm_deal.parquet").where("extracted_at < timestamp_ntz'2025-01-01'")
-    assert before.select("deal_id").distinct().count() < len(rows)
-
-
-def test_reload_price_and_services_restarts_keys(spark, tmp_root, small_build):
-    folder, root = data_dir("sf0.001"), os.path.join(tmp_root, "small")
-    maintenance.reload_price_and_services(spark, folder, root=root, seed=7)
-    reloaded = maintenance.reload_price_and_services(spark, folder, root=root, seed=42)
-    assert reloaded.exceptAll(small_build.table("sales.service_type")).count() == 0
-    assert small_build.table("sales.service_type").exceptAll(reloaded).count() == 0
-    assert spark.table("sales.service_type").exceptAll(reloaded).count() == 0
-    assert spark.table("sales.price").count() == 10
-    assert reloaded.agg(F.max("price_id")).first()[0] <= 10
-
-
-def test_refresh_calendar_replaces_every_row(spark, tmp_root):
-    folder, root = data_dir("sf0.001"), os.path.join(tmp_root, "calendar")
-    maintenance.refresh_calendar(spark, folder, root=root, as_of=dt.date(2023, 3, 5))
-    later = maintenance.refresh_calendar(spark, folder, root=root, as_of=dt.date(2026, 8, 15))
+    assert sorted(maintenance.merge_deal_updates(spark, data_dir(), root=root).collect()) == sorted(rows)
+
+
+def test_load_next_extract_continues_three_tables(spark, tmp_root, small_build):
+    root = os.path.join(tmp_root, "next")
+    first = maintenance.load_next_extract(spark, data_dir(), root=root)
+    assert same_rows(first.collect(), duckdb_rows(data_dir(), reference_sql.LOAD_NEXT_EXTRACT_SQL))
+    store = WarehouseStore(spark, root)
+    assert _sound(store)
+    after = _tables(store)
+    refused = store.rejected("sales.deal").count()
+    again = maintenance.load_next_extract(spark, data_dir(), root=root).collect()
+    assert all(r.inserted == r.updated == 0 and r.rows_before == r.rows_after for r in again)
+    assert _tables(store) == after and store.rejected("sales.deal").count() == refused > 0
+    # Every source lead is stored once under one key, whatever came in between.
+    keys = store.keys("sales.lead").collect()
+    assert len({k.lead_id for k in keys}) == len({k.src_lead_id for k in keys}) == len(keys) == small_build.table("sales.lead").count()
+
+
+def test_load_next_extract_keeps_stored_rows(spark, stored):
+    before = _tables(stored)
+    counts = maintenance.load_next_extract(spark, data_dir(), root=stored.root).collect()
+    assert all(r.inserted == r.updated == 0 for r in counts) and _tables(stored) == before
+
+
+def test_merge_name_variants_moves_every_reference(spark, stored):
+    before = {t: stored.table(t).count() for t in WAREHOUSE_TABLES}
+    merged = maintenance.merge_name_variants(spark, data_dir(), root=stored.root).collect()
+    assert merged and same_rows(merged, duckdb_rows(data_dir(), reference_sql.MERGE_NAME_VARIANTS_SQL))
+    assert _sound(stored)  # no reference to a removed id is left
+    for table in WAREHOUSE_TABLES:
+        assert before[table] - stored.table(table).count() == sum(r.table_name == table for r in merged)
+    assert maintenance.merge_name_variants(spark, data_dir(), root=stored.root).collect() == []
+    regions = reports.customers_by_region(spark, data_dir(), root=stored.root).collect()
+    assert {r.region_id for r in regions}.isdisjoint(r.old_id for r in merged if r.table_name == "sales.region")
+
+
+def test_contacts_loaded_after_a_merge_refer_to_entries_that_stayed(spark, tmp_path, stored):
+    maintenance.merge_name_variants(spark, data_dir(), root=stored.root)
+    # Contacts made up for the test.
+    rows = [(10**9 + i, "2027-01-01 00:00:00", "Ann", "Lee", "Lovna") for i in range(400)]
+    schema = "src_key bigint, date_create string, first_name string, last_name string, second_name string"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "crm_contact.parquet"))
+    assert maintenance.append_new_contacts(spark, str(tmp_path), root=stored.root).count() == 400
+    assert _sound(stored)
+
+
+def test_reassign_open_deals_changes_nothing_else(spark, stored):
+    before = {r.deal_id: r.asDict() for r in stored.table("sales.deal").collect()}
+    moved = maintenance.reassign_open_deals(spark, data_dir(), root=stored.root).collect()
+    assert moved and same_rows(moved, duckdb_rows(data_dir(), reference_sql.REASSIGN_OPEN_DEALS_SQL))
+    for r in moved:
+        assert before[r.deal_id]["employee_id"] == r.old_employee_id
+        before[r.deal_id]["employee_id"] = r.new_employee_id
+    assert {r.deal_id: r.asDict() for r in stored.table("sales.deal").collect()} == before
+    assert maintenance.reassign_open_deals(spark, data_dir(), root=stored.root).collect() == []
+
+
+def test_open_deals_stay_when_nobody_is_on_staff(spark, stored):
+    before = sorted(stored.table("sales.deal").collect())
+    moved = maintenance.reassign_open_deals(spark, data_dir(), root=stored.root, as_of=dt.date(2100, 1, 1))
+    staff = stored.table("prod.employee").where("date_end is not null")
+    stored.change({"tables/prod.employee": stored.replaced(staff, "prod.employee"), "tables/sales.deal": stored.replaced(spark.createDataFrame(before), "sales.deal")})
+    moved = maintenance.reassign_open_deals(spark, data_dir(), root=stored.root, as_of=dt.date(2100, 1, 1)).collect()
+    assert moved and all(r.new_employee_id is None for r in moved)
+    assert sorted(stored.table("sales.deal").collect()) == before
+
+
+def test_an_update_writes_only_files_that_hold_changed_rows(spark, tmp_path):
+    store = WarehouseStore(spark, str(tmp_path))
+    rows = spark.range(100).select("id", F.lit("a").alias("x"), (F.col("id") % 7).alias("y")).repartitionByRange(10, "id")
+    store.change({"tables/sales.sample": store.replaced(rows, "sales.sample")})
+    (first,) = store.parts("sales.sample")
+    for ids, value in (([3, 4], "b"), ([4, 55], "c")):
+        changes = spark.createDataFrame([(i, value) for i in ids], "id long, x string")
+        store.change({"tables/sales.sample": store.updated("sales.sample", "id", changes)})
+    parts = store.parts("sales.sample")
+    assert parts[0].folder == first.folder and len(parts[0].replaced) == 2
+    assert store.rows(parts[1:]).count() < 30
+    want = {i: ("c" if i in (4, 55) else "b" if i == 3 else "a", i % 7) for i in range(100)}
+    for table in (store.table("sales.sample"), spark.table("sales.sample")):
+        assert {r.id: (r.x, r.y) for r in table.collect()} == want and table.count() == 100
+
+
+def test_reload_price_and_services_restarts_keys(spark, stored, small_build):
+    maintenance.reload_price_and_services(spark, data_dir(), root=stored.root, seed=7)
+    assert stored.table("sales.price").exceptAll(small_build.table("sales.price")).count() > 0
+    reloaded = maintenance.reload_price_and_services(spark, data_dir(), root=stored.root, seed=42)
+    reports.customers_by_region(spark, data_dir(), root=stored.root)
+    for table in (reloaded, spark.table("sales.service_type")):
+        assert sorted(table.collect()) == sorted(small_build.table("sales.service_type").collect())
+    assert spark.table("sales.price").count() == 10 and _sound(stored)
+
+
+def test_refresh_calendar_replaces_every_row(spark, stored):
+    maintenance.refresh_calendar(spark, data_dir(), root=stored.root, as_of=dt.date(2023, 3, 5))
+    assert reports.daily_deal_calendar(spark, data_dir(), root=stored.root).agg(F.max("created_date")).first()[0] == dt.date(2023, 3, 31)
+    later = maintenance.refresh_calendar(spark, data_dir(), root=stored.root, as_of=dt.date(2026, 8, 15))
     want = build_calendar(spark, dt.date(2026, 8, 15))
-    assert spark.table("prod.calendar_day").count() == 2435
-    assert later.count() == 2435
+    assert spark.table("prod.calendar_day").count() == later.count() == 2435
     assert later.exceptAll(want).count() == 0 and want.exceptAll(later).count() == 0
+
+
+def test_a_new_build_replaces_the_changed_warehouse(spark, tmp_root):
+    root = os.path.join(tmp_root, "anew")
+    build_warehouse(spark, data_dir(), root=root)
+    store = WarehouseStore(spark, root)
+    before = store.table("sales.region").count()
+    maintenance.merge_name_variants(spark, data_dir(), root=root)
+    assert store.table("sales.region").count() < before
+    build_warehouse(spark, data_dir(), root=root)
+    assert store.table("sales.region").count() == before
+
+
+def test_the_deal_mart_is_read_by_month(spark, stored):
+    mart = marts.build_sales_mart(spark, data_dir(), root=stored.root)
+    assert mart.count() == stored.table("sales.deal").count()
+    one = spark.table("sales.deal_mart").where("month_report = '2024-05'")
+    assert dict(one.dtypes)["month_report"] == "string" and one.count() == mart.where("month_report = '2024-05'").count() > 0
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month_report" in plan
