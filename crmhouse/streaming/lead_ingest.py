@@ -1,77 +1,58 @@
-"""Streaming lead ingest: append each staging lead once to the warehouse lead table.
+"""Streaming lead ingest: arriving leads are appended to ``sales.lead`` with continuing keys.
 
-A staging lead is loaded from its first arriving row with a creation time; later rows of the
-same lead change nothing. New leads take keys continuing from the largest stored key, in order
-of extraction time, then staging key. Customer and source are drawn as in the batch lead load,
-from the stored customers and sources.
+Each source lead is loaded once, from its first arriving row that has a creation time; later rows of
+that lead change nothing. Keys continue from the largest stored one in order of extraction time,
+then source key. Customer and source are drawn as in the batch lead load.
 
-Every micro-batch writes its rows and their staging keys to a folder of its own; the table is made
-of the finished ones, and the staging keys in them are the record of what is loaded. A repeated
-micro-batch looks only at earlier ones, so restarts neither skip nor repeat a lead.
+A micro-batch adds its rows and their source keys to the warehouse in one step, and loads only leads
+whose source key is not stored yet. So one that is repeated after a stop adds nothing twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmhouse.operators.numbering import number_rows
+from crmhouse.plans.changes import append_rows, by_place, top_key
 from crmhouse.plans.lead import LEAD_COLUMNS, lead_rows
-from crmhouse.streaming.sources import batch_folders, extract_stream, new_batch_folder, run_until_caught_up
-
-EMPTY_SCHEMA = (
-    "lead_id bigint, date_create timestamp_ntz, customer_id bigint, status_id bigint, source_id bigint, src_lead_id bigint"
-)
+from crmhouse.sources.store import WarehouseStore
+from crmhouse.streaming.sources import extract_stream, run_until_caught_up
 
 
 class LeadIngest:
-    def __init__(self, spark: SparkSession, output_dir: str, customer_count: int, source_count: int, seed: int):
-        self.spark = spark
-        self.output_dir = output_dir.rstrip("/")
-        self.table_path = f"{self.output_dir}/lead"
-        self.checkpoint = f"{self.output_dir}/_checkpoint"
-        self.customer_count, self.source_count, self.seed = customer_count, source_count, seed
-
-    def stored(self, below: int | None = None) -> DataFrame:
-        """Stored leads with their staging key (finished batches, optionally before ``below``)."""
-        folders = batch_folders(self.spark, self.table_path, below).values()
-        if not folders:
-            return self.spark.createDataFrame([], EMPTY_SCHEMA)
-        return self.spark.read.schema(EMPTY_SCHEMA).parquet(*folders)
-
-    def table(self) -> DataFrame:
-        return self.stored().select(*LEAD_COLUMNS)
+    def __init__(self, store: WarehouseStore, seed: int):
+        self.store, self.seed = store, seed
+        self.checkpoint = f"{store.root}/streams/lead"
+        if not store.holds("sales.lead"):
+            spark = store.spark
+            rows = spark.createDataFrame([], "lead_id bigint, date_create timestamp_ntz, customer_id bigint, status_id bigint, source_id bigint")
+            keys = spark.createDataFrame([], "lead_id bigint, src_lead_id bigint")
+            store.change({"tables/sales.lead": store.replaced(rows, "sales.lead"), "keys/sales.lead": store.replaced(keys, "sales.lead", "keys")})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in batch_folders(self.spark, self.table_path):
-            return  # finished before a restart
-        earlier = self.stored(below=batch_id)
+        store = self.store
         firsts = (
             batch.where(F.col("date_create").isNotNull())
             .groupBy("lead_id")
             .agg(F.min_by(F.struct("date_create", "extracted_at"), "extracted_at").alias("_first"))
             .select("lead_id", "_first.date_create", "_first.extracted_at")
         )
-        fresh = firsts.join(earlier.select(F.col("src_lead_id").alias("lead_id")), "lead_id", "left_anti")
-        drawn = lead_rows(fresh, self.customer_count, self.source_count, self.seed)
-        top = earlier.agg(F.max("lead_id")).first()[0] or 0
-        numbered = number_rows(drawn, ["extracted_at", "_src_id"], "lead_id", start=top + 1)
-        out = numbered.select(*LEAD_COLUMNS, F.col("_src_id").alias("src_lead_id"))
-        out.write.parquet(new_batch_folder(self.table_path, batch_id))
+        fresh = firsts.join(store.keys("sales.lead").select(F.col("src_lead_id").alias("lead_id")), "lead_id", "left_anti")
+        source = store.table("sales.source")
+        drawn = lead_rows(fresh, store.table("sales.customers").count(), source.count(), self.seed)
+        numbered = number_rows(drawn, ["extracted_at", "_src_id"], "lead_id", start=top_key(store, "sales.lead", "lead_id") + 1)
+        keys = numbered.select("lead_id", F.col("_src_id").alias("src_lead_id"))
+        append_rows(store, "sales.lead", by_place(numbered.select(*LEAD_COLUMNS), "source_id", source), keys)
+
 
+def run_lead_ingest(store: WarehouseStore, arrivals_dir: str, seed: int, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Append every lead file that has arrived to the warehouse, then stop; a rerun resumes from the checkpoint.
 
-def run_lead_ingest(
-    spark: SparkSession,
-    arrivals_dir: str,
-    output_dir: str,
-    customer_count: int,
-    source_count: int,
-    seed: int,
-    max_files_per_trigger: int | None = 1,
-) -> LeadIngest:
-    """Process every lead file that has arrived, then stop; a rerun resumes from the checkpoint."""
-    ingest = LeadIngest(spark, output_dir, customer_count, source_count, seed)
-    stream = extract_stream(spark, arrivals_dir, "crm_lead", max_files_per_trigger)
+    The warehouse must hold customers and sources. Returns the stored leads.
+    """
+    ingest = LeadIngest(store, seed)
+    stream = extract_stream(store.spark, arrivals_dir, "crm_lead", max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(ingest.apply)
         .option("checkpointLocation", ingest.checkpoint)
@@ -79,4 +60,4 @@ def run_lead_ingest(
         .start()
     )
     run_until_caught_up(query)
-    return ingest
+    return store.table("sales.lead")

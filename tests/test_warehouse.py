@@ -66,7 +66,7 @@ def test_same_seed_same_warehouse_and_resume(spark, tmp_root, small_build):
     partial = open_build(spark, folder, root=root)
     partial.run(only={"sales.region", "sales.customers", "prod.email"}, publish=False)
     # Leave a half-written lead table behind: files but no commit marker.
-    half = partial.store.part_path(partial.build_id, "tables", "sales.lead")
+    half = partial.part_path("tables", "sales.lead")
     small_build.table("sales.lead").limit(3).write.mode("overwrite").parquet(half)
     os.remove(os.path.join(half, "_SUCCESS"))
     counts = {r.table_name: (r.accepted, r.rejected) for r in build_warehouse(spark, folder, root=root).collect()}
