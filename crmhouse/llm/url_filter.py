@@ -1,8 +1,11 @@
-"""URL filter: listed rules first; else segmented host and path words judged by naive Bayes."""
+"""URL filter: listed rules first; else segmented host and path words judged by naive Bayes.
+
+All counts and weights are Spark tables without a cap. Urls that consist of the same names are judged
+once; a name is split with the words of its own substrings, which a join looks up.
+"""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from math import log
 from typing import NamedTuple
@@ -11,13 +14,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crmhouse.session import materialize
+
 #: Words that mark a host as unwanted, in all their forms; the model learns from these which other words go with them.
 UNWANTED = (
     "ads", "adult", "adults", "bet", "bets", "betting", "bettor", "bettors", "casino", "casinos", "pill", "pills", "porn", "porno", "porns",
     "poker", "pokers", "spam", "spammed", "spammer", "spammers", "spamming", "spams", "viagra", "warez", "xxx",
 )
-VOCABULARY = 50_000
-LONGEST_WORD = 24
+SHORTEST_WORD, LONGEST_WORD = 3, 24
 
 
 class Rule(NamedTuple):
@@ -53,91 +57,106 @@ def matching_rule(rules: tuple[Rule, ...], field: str) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-class Segmenter:
-    """Splits run-together names into their likeliest words under a unigram model (Viterbi)."""
-
-    def __init__(self, counts: dict[str, int]):
-        self.total = log(sum(counts.values()) + 1)
-        self.cost = {word: self.total - log(n) for word, n in counts.items()}
-        self.known: dict[str, list[str]] = {}
-
-    def words(self, name: str) -> list[str]:
-        """A stretch without known words stays one word, at a cost that grows with its length."""
-        best: list[tuple[float, int]] = [(0.0, 0)]
-        for end in range(1, len(name) + 1):
-            ways = [(best[end - 1][0] + self.total + 3, end - 1)]
-            for start in range(max(0, end - LONGEST_WORD), end):
-                if (cost := self.cost.get(name[start:end])) is not None:
-                    ways.append((best[start][0] + cost, start))
-            best.append(min(ways))
-        words, end, unknown = [], len(name), False
-        while end:
-            word = name[best[end][1] : end]
-            if unknown and word not in self.cost:
-                words[-1] = word + words[-1]
-            else:
-                words.append(word)
-            unknown, end = word not in self.cost, best[end][1]
-        return words[::-1]
-
-    def of_url(self, host: str, path: str) -> list[str]:
-        """Words of the host (without its last label) and of the path."""
-        if host not in self.known:
-            if len(self.known) > 200_000:
-                self.known.clear()
-            self.known[host] = [w for name in re.findall("[a-z]+", host.rpartition(".")[0]) for w in self.words(name)]
-        return self.known[host] + [w for name in re.findall("[a-z]+", path.lower()) for w in self.words(name)]
+def split_name(name: str, counts: dict[str, int], total: int) -> list[str]:
+    """The likeliest words of a run-together name under a unigram model (Viterbi).
+
+    ``counts`` has the known words and ``total`` the sum over all words. A stretch without known
+    words stays one word, at a cost that grows with its length.
+    """
+    all_words = log(total + 1)
+    best: list[tuple[float, int]] = [(0.0, 0)]
+    for end in range(1, len(name) + 1):
+        ways = [(best[end - 1][0] + all_words + 3, end - 1)]
+        for start in range(max(0, end - LONGEST_WORD), end):
+            if n := counts.get(name[start:end]):
+                ways.append((best[start][0] + all_words - log(n), start))
+        best.append(min(ways))
+    words, end, unknown = [], len(name), False
+    while end:
+        word = name[best[end][1] : end]
+        if unknown and word not in counts:
+            words[-1] = word + words[-1]
+        else:
+            words.append(word)
+        unknown, end = word not in counts, best[end][1]
+    return words[::-1]
+
+
+def _letters(text: Column) -> Column:
+    """The runs of letters a-z in a text, joined with spaces."""
+    return F.trim(F.regexp_replace(F.lower(text), "[^a-z]+", " "))
+
+
+def _word_counts(urls: DataFrame, unwanted: tuple[str, ...]) -> DataFrame:
+    """How often each word occurs where its ends show: in paths and in hyphenated parts of hosts."""
+    hyphenated = F.array_join(F.filter(F.split("host", "[.]"), lambda name: name.contains("-")), " ")
+    words = urls.select(F.explode(F.split(_letters(F.concat(hyphenated, F.lit(" "), F.col("path"))), " ")).alias("word"), F.lit(1).alias("n"))
+    listed = urls.sparkSession.createDataFrame([(word, 0) for word in unwanted], "word string, n int")
+    return words.filter(F.length("word").between(SHORTEST_WORD, LONGEST_WORD)).unionAll(listed).groupBy("word").agg(
+        F.greatest(F.sum("n"), F.lit(1)).alias("n")
+    )
+
+
+def _split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """(name, words) of distinct names, words without a count left out and repeated ones kept."""
+    total = counts.agg(F.sum("n")).first()[0]
+    starts = F.sequence(F.lit(1), F.length("name") - SHORTEST_WORD + 1)
+    lengths = F.sequence(F.lit(SHORTEST_WORD), F.lit(LONGEST_WORD))
+    long_enough = names.filter(F.length("name") >= SHORTEST_WORD)
+    parts = long_enough.select("name", F.explode(starts).alias("start")).select("name", "start", F.explode(lengths).alias("size"))
+    parts = parts.filter(F.col("start") + F.col("size") <= F.length("name") + 1)
+    parts = parts.select("name", F.expr("substring(name, start, size)").alias("word")).distinct()
+    # A name has at most 22 parts for each of its letters.
+    known = parts.join(counts, "word").groupBy("name").agg(F.collect_list("word").alias("words"), F.collect_list("n").alias("counts"))
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words = []
+            for name, own, n in zip(batch["name"], batch["words"], batch["counts"], strict=True):
+                found = dict(zip(own, (int(x) for x in n), strict=True))
+                words.append([w for w in split_name(name, found, total) if w in found])
+            yield pd.DataFrame({"name": batch["name"], "words": words})
+
+    return known.mapInPandas(split, "name string, words array<string>")
+
+
+def _log_odds(seen: DataFrame) -> DataFrame:
+    """How much each word speaks for blocking: multinomial naive Bayes with add-one smoothing."""
+    sums = seen.agg(F.coalesce(F.sum("blocked"), F.lit(0)), F.coalesce(F.sum("allowed"), F.lit(0)), F.count("*")).first()
+    all_blocked, all_allowed = sums[0] + sums[2] + 1, sums[1] + sums[2] + 1
+    return seen.select("word", (F.log((F.col("blocked") + 1) / all_blocked) - F.log((F.col("allowed") + 1) / all_allowed)).alias("odds"))
 
 
 def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, unwanted: tuple[str, ...] = UNWANTED) -> DataFrame:
     """page_id, host, path, rule and verdict (allow or block) of every page, one row per input row.
 
     Word counts for the segmentation come from all paths and all hyphenated host names, which show
-    where words end; the VOCABULARY most frequent are used, which bounds what is broadcast. Naive Bayes learns from all pages, those with
-    an unwanted word in the url being its examples to block. A url without words is as likely to
-    be blocked as pages are on the whole; null and malformed urls have none. Ties are allowed.
+    where words end. Naive Bayes learns from all pages, those with an unwanted word in the url being
+    its examples to block; a word that a url repeats counts as often. The host's last label is not
+    looked at. A url without words is as likely to be blocked as pages are on the whole; null and
+    malformed urls have none. Ties are allowed.
     """
-    spark = pages.sparkSession
     urls = with_host_and_path(pages)
-    hyphenated = F.array_join(F.filter(F.split("host", "[.]"), lambda name: name.contains("-")), " ")
-    names = F.explode(F.split(F.concat(hyphenated, F.lit(" "), F.lower("path")), "[^a-z]+")).alias("word")
-    frequent = (
-        urls.select(names).filter(f"length(word) between 3 and {LONGEST_WORD}").groupBy("word").count()
-        .orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()
+    names = _letters(F.concat(F.regexp_replace("host", "[.]?[^.]*$", ""), F.lit(" "), F.col("path")))
+    ruled = urls.select("*", names.alias("names"), matching_rule(rules, "name").alias("rule"), matching_rule(rules, "verdict").alias("listed"))
+    kinds = materialize(ruled.groupBy("names").agg(F.count("*").alias("pages")), "url_kinds")
+    counts = materialize(_word_counts(urls, unwanted), "url_words")
+    each = kinds.select("names", "pages", F.explode(F.split("names", " ")).alias("name"))
+    split = materialize(_split_names(each.select("name").distinct(), counts), "url_names")
+
+    bad = F.arrays_overlap("words", F.array(*[F.lit(word) for word in unwanted]))
+    worded = each.join(split, "name")
+    marked = materialize(worded.filter(bad).select("names").distinct().withColumn("bad", F.lit(True)), "unwanted_urls")
+    examples = worded.join(marked, "names", "left").select(F.explode("words").alias("word"), "pages", F.coalesce("bad", F.lit(False)).alias("bad"))
+    seen = examples.groupBy("word").agg(
+        F.sum(F.when(F.col("bad"), F.col("pages")).otherwise(0)).alias("blocked"), F.sum(F.when(F.col("bad"), 0).otherwise(F.col("pages"))).alias("allowed")
     )
-    counts = {row["word"]: row["count"] for row in frequent} | {w: 1 for w in unwanted if w not in {r["word"] for r in frequent}}
-    segmenter = spark.sparkContext.broadcast(Segmenter(counts))
-
-    def segmented(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [sorted(set(segmenter.value.of_url(*url))) for url in zip(batch["host"], batch["path"], strict=True)]
-            blocked = [not bad.isdisjoint(words) for words in found]
-            yield pd.DataFrame({"words": [[w for w in words if w in segmenter.value.cost] for words in found], "blocked": blocked})
-
-    bad = set(unwanted)
-    examples = urls.select("host", "path").mapInPandas(segmented, "words array<string>, blocked boolean")
-    seen = (
-        examples.select(F.explode(F.concat("words", F.array(F.lit("")))).alias("word"), "blocked")
-        .groupBy("word").agg(F.count_if("blocked").alias("blocked"), F.count_if(~F.col("blocked")).alias("allowed")).collect()
+    weights = materialize(_log_odds(materialize(seen, "word_examples")), "word_weights")
+    of_names = split.select("name", F.explode("words").alias("word")).join(weights, "word").groupBy("name").agg(F.sum("odds").alias("odds"))
+    scores = each.join(materialize(of_names, "name_weights"), "name").groupBy("names").agg(F.sum("odds").alias("odds"))
+    blocked = kinds.join(marked, "names").agg(F.coalesce(F.sum("pages"), F.lit(0))).first()[0]
+    prior = log((blocked + 1) / ((kinds.agg(F.sum("pages")).first()[0] or 0) - blocked + 1))
+    judged = F.when(F.coalesce("odds", F.lit(0.0)) + prior > 0, "block").otherwise("allow")
+    return ruled.join(materialize(scores, "url_scores"), "names", "left").select(
+        "page_id", "host", "path", "rule", F.coalesce("listed", judged).alias("verdict")
     )
-    weights = spark.sparkContext.broadcast(log_odds({row["word"]: (row["blocked"], row["allowed"]) for row in seen}))
-
-    def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            odds = [
-                weights.value.get("", 0.0) + sum(weights.value.get(word, 0.0) for word in set(segmenter.value.of_url(*url)))
-                for url in zip(batch["host"], batch["path"], strict=True)
-            ]
-            yield batch.assign(verdict=batch["verdict"].where(batch["verdict"].notna(), ["block" if x > 0 else "allow" for x in odds]))
-
-    ruled = urls.withColumn("rule", matching_rule(rules, "name")).withColumn("verdict", matching_rule(rules, "verdict"))
-    return ruled.mapInPandas(judged, ruled.schema)
-
-
-def log_odds(seen: dict[str, tuple[int, int]]) -> dict[str, float]:
-    """How much each word speaks for blocking (multinomial, add-one smoothing); '' has the prior."""
-    blocked, allowed = seen.get("", (0, 0))
-    words = {word: n for word, n in seen.items() if word}
-    all_blocked, all_allowed = (sum(n[k] for n in words.values()) + len(words) + 1 for k in (0, 1))
-    odds = {word: log((b + 1) / all_blocked) - log((a + 1) / all_allowed) for word, (b, a) in words.items()}
-    return odds | {"": log((blocked + 1) / (allowed + 1))}

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -13,7 +15,7 @@ from tokenizers import Tokenizer
 from crmhouse.llm import quality_classifier, toxicity
 from crmhouse.llm.quality_rules import judge_quality
 from crmhouse.llm.tokens import TokenCounts, WordIds, count_tokens, single_token_strings
-from crmhouse.llm.url_filter import Segmenter, filter_urls
+from crmhouse.llm.url_filter import LONGEST_WORD, UNWANTED, filter_urls, split_name
 
 # Made-up texts: nulls, empty ones, repeats, odd white space, a special token, a very long one.
 TEXTS = [
@@ -86,7 +88,7 @@ def test_toxicity_finds_unseen_spellings(spark):
 
 
 def test_url_filter(spark):
-    assert Segmenter({"cheap": 9, "pills": 5, "che": 1}).words("cheappills") == ["cheap", "pills"]
+    assert split_name("cheappills", {"cheap": 9, "pills": 5, "che": 1}, 15) == ["cheap", "pills"]
     urls = {
         1: "http://www.Example.com/en/1?x", 2: "https://blog.example.com/en/", 3: "http://a.net/es/", 4: "http://a.com", 5: None,
         6: "no url", 7: "http://casinowin.org/x#y", 8: "http://garden.org/", 9: "http://garden.org/", 10: "http://casino-win.org/",
@@ -105,3 +107,28 @@ def test_url_filter_knows_inflected_words(spark):
     urls = ["http://free-bets.org/en/"] * 6 + ["http://green-garden.org/en/"] * 6
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     assert [r.verdict for r in filter_urls(pages).orderBy("page_id").collect()] == ["block"] * 6 + ["allow"] * 6
+
+
+def test_url_verdicts_equal_a_plain_naive_bayes(spark):
+    draw = random.Random(8)
+    plain, shady = ["garden", "green", "tea", "book", "house", "far"], ["casino", "win", "jackpot", "bets", "luck"]
+    urls = []
+    for i in range(400):
+        words = draw.choices(shady if i % 3 == 0 else plain, k=3) + draw.choices(plain, k=1)
+        host = draw.choice(["-", ""]).join(words[:2])
+        urls.append(f"http://{host}.org/{words[2]}/{words[2]}/{words[3]}{i % 7}")
+    names = [re.findall("[a-z]+", u[7:].replace(".org", " ", 1)) for u in urls]
+    sure = [w for u in urls for w in re.findall("[a-z]+", (u[7:].split(".org")[0] if "-" in u else "") + " " + u.split(".org")[1])]
+    counts = Counter(w for w in sure if 3 <= len(w) <= LONGEST_WORD)
+    counts |= {w: 1 for w in UNWANTED if w not in counts}
+    words = [[w for n in own for w in split_name(n, counts, sum(counts.values())) if w in counts] for own in names]
+    bad = [not set(UNWANTED).isdisjoint(w) for w in words]
+    seen = [Counter(w for own, b in zip(words, bad, strict=True) if b == side for w in own) for side in (True, False)]
+    known = set(seen[0]) | set(seen[1])
+    sums = [sum(s.values()) + len(known) + 1 for s in seen]
+    prior = math.log((sum(bad) + 1) / (len(bad) - sum(bad) + 1))
+    odds = [prior + sum(math.log((seen[0][w] + 1) / sums[0]) - math.log((seen[1][w] + 1) / sums[1]) for w in own) for own in words]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in filter_urls(pages, rules=()).collect()}
+    assert found == {i: "block" if x > 0 else "allow" for i, x in enumerate(odds)}
+    assert len({found[i] for i in range(400) if not bad[i]}) == 2  # shady words are found without a listed one
