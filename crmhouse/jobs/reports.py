@@ -45,6 +45,12 @@ def source_key_map(spark: SparkSession, extracts_dir: str, root=None, seed=SEED,
     return marts.source_key_map(_wh(spark, extracts_dir, root, seed, as_of), KEYED_TABLES)
 
 
+def busiest_day_rosters(spark: SparkSession, extracts_dir: str, root=None, seed=SEED, as_of=AS_OF, n: int = 20) -> DataFrame:
+    """Who was on staff on the days with the most new deals, and how many each took."""
+    b = _wh(spark, extracts_dir, root, seed, as_of)
+    return reports.busiest_day_rosters(b.table("sales.deal"), b.table("prod.employee"), n)
+
+
 def customers_by_region(spark: SparkSession, extracts_dir: str, root=None, seed=SEED, as_of=AS_OF) -> DataFrame:
     """Customers per stored region, regions without customers included."""
     b = _wh(spark, extracts_dir, root, seed, as_of)

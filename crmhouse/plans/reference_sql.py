@@ -484,3 +484,10 @@ counts AS (
   UNION ALL SELECT 'sales.deal', (SELECT count(*) FROM w_deal), (SELECT count(*) FROM new_d), (SELECT count(*) FROM moved_d))
 SELECT *, rows_before + inserted AS rows_after FROM counts
 """
+
+BUSIEST_DAY_ROSTERS_SQL = WAREHOUSE_CTES + """
+, days AS (SELECT CAST(date_create AS DATE) AS day, count(*) AS deals FROM w_deal GROUP BY 1 ORDER BY deals DESC, day LIMIT 20)
+SELECT day AS created_date, deals, e.id AS employee_id, e.last_name,
+       (SELECT count(*) FROM w_deal d WHERE d.employee_id = e.id AND CAST(d.date_create AS DATE) = day) AS own_deals
+FROM days JOIN w_employee e ON CAST(e.date_start AS DATE) <= day AND (e.date_end IS NULL OR CAST(e.date_end AS DATE) >= day)
+"""

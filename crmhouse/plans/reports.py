@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from crmhouse import config
 from crmhouse.functions.temporal import parse_timestamp_text
 from crmhouse.functions.text import gender_flag
+from crmhouse.operators.picking import active_pairs
+from crmhouse.plans.deal import staff_periods
+from crmhouse.session import materialize
 
 
 def _day(c: str) -> Column:
@@ -114,6 +117,21 @@ def deal_close_curve(deal: DataFrame, as_of: dt.date = config.DEFAULT_AS_OF) ->
     return at_risk.select("days", "at_risk", "closed", F.product(1 - F.col("closed") / F.col("at_risk")).over(shorter).alias("share_open"))
 
 
+def busiest_day_rosters(deal: DataFrame, employee: DataFrame, n: int = 20) -> DataFrame:
+    """Everybody on staff on the ``n`` days with the most new deals, and how many of these each took.
+
+    Days with equally many deals count in order of date.
+    """
+    taken = materialize(deal.groupBy(_day("date_create").alias("day"), "employee_id").agg(F.count("*").alias("own_deals")), "deals_taken")
+    days = taken.groupBy("day").agg(F.sum("own_deals").alias("deals")).orderBy(F.desc("deals"), "day").limit(n)
+    days = materialize(days, "busiest_days")
+    on_staff = active_pairs(days.select("day"), staff_periods(employee)).withColumnRenamed("member", "employee_id")
+    names = employee.select(F.col("id").alias("employee_id"), "last_name")
+    return on_staff.join(days, "day").join(names, "employee_id").join(taken, ["day", "employee_id"], "left").select(
+        F.col("day").alias("created_date"), "deals", "employee_id", "last_name", _zero("own_deals")
+    )
+
+
 def customers_by_region(region: DataFrame, customers: DataFrame) -> DataFrame:
     counts = customers.groupBy(F.col("region_id")).agg(F.count(F.lit(1)).alias("customers"))
     return region.join(counts, region["id"] == counts["region_id"], "left").select(

@@ -83,3 +83,34 @@ def test_pick_active_keeps_every_row_and_picks_only_eligible_staff(spark):
         assert (r.emp in allowed[r.d]) if allowed[r.d] else r.emp is None
         assert r.n == len(allowed[r.d])
     assert {r.emp for r in picked if r.d == dt.date(2024, 3, 31)} == {1, 2}
+
+
+def test_close_curve_of_a_hand_worked_example(spark):
+    from crmhouse.plans.reports import deal_close_curve
+
+    day = lambda d: dt.datetime(2024, 1, d, 9)
+    # Ended after 1, 1 and 3 days; still running after 2 and 9 days; one closes before it starts, one starts later.
+    spans = [(1, 2), (5, 6), (1, 4), (8, None), (1, None), (5, 3), (11, None), (1, 20)]
+    deals = spark.createDataFrame([(day(a), b and day(b)) for a, b in spans], "date_create timestamp_ntz, date_close timestamp_ntz")
+    rows = [tuple(r) for r in deal_close_curve(deals, dt.date(2024, 1, 10)).orderBy("days").collect()]
+    assert [r[:3] for r in rows] == [(1, 6, 2), (3, 3, 1)]
+    assert [round(r[3], 12) for r in rows] == [round(4 / 6, 12), round(4 / 6 * 2 / 3, 12)]
+
+
+def test_cycle_quantiles_are_values_of_their_year(spark):
+    from crmhouse.plans.reports import approx_deal_cycle_quantiles
+
+    start = dt.datetime(2024, 1, 1)
+    deals = spark.createDataFrame(
+        [(start, start + dt.timedelta(days=i), 3) for i in range(1, 101)] + [(start, None, 4)],
+        "date_create timestamp_ntz, date_close timestamp_ntz, status_id long",
+    )
+    assert [tuple(r) for r in approx_deal_cycle_quantiles(deals).collect()] == [(2024, 100, 50.0, 90.0, 99.0)]
+
+
+def test_an_older_row_never_replaces_a_newer_state(spark):
+    from crmhouse.plans.extract_reports import upsert_latest
+
+    schema = "id long, x string, at int"
+    state, incoming = spark.createDataFrame([(1, "new", 5), (2, "old", 1)], schema), spark.createDataFrame([(1, "late", 3), (2, "newer", 2)], schema)
+    assert {r.id: r.x for r in upsert_latest(state, incoming, "id", "at").collect()} == {1: "new", 2: "newer"}
