@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,8 @@ from crmhouse.llm import (
 )
 from crmhouse.session import materialize
 
-#: Set CORPUS_SURROGATE_KEY to a secret of your own, so that nobody else can repeat the draws.
-SURROGATE_KEY = os.environ.get("CORPUS_SURROGATE_KEY", "corpus")
+#: Set CORPUS_SURROGATE_KEY to a secret of your own to get the same surrogates in every run; without it each process draws a key.
+SURROGATE_KEY = os.environ.get("CORPUS_SURROGATE_KEY") or secrets.token_hex(16)
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:

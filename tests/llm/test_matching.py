@@ -170,6 +170,29 @@ def test_surrogates_cover_national_phones_untitled_names_and_any_secret(spark):
     assert not {"John", "Smith", "Lee"} & set(words) and words[4:11] == [first, family, "left", family, first, "and", "Smithers"]
 
 
+def test_one_person_or_number_keeps_one_surrogate_in_every_spelling(spark):
+    # Made-up people and numbers, each written in two or three ways.
+    texts = [
+        "Mr Smith", "Mr SMITH", "+1 212 555 1234", "(212) 555-1234", "4111 1111 1111 1111", "4111111111111111", "Ann.Lee@Mail.example.com",
+        "ann.lee@mail.example.com", "+49 (0)171 1234567", "0171/1234567", "ab1c" * 8, "AB1C" * 8, "Mr Adam Smith: SMITH",
+    ]
+    new = [r.text for r in replace_personal_data(_frame(spark, texts), "key").select("row.*").orderBy("doc_id").collect()]
+    digits = ["".join(c for c in text if c.isdigit()) for text in new]
+    assert new[1] == "Mr " + new[0][3:].upper() and digits[2] == "1" + digits[3] and digits[4] == digits[5]
+    assert new[6].lower() == new[7] and new[6][0].isupper() and digits[8][3:] == digits[9][1:] and new[10].upper() == new[11]
+    assert new[12].split()[2:] == [new[0][3:] + ":", new[0][3:].upper()]
+    assert all(len(a) == len(b) and a != b for a, b in zip(new[2:12], texts[2:12], strict=True))
+
+
+def test_names_are_found_by_common_first_names(spark):
+    # Made-up people; places and single first names stay.
+    texts = ["Then John Miller came. Miller and Jean-Pierre Blanc left.", "at John Street", "John is here", "Maria Elizabeth College", "Johnny Cash"]
+    rows = {r.doc_id: r for r in replace_personal_data(_frame(spark, texts), "key").select("row.*", "n_replaced").collect()}
+    assert [rows[i].text for i in range(1, 5)] == texts[1:] and rows[0].n_replaced == 3
+    words = rows[0].text.replace(".", "").split()
+    assert words[2] == words[4] and not {"John", "Miller", "Jean-Pierre", "Blanc"} & set(words)
+
+
 def test_first_names_stay_distinct(spark):
     # 40 made-up first names, more than there are surrogates without a further syllable.
     names = [a + b for a in ("Ba", "Do", "Ke", "Lu") for b in ("ban", "den", "fin", "gor", "lan", "min", "nor", "rik", "sam", "tom")]
