@@ -19,21 +19,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmhouse.llm.texts import MARK, SPACE, byte_kinds, byte_values, hashed_words, mix, slices, text_bytes
+from crmhouse.operators.numbering import number_rows_counted
 from crmhouse.session import materialize
 
 KINDS = np.where(byte_kinds(marks=True) == MARK, SPACE, byte_kinds(marks=True)).astype(np.uint8)
 VALUES = byte_values(lower=False)
-#: Benchmark passages searched for in one pass over the documents; it bounds what is broadcast.
-BLOCK = 2000
-RANK = 256
+#: Passages that share a latent space, which has a dimension for each, so none blur into others.
+BLOCK = 256
+#: Blocks searched for in one pass over the documents; it bounds what is broadcast.
+AT_ONCE = 8
 WINDOW, STEP = 32, 16
-LEAST_COSINE = 0.65
+LEAST_COSINE = 0.55
 
 
 class Passages(NamedTuple):
     """What a task needs to search for one block of benchmark passages."""
 
-    ids: np.ndarray
+    ids: pa.Array
     vocabulary: np.ndarray  # sorted word hashes
     weight: np.ndarray  # inverse document frequency of each word, and 0 for other words
     basis: np.ndarray  # latent vector of each word, and 0 for other words
@@ -116,15 +118,17 @@ def _times_transpose(passages: DataFrame, vocabulary: np.ndarray, weight: np.nda
     return product
 
 
-def fit_passages(docs: DataFrame, passages: DataFrame) -> Passages:
-    """The latent space and checks of one block of benchmark passages (item_id, text and maybe answer)."""
-    items = passages.toPandas()
-    words, first = lowered_words(pa.array(items["text"], pa.string()))
+def fit_passages(passages: DataFrame, known: np.ndarray, frequency: np.ndarray, total: int) -> Passages:
+    """The latent space and checks of one block of benchmark passages (item_id, text and maybe answer).
+
+    ``known`` holds sorted word hashes, those of the block included, ``frequency`` in how many of the
+    ``total`` documents each occurs.
+    """
+    items = passages.toArrow().combine_chunks()
+    words, first = lowered_words(items["text"].combine_chunks())
     vocabulary = np.unique(words)
-    frequency, total = _document_frequency(docs, vocabulary)
-    weight = np.append(np.log((total + 1) / (frequency + 1)) + 0.1, 0)
-    rank = min(RANK, len(items))
-    basis = np.random.default_rng(5).normal(size=(len(vocabulary) + 1, rank))
+    weight = np.append(np.log((total + 1) / (frequency[np.searchsorted(known, vocabulary)] + 1)) + 0.1, 0)
+    basis = np.random.default_rng(5).normal(size=(len(vocabulary) + 1, len(items)))
     for _ in range(2):
         basis = np.linalg.qr(_times_transpose(passages, vocabulary, weight, basis))[0]
     basis[-1] = 0
@@ -132,13 +136,13 @@ def fit_passages(docs: DataFrame, passages: DataFrame) -> Passages:
     latent = np.stack([(basis[w] * weight[w, None]).sum(0) for w in own])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     answers = [np.unique(w)[np.argsort(-weight[np.unique(w)], kind="stable")][: ceil(len(w) / 4)] for w in own]
-    if "answer" in items:
-        said, begin = lowered_words(pa.array(items["answer"], pa.string()))
+    if "answer" in items.column_names:
+        said, begin = lowered_words(items["answer"].combine_chunks())
         given = [numbered(said[a:b], vocabulary) for a, b in zip(begin[:-1], begin[1:], strict=True)]
         answers = [np.unique(a) if len(a) else rare for a, rare in zip(given, answers, strict=True)]
     masses = [(weight[w] ** 2).sum() * min(1, (WINDOW - STEP) / len(w)) for w in own]
     return Passages(
-        items["item_id"].to_numpy(), vocabulary, weight, basis.astype(np.float32), latent.astype(np.float32), own, answers, 0.35 * min(masses)
+        items["item_id"].combine_chunks(), vocabulary, weight, basis.astype(np.float32), latent.astype(np.float32), own, answers, 0.35 * min(masses)
     )
 
 
@@ -177,30 +181,39 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.6)
     ``share`` is the part of the passage's words found in their order, ``least_share`` at least;
     case and punctuation don't count. If the benchmark has a column ``answer``, half of its words
     must be near as well; without one, or where it is null, the passage's rarest words stand in.
-    The benchmark is searched in blocks of about BLOCK passages, each in one pass over all texts.
-    Null or empty passages and texts match nothing; repeated rows give repeated results.
+    The benchmark is searched in blocks of BLOCK passages, AT_ONCE of them in one pass over all texts.
+    Null or empty passages and texts match nothing; repeated rows give repeated results. Ids can be of
+    any type and null.
     """
     columns = [c for c in ("item_id", "text", "answer") if c in benchmark.columns]
     passages = benchmark.select(columns).filter("text rlike '[\\\\p{L}\\\\p{N}]'")
-    blocks = ceil(passages.count() / BLOCK)
+    passages, count = number_rows_counted(passages, columns, "number", start=0)
+    passages = materialize(passages.withColumn("block", F.floor(F.col("number") / BLOCK)).drop("number"), "passages")
     schema = docs.select("doc_id").join(benchmark.select("item_id")).withColumn("share", F.lit(0.0)).schema
     found = docs.sparkSession.createDataFrame([], schema)
-    for block in range(blocks):
-        own = materialize(passages.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block), "passages")
-        shared = docs.sparkSession.sparkContext.broadcast(fit_passages(docs, own))
+    blocks = ceil(count / BLOCK)
+    for start in range(0, blocks, AT_ONCE):
+        group = range(start, min(start + AT_ONCE, blocks))
+        texts = passages.filter(F.col("block").between(group[0], group[-1])).select("text").toArrow()["text"]
+        known = np.unique(lowered_words(texts.combine_chunks())[0])
+        frequency, total = _document_frequency(docs, known)
+        fitted = [fit_passages(passages.filter(F.col("block") == block).drop("block"), known, frequency, total) for block in group]
+        shared = docs.sparkSession.sparkContext.broadcast(fitted)
 
         def searched(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in slices(batch):
-                    leaks = leaks_in(*lowered_words(part.column("text")), shared.value, least_share)
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            part.column("doc_id").take(pa.array([text for text, _, _ in leaks], pa.int64())),
-                            pa.array([shared.value.ids[item] for _, item, _ in leaks], pa.int64()),
-                            pa.array([share for _, _, share in leaks], pa.float64()),
-                        ],
-                        ["doc_id", "item_id", "share"],
-                    )
+                    words, first = lowered_words(part.column("text"))
+                    for block in shared.value:
+                        leaks = leaks_in(words, first, block, least_share)
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                part.column("doc_id").take(pa.array([text for text, _, _ in leaks], pa.int64())),
+                                block.ids.take(pa.array([item for _, item, _ in leaks], pa.int64())),
+                                pa.array([share for _, _, share in leaks], pa.float64()),
+                            ],
+                            ["doc_id", "item_id", "share"],
+                        )
 
         found = found.unionAll(docs.select("doc_id", "text").mapInArrow(searched, schema))
     return found

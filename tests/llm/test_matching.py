@@ -83,6 +83,34 @@ def test_phrases_from_several_documents_are_no_passage(spark):
     assert [(r.start_word, r.end_word) for r in repeated_passages(_frame(spark, [same, same])).collect()] == [(0, 100)] * 2
 
 
+def test_passages_of_fifty_words_equal_brute_force(spark):
+    # Made-up texts with text ids: every third pair shares 50 words or more, the others at most 19.
+    draw, texts, sharing = random.Random(9), [], set()
+    for pair in range(60):
+        shared = _prose(draw, draw.randrange(50, 90) if pair % 3 == 0 else draw.randrange(20))
+        sharing |= {f"d{2 * pair:03}", f"d{2 * pair + 1:03}"} if pair % 3 == 0 else set()
+        texts += [" ".join(_prose(draw, draw.randrange(80)) + shared + _prose(draw, draw.randrange(80))) for _ in range(2)]
+    texts.append(" ".join(_prose(draw, 60_000)))
+    docs = spark.createDataFrame([(f"d{i:03}", text) for i, text in enumerate(texts)], "doc_id string, text string")
+    rows = repeated_passages(docs).collect()
+    assert {r.doc_id for r in rows} == sharing
+    words = {f"d{i:03}": text.split() for i, text in enumerate(texts)}
+    for r in rows:
+        passage = " ".join(words[r.doc_id][r.start_word : r.end_word])
+        assert sum(passage in text for text in texts) == 2 and r.n_words >= 20
+
+
+def test_leaks_of_a_large_benchmark_are_all_found(spark):
+    # Made-up passages with text ids, more than share one latent space; a seventh of the words is replaced.
+    draw = random.Random(10)
+    items = [_prose(draw, draw.randrange(15, 50)) for _ in range(600)]
+    benchmark = spark.createDataFrame([(f"q{i}", " ".join(w)) for i, w in enumerate(items)] + [(None, " ".join(items[0]))], "item_id string, text string")
+    texts = [" ".join(_prose(draw, 60) + [w if k % 7 else "other" for k, w in enumerate(items[i])] + _prose(draw, 60)) for i in range(0, 600, 3)]
+    texts += [" ".join(_prose(draw, 150)) for _ in range(100)]
+    found = {(r.doc_id, r.item_id) for r in find_leaks(_frame(spark, texts), benchmark).collect()}
+    assert found == {(i, f"q{3 * i}") for i in range(200)} | {(0, None)}
+
+
 def test_leaks_are_found_when_reworded(spark):
     draw = random.Random(6)
     items = [_prose(draw, size) for size in (15, 30, 60, 20)]
