@@ -101,11 +101,11 @@ def test_passages_of_fifty_words_equal_brute_force(spark):
 
 
 def test_leaks_of_a_large_benchmark_are_all_found(spark):
-    # Made-up passages with text ids, more than share one latent space; a seventh of the words is replaced.
+    # Made-up passages with text ids, more than share one latent space; after every seventh word another is put in.
     draw = random.Random(10)
     items = [_prose(draw, draw.randrange(15, 50)) for _ in range(600)]
     benchmark = spark.createDataFrame([(f"q{i}", " ".join(w)) for i, w in enumerate(items)] + [(None, " ".join(items[0]))], "item_id string, text string")
-    texts = [" ".join(_prose(draw, 60) + [w if k % 7 else "other" for k, w in enumerate(items[i])] + _prose(draw, 60)) for i in range(0, 600, 3)]
+    texts = [" ".join(_prose(draw, 60) + [w if k % 7 else w + " other" for k, w in enumerate(items[i])] + _prose(draw, 60)) for i in range(0, 600, 3)]
     texts += [" ".join(_prose(draw, 150)) for _ in range(100)]
     found = {(r.doc_id, r.item_id) for r in find_leaks(_frame(spark, texts), benchmark).collect()}
     assert found == {(i, f"q{3 * i}") for i in range(200)} | {(0, None)}
