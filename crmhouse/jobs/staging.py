@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
@@ -162,3 +163,8 @@ def deals_without_active_employee(spark: SparkSession, extracts_dir: str, root=N
 def deal_status_history(spark: SparkSession, extracts_dir: str) -> DataFrame:
     """Validity history of each deal's extracted versions: open or closed, from when to when."""
     return extract_reports.deal_status_history(read_extract(spark, extracts_dir, "crm_deal"))
+
+
+def deals_as_reported(spark: SparkSession, extracts_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Each creation month's deal counts as they were known at every month end."""
+    return extract_reports.deals_as_reported(read_extract(spark, extracts_dir, "crm_deal"), as_of)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crmhouse import config
 from crmhouse.functions.draws import draw_hash
 from crmhouse.functions.temporal import parse_timestamp_text
 from crmhouse.functions.text import is_missing_or_marker
@@ -215,8 +218,6 @@ def deal_status_history(crm_deal: DataFrame) -> DataFrame:
     = the next version's extraction time (null for the current version). The window sorts each
     deal's own versions only; nothing is collected into one row.
     """
-    from pyspark.sql import Window
-
     versions = crm_deal.select("deal_id", "date_close", "extracted_at").distinct()
     per_deal = Window.partitionBy("deal_id").orderBy("extracted_at")
     return versions.select(
@@ -236,3 +237,49 @@ SELECT deal_id, date_close, (date_close IS NULL OR {_sql_marker('date_close')})
        lead(extracted_at) OVER (PARTITION BY deal_id ORDER BY extracted_at) IS NULL AS is_current
 FROM v
 """
+
+
+def deals_as_reported(crm_deal: DataFrame, as_of: dt.date = config.DEFAULT_AS_OF, first_month: str = "2020-01-01") -> DataFrame:
+    """Deals per month of creation as known at each month end, from ``first_month`` to that of ``as_of``.
+
+    A deal's last version of a month counts until a month brings a newer one. Each such span adds to the
+    counts where it begins and takes from them where it ends, so work grows with versions, not with
+    deals times months.
+    """
+    month = lambda c: F.trunc(c, "month")
+    last = F.trunc(F.lit(as_of), "month")
+    seen = F.greatest(month(F.col("extracted_at").cast("date")), F.lit(first_month).cast("date"))
+    known = crm_deal.withColumn("seen", seen).where(F.col("seen") <= last).groupBy("deal_id", "seen").agg(
+        F.max(F.struct("extracted_at", "date_create", "date_close")).alias("row")
+    )
+    close = parse_timestamp_text(F.col("row.date_close"))
+    spans = known.select(
+        "seen",
+        F.lead("seen").over(Window.partitionBy("deal_id").orderBy("seen")).alias("until"),
+        month(parse_timestamp_text(F.col("row.date_create")).cast("date")).alias("created"),
+        close.isNotNull().cast("int").alias("closed"),
+        (close.isNotNull() | is_missing_or_marker(F.col("row.date_close"))).alias("valid"),
+    ).where(F.col("valid") & F.col("created").isNotNull())
+    edges = spans.select("created", "closed", F.explode(F.array(F.struct(F.col("seen").alias("at"), F.lit(1).alias("n")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("n")))).alias("edge"))
+    changes = edges.where("edge.at is not null").groupBy("created", F.col("edge.at").alias("at")).agg(
+        F.sum("edge.n").alias("n"), F.sum(F.col("edge.n") * F.col("closed")).alias("closed")
+    )
+    by_month = Window.partitionBy("created").orderBy("at")
+    end = F.coalesce(F.add_months(F.lead("at").over(by_month), -1), last)
+    counts = changes.select("created", "at", end.alias("end"), F.sum("n").over(by_month).alias("deals"), F.sum("closed").over(by_month).alias("closed_deals"))
+    return counts.where("deals > 0").select(
+        F.date_format("created", "yyyy-MM").alias("created_month"),
+        F.explode(F.sequence("at", "end", F.expr("interval 1 month"))).alias("reported"), "deals", "closed_deals",
+    ).select("created_month", F.date_format("reported", "yyyy-MM").alias("reported_month"), "deals", "closed_deals")
+
+
+DEALS_AS_REPORTED_SQL = f"""
+WITH months AS (SELECT CAST(m AS DATE) AS first FROM range(DATE '2020-01-01', DATE '2026-09-02', INTERVAL 1 MONTH) t(m)),
+known AS (
+  SELECT first, deal_id, arg_max(struct_pack(a := date_create, z := date_close), extracted_at) AS r
+  FROM months JOIN crm_deal ON extracted_at < first + INTERVAL 1 MONTH GROUP BY first, deal_id),
+judged AS (
+  SELECT first, {_sql_parse('r.a')} AS created, {_sql_parse('r.z')} AS closed, r.z IS NULL OR {_sql_marker('r.z')} AS open FROM known)
+SELECT strftime(created, '%Y-%m') AS created_month, strftime(first, '%Y-%m') AS reported_month, count(*) AS deals, count(closed) AS closed_deals
+FROM judged WHERE created IS NOT NULL AND (open OR closed IS NOT NULL) GROUP BY 1, 2
+"""

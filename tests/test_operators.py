@@ -114,3 +114,29 @@ def test_an_older_row_never_replaces_a_newer_state(spark):
     schema = "id long, x string, at int"
     state, incoming = spark.createDataFrame([(1, "new", 5), (2, "old", 1)], schema), spark.createDataFrame([(1, "late", 3), (2, "newer", 2)], schema)
     assert {r.id: r.x for r in upsert_latest(state, incoming, "id", "at").collect()} == {1: "new", 2: "newer"}
+
+
+def test_a_sale_is_shared_among_the_leads_before_it(spark):
+    from crmhouse.plans.customer_value import attribute_revenue_to_sources
+
+    day = lambda d: dt.datetime(2024, 1, d)
+    # One customer came on days 1, 5 and 9; the first deal belongs to the lead of day 9 although it closed on day 5.
+    leads = spark.createDataFrame([(1, 7, 1, day(1)), (2, 7, 2, day(5)), (3, 7, 1, day(9)), (4, 8, 3, day(1))], "lead_id long, customer_id long, source_id long, date_create timestamp_ntz")
+    deals = spark.createDataFrame([(3, 1, 3, day(5)), (1, 1, 3, day(2)), (4, 1, 4, None)], "lead_id long, type_id long, status_id long, date_close timestamp_ntz")
+    sources = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "id long, name string")
+    services = spark.createDataFrame([(1, 30)], "type_id long, price int")
+    rows = {r.source_id: r for r in attribute_revenue_to_sources(deals, leads, sources, services).collect()}
+    assert [float(rows[i].own_revenue) for i in (1, 2, 3)] == [60, 0, 0]
+    assert [round(rows[i].credited_deals, 9) for i in (1, 2, 3)] == [round(5 / 3, 9), round(1 / 3, 9), 0]
+    assert [round(rows[i].credited_revenue, 9) for i in (1, 2, 3)] == [50, 10, 0]
+
+
+def test_later_versions_leave_earlier_month_ends_alone(spark):
+    from crmhouse.plans.extract_reports import deals_as_reported
+
+    # Deal 1 is open in January 2020, closed from March and unreadable from April; deal 2 comes after the last month.
+    rows = [(1, "2020-01-05 00:00:00", None, dt.datetime(2019, 12, 30)), (1, "2020-01-05 00:00:00", "2020-03-02 00:00:00", dt.datetime(2020, 3, 3))]
+    rows += [rows[1], (1, "soon", None, dt.datetime(2020, 4, 1)), (2, "2020-01-05 00:00:00", None, dt.datetime(2020, 6, 1))]
+    deals = spark.createDataFrame(rows, "deal_id long, date_create string, date_close string, extracted_at timestamp_ntz")
+    found = sorted(tuple(r) for r in deals_as_reported(deals, dt.date(2020, 5, 31)).collect())
+    assert found == [("2020-01", "2020-01", 1, 0), ("2020-01", "2020-02", 1, 0), ("2020-01", "2020-03", 1, 1)]

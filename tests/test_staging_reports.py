@@ -13,6 +13,7 @@ CASES = [
     (staging.invalid_email_report, staging_reports.INVALID_EMAIL_REPORT_SQL),
     (staging.timestamp_conformance_report, staging_reports.TIMESTAMP_CONFORMANCE_REPORT_SQL),
     (staging.dedupe_contacts, staging_reports.DEDUPE_CONTACTS_SQL),
+    (staging.deals_as_reported, extract_reports.DEALS_AS_REPORTED_SQL),
 ]
 
 
