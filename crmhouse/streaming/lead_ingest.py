@@ -40,7 +40,7 @@ class LeadIngest:
         )
         fresh = firsts.join(store.keys("sales.lead").select(F.col("src_lead_id").alias("lead_id")), "lead_id", "left_anti")
         source = store.table("sales.source")
-        drawn = lead_rows(fresh, store.table("sales.customers").count(), source.count(), self.seed)
+        drawn = lead_rows(fresh.withColumnRenamed("lead_id", "_src_id"), store.table("sales.customers").count(), source.count(), self.seed)
         numbered = number_rows(drawn, ["extracted_at", "_src_id"], "lead_id", start=top_key(store, "sales.lead", "lead_id") + 1)
         keys = numbered.select("lead_id", F.col("_src_id").alias("src_lead_id"))
         append_rows(store, "sales.lead", by_place(numbered.select(*LEAD_COLUMNS), "source_id", source), keys)

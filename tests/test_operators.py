@@ -140,3 +140,11 @@ def test_later_versions_leave_earlier_month_ends_alone(spark):
     deals = spark.createDataFrame(rows, "deal_id long, date_create string, date_close string, extracted_at timestamp_ntz")
     found = sorted(tuple(r) for r in deals_as_reported(deals, dt.date(2020, 5, 31)).collect())
     assert found == [("2020-01", "2020-01", 1, 0), ("2020-01", "2020-02", 1, 0), ("2020-01", "2020-03", 1, 1)]
+
+
+def test_rows_without_texts_merge_without_a_sort(spark):
+    rows = [(1, dt.datetime(2024, 1, 1), 5), (1, dt.datetime(2024, 2, 1), None), (2, dt.datetime(2024, 1, 5), 7)]
+    latest = latest_per_key(spark.createDataFrame(rows, "k bigint, at timestamp_ntz, v int"), "k", "at")
+    assert sorted(tuple(r) for r in latest.collect()) == [(1, dt.datetime(2024, 2, 1), None), (2, dt.datetime(2024, 1, 5), 7)]
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
