@@ -125,3 +125,12 @@ def test_email_rule_accepts_any_at_sign(spark):
         ("3", "no_at"), ("4", "missing"), ("5", "too_long")
     ]
     assert built.keys.where(F.col("email_id") == 2).first().id == 2
+
+
+def test_current_deals_are_merged_without_their_texts(spark):
+    at = dt.datetime(2024, 4, 2)
+    rows = [(1, "2024-03-01 12:00:00", "NULL", at), (1, "2024-03-01 12:00:00", "tbd", at + dt.timedelta(days=1)), (2, "soon", None, at)]
+    latest = deal_plan.current_deal_times(spark.createDataFrame(rows, TS))
+    found = {r.deal_id: (r.created_ts, r.close_open, r.bad_create, r.bad_close) for r in latest.collect()}
+    assert found == {1: (dt.datetime(2024, 3, 1, 12), False, False, True), 2: (None, True, True, False)}
+    assert "SortAggregate" not in latest._jdf.queryExecution().executedPlan().toString()
