@@ -75,22 +75,18 @@ class DealIngest:
         existing = self._state(batch_id, touched).withColumn("bucket", self._bucket())
         counts = self._new_counts(existing, incoming, batch_id)
         counts.coalesce(1).write.parquet(new_batch_folder(self.counts_path, batch_id))
-        merged = latest_per_key(existing.unionByName(incoming), "deal_id", "extracted_at")
+        # Dealt out by bucket once: rows of a deal share its bucket, and each deal has two rows at most.
+        merged = latest_per_key(existing.unionByName(incoming).repartition("bucket"), ["bucket", "deal_id"], "extracted_at")
         # The state goes last: a micro-batch is finished only when both are stored.
-        merged.repartition("bucket").write.partitionBy("bucket").parquet(new_batch_folder(self.state_path, batch_id))
+        merged.write.partitionBy("bucket").parquet(new_batch_folder(self.state_path, batch_id), compression="zstd")
 
     def _new_counts(self, existing: DataFrame, incoming: DataFrame, batch_id: int) -> DataFrame:
-        old = existing.select("deal_id", F.col("extracted_at").alias("_old_at"), F.col("date_create").alias("_old_create"))
-        changed = incoming.join(old, "deal_id", "left").where(
-            F.col("_old_at").isNull() | (F.col("extracted_at") > F.col("_old_at"))
-        )
-
-        def day(c: str) -> F.Column:
-            return parse_timestamp_text(c).cast("date")
-
-        deltas = changed.where(F.col("_old_at").isNotNull()).select(day("_old_create").alias("created_on"), F.lit(-1).alias("d")).unionByName(
-            changed.select(day("date_create").alias("created_on"), F.lit(1).alias("d"))
-        ).where(F.col("created_on").isNotNull())
+        day = parse_timestamp_text("date_create").cast("date")
+        old = existing.select("deal_id", F.col("extracted_at").alias("_old_at"), day.alias("_old_day"))
+        new = incoming.select("deal_id", "extracted_at", day.alias("_day"))
+        changed = new.join(old, "deal_id", "left").where(F.col("_old_at").isNull() | (F.col("extracted_at") > F.col("_old_at")))
+        change = F.array(F.struct(F.col("_day").alias("created_on"), F.lit(1).alias("d")), F.struct(F.col("_old_day").alias("created_on"), F.lit(-1).alias("d")))
+        deltas = changed.select(F.inline(change)).where(F.col("created_on").isNotNull())
         base = self.daily_counts(batch_id).select("created_on", F.col("deals").alias("d"))
         return (
             base.unionByName(deltas)
