@@ -115,3 +115,10 @@ def test_extract_job_equals_its_sql(spark, tmp_root, job, sql):
 def test_leads_come_in_key_order(spark):
     ids = [r.lead_id for r in staging.leads_in_key_order(spark, data_dir("sf0.001")).collect()]
     assert ids == sorted(ids)
+
+
+def test_the_column_profile_deals_rows_out_before_it_groups_values(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, None), (2, None)], "id bigint, name string")
+    profile = staging_reports.staging_column_profile({"t": rows})
+    assert sorted((r.column_name, r.row_count, r.nulls, r.distinct_values) for r in profile.collect()) == [("id", 3, 0, 2), ("name", 3, 2, 1)]
+    assert "REPARTITION_BY_COL" in profile._jdf.queryExecution().executedPlan().toString()
