@@ -3,9 +3,10 @@ import random
 
 from pyspark.sql import functions as F
 
-from crmhouse.operators.dedupe import latest_per_key
-from crmhouse.operators.numbering import number_rows
+from crmhouse.operators.dedupe import latest_in_order, latest_per_key
+from crmhouse.operators.numbering import number_rows, number_rows_in_place, with_places
 from crmhouse.operators.picking import active_pairs, pick_active
+from crmhouse.session import materialize
 
 
 def test_number_rows_matches_a_global_sort_with_a_hot_value(spark):
@@ -148,3 +149,16 @@ def test_rows_without_texts_merge_without_a_sort(spark):
     assert sorted(tuple(r) for r in latest.collect()) == [(1, dt.datetime(2024, 2, 1), None), (2, dt.datetime(2024, 1, 5), 7)]
     plan = latest._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_latest_rows_in_order_are_numbered_without_moving_them_again(spark):
+    # Made-up rows: every key comes twice or more, key 7 very often.
+    rows = [(k, at, k * 100 + at) for k in range(0, 400, 3) for at in (2, 1, 2)] + [(7, at, 700 + at) for at in range(300)]
+    rows = spark.createDataFrame(rows, "key bigint, at int, value bigint").repartition(5)
+    stored = materialize(latest_in_order(rows, "key", "at"))
+    numbered = number_rows_in_place(with_places(stored).where("key % 2 = 1"), "key", "n", start=10)
+    newest = {k: k * 100 + 2 for k in range(0, 400, 3)} | {7: 999}
+    wanted = [(k, newest[k]) for k in sorted(newest) if k % 2]
+    assert [(r.key, r.value, r.n) for r in numbered.orderBy("key").collect()] == [(*w, n) for n, w in enumerate(wanted, 10)]
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan
