@@ -13,10 +13,9 @@ import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crmhouse import config
@@ -25,6 +24,7 @@ from crmhouse.session import new_scratch_path
 
 NUMERIC = ["age_days", "price", "tenure_days"]
 CATEGORICAL = ["created_month", "created_weekday", "source_id"]
+SCORE_STEPS = 100_000
 
 
 def deal_features(
@@ -34,17 +34,22 @@ def deal_features(
     priced = service_type.select(F.col("id").alias("type_id"), "price_id").join(
         price.select(F.col("id").alias("price_id"), F.col("price").cast("double").alias("price")), "price_id"
     )
-    created = F.col("date_create")
+    created = F.col("_created")
+    # Only what the features need, as short as it gets, since two joins move every deal.
+    short = deal.select(
+        "deal_id", "lead_id", "type_id", "employee_id",
+        (F.col("status_id") == config.DEAL_CLOSED).alias("_closed"), F.col("date_create").cast("date").alias("_created"),
+    )
     return (
-        deal.join(lead.select("lead_id", "source_id"), "lead_id", "left")
+        short.join(lead.select("lead_id", "source_id"), "lead_id", "left")
         .join(priced, "type_id", "left")
         .join(employee.select(F.col("id").alias("employee_id"), F.col("date_start").alias("_staff_start")), "employee_id", "left")
         .select(
             "deal_id",
-            (F.col("status_id") == config.DEAL_CLOSED).cast("double").alias("label"),
-            F.datediff(F.lit(as_of), created.cast("date")).cast("double").alias("age_days"),
+            F.col("_closed").cast("double").alias("label"),
+            F.datediff(F.lit(as_of), created).cast("double").alias("age_days"),
             F.coalesce(F.col("price"), F.lit(0.0)).alias("price"),
-            F.datediff(created.cast("date"), F.col("_staff_start").cast("date")).cast("double").alias("tenure_days"),
+            F.datediff(created, F.col("_staff_start").cast("date")).cast("double").alias("tenure_days"),
             F.month(created).alias("created_month"),
             F.dayofweek(created).alias("created_weekday"),
             F.coalesce(F.col("source_id"), F.lit(0)).cast("int").alias("source_id"),
@@ -78,12 +83,25 @@ def without_summary(model: PipelineModel, spark: SparkSession) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def area_under_roc(scored: DataFrame) -> float:
+    """How often a closed deal scores above an open one, equal scores counting half.
+
+    Deals are counted per score, in steps of 1/``SCORE_STEPS``, so only those counts are moved and
+    sorted, however many deals there are. NaN without deals of both kinds.
+    """
+    step = F.floor(vector_to_array("probability")[1] * SCORE_STEPS)
+    counts = scored.groupBy(step.alias("_step")).agg(F.sum("label").alias("closed"), F.sum(1 - F.col("label")).alias("open"))
+    below = F.sum("open").over(Window.orderBy("_step")) - F.col("open") / 2
+    won = counts.select("closed", "open", (F.col("closed") * below).alias("won"))
+    total = won.agg(F.sum("won").alias("won"), (F.sum("closed") * F.sum("open")).alias("pairs")).first()
+    return total["won"] / total["pairs"] if total["pairs"] else float("nan")
+
+
 def fit(features: DataFrame, seed: int) -> tuple[PipelineModel, float]:
     """Fit on the training share and return the model with its held-out ROC AUC."""
     train, test = split(features, seed)
     model = without_summary(propensity_pipeline().fit(train), features.sparkSession)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
-    return model, auc
+    return model, area_under_roc(model.transform(test))
 
 
 def score_open_deals(model: PipelineModel, features: DataFrame) -> DataFrame:
