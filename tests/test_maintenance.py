@@ -174,6 +174,12 @@ def test_an_update_writes_only_files_that_hold_changed_rows(spark, tmp_path):
         assert {r.id: (r.x, r.y) for r in table.collect()} == want and table.count() == 100
 
 
+def test_stored_keys_take_little_room(spark, tmp_path):
+    keys = spark.range(200_000).select((F.col("id") + 1).alias("deal_id"), (F.col("id") * 3).alias("src_deal_id")).coalesce(1)
+    WarehouseStore(spark, str(tmp_path)).write(keys, str(tmp_path / "keys"))
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 200_000 * 5
+
+
 def test_reload_price_and_services_restarts_keys(spark, stored, small_build):
     maintenance.reload_price_and_services(spark, data_dir(), root=stored.root, seed=7)
     assert stored.table("sales.price").exceptAll(small_build.table("sales.price")).count() > 0
