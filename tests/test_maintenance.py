@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crmhouse.jobs import maintenance, marts, reports
 from crmhouse.jobs.warehouse import build_warehouse
-from crmhouse.plans import reference_sql
+from crmhouse.plans import changes, reference_sql
 from crmhouse.plans.calendar import build_calendar
 from crmhouse.plans.inspection import integrity_check
 from crmhouse.sources.store import WAREHOUSE_TABLES, WarehouseStore
@@ -93,6 +93,18 @@ def test_merge_deal_updates_from_an_early_load(spark, tmp_root):
     assert sorted(maintenance.merge_deal_updates(spark, data_dir(), root=root).collect()) == sorted(rows)
 
 
+def test_a_merge_looks_up_later_deals_once(spark, stored, monkeypatch):
+    plans, store_rows = [], changes.materialize
+
+    def noted(df, label):
+        plans.append(df._jdf.queryExecution().analyzed().toString())
+        return store_rows(df, label)
+
+    monkeypatch.setattr(changes, "materialize", noted)
+    maintenance.merge_deal_updates(spark, data_dir(), root=stored.root)
+    assert sum("src_deal_id" in plan for plan in plans) == 1
+
+
 def test_load_next_extract_continues_three_tables(spark, tmp_root, small_build):
     root = os.path.join(tmp_root, "next")
     first = maintenance.load_next_extract(spark, data_dir(), root=root)
