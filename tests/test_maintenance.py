@@ -160,6 +160,19 @@ def test_reassign_open_deals_changes_nothing_else(spark, stored):
     assert maintenance.reassign_open_deals(spark, data_dir(), root=stored.root).collect() == []
 
 
+def test_reassigned_deals_are_written_without_matching_deals_to_deals(spark, stored, monkeypatch):
+    plans, replaced = [], WarehouseStore.replaced
+
+    def noted(store, df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return replaced(store, df, *args)
+
+    monkeypatch.setattr(WarehouseStore, "replaced", noted)
+    maintenance.reassign_open_deals(spark, data_dir(), root=stored.root)
+    joins = [line.split("Join ")[1] for plan in plans for line in plan.splitlines() if "Join " in line]
+    assert joins and not any(" = _key" in join or "(deal_id#" in join.split(" = ")[0] for join in joins)
+
+
 def test_open_deals_stay_when_nobody_is_on_staff(spark, stored):
     before = sorted(stored.table("sales.deal").collect())
     moved = maintenance.reassign_open_deals(spark, data_dir(), root=stored.root, as_of=dt.date(2100, 1, 1))
