@@ -7,7 +7,7 @@ micro-batch writes new versions of the buckets it touches beside the old ones, a
 each bucket's newest finished version.
 
 The daily counts table (one row per creation day, so bounded by the calendar) is updated from
-the change of each touched deal: -1 on the day of its old state, +1 on the day of its new one.
+the touched buckets: what their old versions count on each day goes, what the new ones count comes.
 A micro-batch reads only what earlier ones finished and overwrites nothing, so one that is cut off
 at any point and repeated gives the same tables. Old versions stay until someone deletes them.
 """
@@ -65,7 +65,7 @@ class DealIngest:
         return self.spark.read.parquet(versions[-1])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in batch_folders(self.spark, self.state_path):
+        if batch_id in batch_folders(self.spark, self.counts_path):
             return  # finished before a restart
         incoming = latest_per_key(batch.select(*STATE_COLUMNS), "deal_id", "extracted_at").withColumn("bucket", self._bucket())
         incoming = materialize(incoming, "deal_batch")
@@ -73,23 +73,22 @@ class DealIngest:
         if not touched:
             return
         existing = self._state(batch_id, touched).withColumn("bucket", self._bucket())
-        counts = self._new_counts(existing, incoming, batch_id)
-        counts.coalesce(1).write.parquet(new_batch_folder(self.counts_path, batch_id))
         # Dealt out by bucket once: rows of a deal share its bucket, and each deal has two rows at most.
         merged = latest_per_key(existing.unionByName(incoming).repartition("bucket"), ["bucket", "deal_id"], "extracted_at")
-        # The state goes last: a micro-batch is finished only when both are stored.
-        merged.write.partitionBy("bucket").parquet(new_batch_folder(self.state_path, batch_id), compression="zstd")
-
-    def _new_counts(self, existing: DataFrame, incoming: DataFrame, batch_id: int) -> DataFrame:
-        day = parse_timestamp_text("date_create").cast("date")
-        old = existing.select("deal_id", F.col("extracted_at").alias("_old_at"), day.alias("_old_day"))
-        new = incoming.select("deal_id", "extracted_at", day.alias("_day"))
-        changed = new.join(old, "deal_id", "left").where(F.col("_old_at").isNull() | (F.col("extracted_at") > F.col("_old_at")))
-        change = F.array(F.struct(F.col("_day").alias("created_on"), F.lit(1).alias("d")), F.struct(F.col("_old_day").alias("created_on"), F.lit(-1).alias("d")))
-        deltas = changed.select(F.inline(change)).where(F.col("created_on").isNotNull())
+        state = new_batch_folder(self.state_path, batch_id)
+        merged.write.partitionBy("bucket").parquet(state, compression="zstd")
+        counts = self._new_counts(existing, self.spark.read.schema(STATE_SCHEMA).parquet(state), batch_id)
+        # The counts go last: a micro-batch is finished only when both are stored.
+        counts.coalesce(1).write.parquet(new_batch_folder(self.counts_path, batch_id))
+
+    def _new_counts(self, old: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
+        """The counts once ``new`` versions of some buckets take the place of the ``old`` ones."""
+        day = parse_timestamp_text("date_create").cast("date").alias("created_on")
+        changes = [rows.select(day, F.lit(sign).alias("d")).where(F.col("created_on").isNotNull()) for rows, sign in ((old, -1), (new, 1))]
         base = self.daily_counts(batch_id).select("created_on", F.col("deals").alias("d"))
         return (
-            base.unionByName(deltas)
+            base.unionByName(changes[0])
+            .unionByName(changes[1])
             .groupBy("created_on")
             .agg(F.sum("d").cast("bigint").alias("deals"))
             .where(F.col("deals") > 0)

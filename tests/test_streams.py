@@ -37,6 +37,16 @@ def test_a_micro_batch_cut_off_and_repeated_gives_the_same_tables(spark, tmp_pat
     assert sorted(ingest.daily_counts().collect()) == [(dt.date(2024, 1, 1), 1), (dt.date(2024, 1, 3), 2)]
 
 
+def test_daily_counts_follow_from_bucket_versions_without_matching_deals(spark, tmp_path):
+    ingest = DealIngest(spark, str(tmp_path), buckets=4)
+    ingest.apply(deals(spark, (1, "2024-01-01 10:00:00", 2), (2, "2024-01-01 11:00:00", 2)), 0)
+    old = ingest.current_state()
+    new = deals(spark, (1, "2024-01-03 10:00:00", 5), (2, "2024-01-01 11:00:00", 2), (3, "unreadable", 5))
+    counts = ingest._new_counts(old, new, 1)
+    assert "Join" not in counts._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(counts.collect()) == [(dt.date(2024, 1, 1), 1), (dt.date(2024, 1, 3), 1)]
+
+
 def test_event_days_do_not_depend_on_the_session_time_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
